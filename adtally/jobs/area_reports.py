@@ -59,7 +59,7 @@ def write_area_users(
     return users
 
 
-def load_area_feeds(
+def store_area_feeds(
     spark: SparkSession,
     source: Paths,
     output: str,
@@ -95,7 +95,7 @@ def merge_areas(
             write_tsv(order_by_key(merge_tagged(tagged, on, how), on), draft)
 
 
-def load_area_lookup(
+def store_area_lookup(
     spark: SparkSession,
     lookup: str,
     output: str,

@@ -9,6 +9,7 @@ from adtally.operators.parsing import parse_lines
 from adtally.session import materialize
 from adtally.sinks.publish import publishing, refuse_overlap
 from adtally.sinks.rejects import screening
+from adtally.sinks.text import write_tsv
 from adtally.sources.filesystem import FileSystem, fixed_part
 from adtally.sources.layouts import LOG
 from adtally.sources.text import Paths, file_pattern, list_files, read_lines
@@ -18,15 +19,15 @@ STORED_SCHEMA = f"{LOG.ddl}, file_date string, file_name string, load int, day s
 COMPRESSION_SUFFIX = r"\.(gz|bz2|deflate|zst)\z"
 
 
-def scan_log_folders(spark: SparkSession, source: str) -> DataFrame:
+def scan_log_folders(spark: SparkSession, pattern: str) -> DataFrame:
     """Count the lines and bytes of every log file in a file, folder or pattern.
 
-    ``folder`` is given from the last folder of ``source`` before any wildcard, and ``file_name``
+    ``folder`` is given from the last folder of ``pattern`` before any wildcard, and ``file_name``
     without a compression suffix. Sizes are those of the text, so compression changes no value.
     """
     line = F.col("raw_line")
     counts = (
-        read_lines(spark, source)
+        read_lines(spark, pattern)
         .groupBy("folder", "file_name")
         .agg(
             F.count("*").alias("line_count"),
@@ -35,7 +36,7 @@ def scan_log_folders(spark: SparkSession, source: str) -> DataFrame:
             F.sum(F.octet_length(line)).alias("byte_count"),
         )
     )
-    root = fixed_part(FileSystem(spark).absolute(source))
+    root = fixed_part(FileSystem(spark).absolute(pattern))
     return counts.withColumns(
         {
             "folder": F.substr("folder", F.lit(len(root) + 2)),
@@ -44,6 +45,12 @@ def scan_log_folders(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def write_folder_scan(spark: SparkSession, pattern: str, output: str, *, replace: bool = False) -> None:
+    """List what each log file holds: its lines, empty lines, nine-field lines and bytes."""
+    with publishing(spark, output, pattern, replace) as draft:
+        write_tsv(scan_log_folders(spark, pattern).orderBy("folder", "file_name"), draft)
+
+
 def ingest_log(spark: SparkSession, source: Paths, table: str, *, strict: bool = False) -> int:
     """Add the log files that the stored log does not hold yet, and return how many there were.
 

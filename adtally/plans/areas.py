@@ -45,7 +45,7 @@ SELECT log_date, area_id, count(DISTINCT device_id) AS user_count FROM ad_log GR
 def area_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup with one name per area id, stored with its bad lines beside it."""
     output = scratch_path(spark, "area-lookup")
-    area_reports.load_area_lookup(spark, table_path(data_dir, "area_info"), output)
+    area_reports.store_area_lookup(spark, table_path(data_dir, "area_info"), output)
     return spark.read.parquet(output)
 
 
