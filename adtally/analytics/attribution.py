@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.analytics.reach import CONTACT
 from adtally.functions.dates import WEEK_DAYS, day_text
 from adtally.functions.measures import is_click, is_impression
 from adtally.operators.filters import dated, impressions_and_clicks
 from adtally.operators.joins import join_lookup
+from adtally.operators.metrics import CONTACT
 
 
 def attributed_clicks(log: DataFrame, max_lag_days: int = WEEK_DAYS) -> DataFrame:
@@ -43,7 +43,8 @@ def attributed_clicks(log: DataFrame, max_lag_days: int = WEEK_DAYS) -> DataFram
     clicks = dated(log.where(is_click())).select("id", *keys)
     return join_lookup(clicks, credits, keys).select(
         F.col("id").alias("click_id"),
-        *CONTACT,
+        "advertiser_id",
+        "device_id",
         day_text("day").alias("click_date"),
         "impression_id",
         day_text(F.col("day") - F.col("lag_days")).alias("impression_date"),

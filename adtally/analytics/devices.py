@@ -25,12 +25,9 @@ def device_ranking(log: DataFrame) -> DataFrame:
 
 def cohort_retention(log: DataFrame) -> DataFrame:
     """For the devices first seen on each day, the share that is active on each later day."""
-    devices = dated(having(log, "device_id")).groupBy("device_id").agg(
-        F.collect_set("day").alias("days")
-    )
+    device_days = dated(having(log, "device_id").select("device_id", "log_date").distinct())
     active = (
-        devices.withColumn("cohort", F.array_min("days"))
-        .select("cohort", F.explode("days").alias("day"))
+        device_days.withColumn("cohort", F.min("day").over(Window.partitionBy("device_id")))
         .groupBy("cohort", "day")
         .agg(F.count("*").alias("active_devices"))
     )
@@ -47,7 +44,7 @@ def cohort_retention(log: DataFrame) -> DataFrame:
 
 def activity_spells(log: DataFrame) -> DataFrame:
     """Each device's runs of consecutive active days: the sessions of a log without times."""
-    days = dated(having(log, "device_id")).groupBy("device_id", "day").agg(*event_counts())
+    days = dated(having(log, "device_id").groupBy("device_id", "log_date").agg(*event_counts()))
     # Along a run, the day and its position in the device's history rise together.
     spell = F.col("day") - F.row_number().over(Window.partitionBy("device_id").orderBy("day"))
     return (

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.analytics.reach import CONTACT
 from adtally.operators.filters import impressions
+from adtally.operators.metrics import CONTACT
 
 DEVICES_PER_BLOCK = 2**17
 

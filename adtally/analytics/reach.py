@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from adtally.functions.dates import WEEK_DAYS, day_number, day_text
 from adtally.functions.measures import event_counts, is_impression
 from adtally.operators.filters import dated, having, impressions, impressions_and_clicks
-from adtally.operators.metrics import count_events
-
-CONTACT = ("advertiser_id", "device_id")
+from adtally.operators.metrics import CONTACT, count_events
 
 
 def frequency_distribution(log: DataFrame) -> DataFrame:
@@ -42,17 +40,12 @@ def frequency_percentiles(log: DataFrame, percents: tuple[int, ...] = (50, 90, 9
 
 def reach_curve(log: DataFrame) -> DataFrame:
     """Per advertiser and day: devices reached that day, for the first time, and so far."""
-    contacts = (
-        dated(impressions(log, *CONTACT)).groupBy(*CONTACT).agg(F.collect_set("day").alias("days"))
-    )
+    contact_days = dated(impressions(log, *CONTACT)).select(*CONTACT, "day").distinct()
+    is_first = F.row_number().over(Window.partitionBy(*CONTACT).orderBy("day")) == 1
     days = (
-        contacts.withColumn("first_day", F.array_min("days"))
-        .select("advertiser_id", "first_day", F.explode("days").alias("day"))
+        contact_days.withColumn("is_first", is_first)
         .groupBy("advertiser_id", "day")
-        .agg(
-            F.count("*").alias("day_reach"),
-            F.count_if(F.col("day") == F.col("first_day")).alias("new_devices"),
-        )
+        .agg(F.count("*").alias("day_reach"), F.count_if("is_first").alias("new_devices"))
     )
     so_far = Window.partitionBy("advertiser_id").orderBy("day")
     return days.select(
@@ -70,14 +63,12 @@ def rolling_users(log: DataFrame, period: int = WEEK_DAYS) -> DataFrame:
     A visit keeps its device counted until the period has passed or the device comes back. Adding up
     those starts and ends gives exact counts without copying any visit once per day of the period.
     """
-    keys = ["area_id", "device_id"]
-    visitors = (
-        dated(having(log, *keys)).groupBy(*keys).agg(F.sort_array(F.collect_set("day")).alias("days"))
-    )
-    visits = visitors.select("area_id", "days", F.posexplode("days").alias("index", "start"))
-    end = F.least(F.col("start") + period, F.get("days", F.col("index") + 1))
+    visitor = ["device_id", "area_id"]
+    visits = dated(having(log, *visitor)).select(*visitor, "day").distinct()
+    next_visit = F.lead("day").over(Window.partitionBy(*visitor).orderBy("day"))
     changes = (
-        visits.select("area_id", F.posexplode(F.array("start", end)).alias("is_end", "day"))
+        visits.withColumn("end", F.least(F.col("day") + period, next_visit))
+        .select("area_id", F.posexplode(F.array("day", "end")).alias("is_end", "day"))
         .groupBy("area_id", "day")
         .agg(F.count_if(F.col("is_end") == 0).alias("day_users"), F.sum("is_end").alias("ends"))
     )
@@ -98,5 +89,5 @@ def unresponsive_devices(log: DataFrame, min_impressions: int = 3) -> DataFrame:
         .groupBy(*CONTACT)
         .agg(*event_counts(), day_text(last_day).alias("last_seen"))
         .where((F.col("pv") >= min_impressions) & (F.col("click") == 0))
-        .drop("click")
+        .select("advertiser_id", "device_id", "pv", "last_seen")
     )

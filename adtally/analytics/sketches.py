@@ -8,10 +8,9 @@ error is about 1%.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.analytics.reach import CONTACT
 from adtally.functions.dates import WEEK_DAYS
 from adtally.operators.filters import dated, having, impressions
-from adtally.operators.metrics import DAY_AND_AREA
+from adtally.operators.metrics import CONTACT, DAY_AND_AREA
 from adtally.session import materialize
 
 # HyperLogLog with 2**14 registers takes at most 16 KiB, a theta sketch of 2**13 hashes 128 KiB.

@@ -1,9 +1,10 @@
 """Reports on the network's traffic by day, device and area."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import click_rate, event_counts, sums
+from adtally.functions.terminals import TERMINAL_CLASSES, slot_label
 from adtally.operators.areas import attach_area_names, current_traffic
 from adtally.operators.filters import (
     between_dates,
@@ -43,16 +44,48 @@ def dashboard_cube(log: DataFrame) -> DataFrame:
     """Counts, click rate and exact users for all combinations of day, advertiser and terminal type.
 
     ``rolled_up`` adds 4, 2 and 1 for each of the three that a subtotal leaves out.
+
+    A plain cube with a distinct count would shuffle every event eight times with all its measures.
+    Here the terminal types of a device travel as the bits of one number, which halves the groupings,
+    and the measures that can simply be added up are counted apart, on far fewer rows.
     """
-    dimensions = ["log_date", "advertiser_id", "terminal_type"]
-    per_device = count_events(classify_terminals(log), [*dimensions, "device_id"])
-    cube = per_device.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        *sums("pv", "click"),
-        F.count_distinct("device_id").alias("user_count"),
+    dimensions = ["log_date", "advertiser_id"]
+    subsets = [dimensions, ["log_date"], ["advertiser_id"], []]
+    level = F.grouping_id().cast("int").alias("level")
+
+    def subtotals(rows: DataFrame, kept: str) -> GroupedData:
+        return rows.groupingSets([[*subset, kept] for subset in subsets], *dimensions, kept)
+
+    events = classify_terminals(with_view_type(log)).withColumn("slots", F.expr("1 << slot"))
+    counts = subtotals(count_events(events, [*dimensions, "slots"]), "slots").agg(
+        level, *sums("pv", "click")
+    )
+    users = (
+        subtotals(having(events, "device_id"), "device_id")
+        .agg(level, F.bit_or("slots").alias("slots"))
+        .groupBy("level", *dimensions, "slots")
+        .agg(F.count("*").alias("user_count"))
+    )
+
+    # The null slot is the subtotal over all terminal types.
+    slot = F.col("slot")
+    cube = (
+        counts.unionByName(users, allowMissingColumns=True)
+        .fillna(0)
+        .withColumn("slot", F.explode(F.lit([None, *range(len(TERMINAL_CLASSES) + 1)])))
+        .where(slot.isNull() | (F.getbit("slots", slot) == 1))
+        .groupBy("level", *dimensions, slot)
+        .agg(*sums("pv", "click", "user_count"))
+    )
+    return cube.select(
+        (F.col("level") + slot.isNull().cast("int")).alias("rolled_up"),
+        *dimensions,
+        slot_label(slot).alias("terminal_type"),
+        "pv",
+        "click",
+        click_rate().alias("click_rate"),
+        "user_count",
     )
-    rate = click_rate().alias("click_rate")
-    return cube.select("rolled_up", *dimensions, "pv", "click", rate, "user_count")
 
 
 def area_rollup(traffic: DataFrame) -> DataFrame:

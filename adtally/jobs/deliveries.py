@@ -106,12 +106,12 @@ def backfill_area_metrics(log: DataFrame, report: str, start: str, end: str) ->
         raise MissingInputError(f"there is no report to backfill at {report}")
     with drafting(files, f"{report}/backfill") as draft:
         _write_area_days(between_dates(log, start, end), draft, restated=True)
-        recounted = files.children(draft)
-        for day in sorted({*files.children(report), *recounted}):
-            if f"log_date={start}" <= day <= f"log_date={end}":
-                set_aside(files, f"{report}/{day}")
-                if day in recounted:
-                    files.rename(f"{draft}/{day}", f"{report}/{day}")
+        recounted = files.partition_values(draft, "log_date")
+        for day in sorted({*files.partition_values(report, "log_date"), *recounted}):
+            if start <= day <= end:
+                set_aside(files, f"{report}/log_date={day}")
+            if day in recounted:
+                files.rename(f"{draft}/log_date={day}", f"{report}/log_date={day}")
     return read_area_metrics(spark, report)
 
 

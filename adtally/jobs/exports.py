@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.fields import breaks_line
+from adtally.functions.fields import breaks_line, join_fields
 from adtally.functions.measures import event_counts
 from adtally.functions.terminals import TERMINAL_CLASSES, TerminalClasses, slot_label, terminal_slot
 from adtally.operators.filters import between_dates, having
 from adtally.sinks.publish import publishing
 from adtally.sinks.rejects import write_rejected
-from adtally.sinks.text import write_by_category
+from adtally.sinks.text import write_lines
 from adtally.sources.layouts import LOG
 from adtally.sources.tables import SCHEMAS, read_stored
+from adtally.sources.text import read_by_category
 
 
 def export_log_text(
@@ -24,15 +25,14 @@ def export_log_text(
     with publishing(spark, output, log, replace) as draft:
         rows = read_stored(spark, log, "ad_log")
         unwritable = breaks_line(LOG.names)
-        write_by_category(rows.where(~unwritable), draft, "file_date", null_as)
+        lines = rows.where(~unwritable).withColumn("raw_line", join_fields(LOG.names, null_as))
+        write_lines(lines, draft, by=["file_date"])
         write_rejected(rows.where(unwritable), draft)
 
 
 def read_log_text_export(spark: SparkSession, output: str) -> DataFrame:
     """The ``raw_line`` of every exported row, with the ``file_date`` it is filed under."""
-    lines = spark.read.schema("value string, file_date string").text(output)
-    file_date = F.coalesce("file_date", F.lit(""))
-    return lines.select(file_date.alias("file_date"), F.col("value").alias("raw_line"))
+    return read_by_category(spark, output, "file_date")
 
 
 def split_log_by_terminal(

@@ -8,13 +8,14 @@ from adtally.functions.fields import split_fields
 from adtally.operators.parsing import parse_lines
 from adtally.session import materialize
 from adtally.sinks.publish import publishing, refuse_overlap
-from adtally.sinks.rejects import screening
+from adtally.sinks.rejects import write_screened
 from adtally.sinks.text import write_tsv
 from adtally.sources.filesystem import FileSystem, fixed_part
 from adtally.sources.layouts import LOG
 from adtally.sources.text import Paths, file_pattern, list_files, read_lines
 
 LOADED_FILES = "_files"
+STORED_COLUMNS = (*LOG.names, "file_date", "file_name")
 STORED_SCHEMA = f"{LOG.ddl}, file_date string, file_name string, load int, day string"
 COMPRESSION_SUFFIX = r"\.(gz|bz2|deflate|zst)\z"
 
@@ -61,7 +62,8 @@ def ingest_log(spark: SparkSession, source: Paths, table: str, *, strict: bool =
     """
     files = FileSystem(spark)
     refuse_overlap(files, table, source)
-    loads = [name.removeprefix("load=") for name in files.children(table) if name[:5] == "load="]
+    files.make_folder(table)
+    loads = files.partition_values(table, "load")
     new_files = list_files(spark, source).distinct()
     if loads:
         loaded = spark.read.schema(new_files.schema).parquet(f"{table}/load=*/{LOADED_FILES}/part*")
@@ -72,12 +74,11 @@ def ingest_log(spark: SparkSession, source: Paths, table: str, *, strict: bool =
     if not paths:
         return 0
 
-    parsed = parse_lines(read_lines(spark, paths), LOG)
+    parsed = parse_lines(read_lines(spark, paths), LOG).withColumns(
+        {"file_date": F.regexp_extract("file_name", "[0-9]{8}", 0), "day": day_folder("log_date")}
+    )
     with publishing(spark, f"{table}/load={max(map(int, loads), default=-1) + 1}") as draft:
-        with screening(parsed, [*LOG.names, "file_name"], draft, strict) as log:
-            file_date = F.regexp_extract("file_name", "[0-9]{8}", 0)
-            filed = log.withColumns({"file_date": file_date, "day": day_folder("log_date")})
-            filed.hint("rebalance", "day").write.partitionBy("day").parquet(draft)
+        write_screened(parsed, STORED_COLUMNS, draft, "day", strict)
         new_files.write.parquet(f"{draft}/{LOADED_FILES}")
     return len(paths)
 
@@ -88,4 +89,4 @@ def read_ingested(spark: SparkSession, table: str, log_date: str | None = None)
     if log_date is not None:
         rows = rows.where(F.col("day") == day_folder(F.lit(log_date)))
         rows = rows.where(F.col("log_date") == log_date)
-    return rows.select(*LOG.names, "file_date", "file_name")
+    return rows.select(*STORED_COLUMNS)

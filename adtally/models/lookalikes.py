@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.analytics.reach import CONTACT
 from adtally.functions.dates import parse_day
 from adtally.functions.measures import is_click, sums
 from adtally.operators.filters import dated, impressions_and_clicks
 from adtally.operators.joins import join_lookup
+from adtally.operators.metrics import CONTACT
 from adtally.operators.ordering import with_row_number
 from adtally.session import materialize
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import day_number
+from adtally.functions.evaluation import once
 from adtally.functions.measures import is_click, is_impression
 from adtally.functions.terminals import TERMINAL_CLASSES, TerminalClasses, slot_label, terminal_slot
 from adtally.operators.parsing import field_value, with_fields
@@ -61,7 +62,7 @@ def impressions_and_clicks(log: DataFrame, *required: str) -> DataFrame:
 
 def dated(rows: DataFrame) -> DataFrame:
     """The rows whose ``log_date`` is a real date, with its number added as ``day``."""
-    return having(rows.withColumn("day", day_number("log_date")), "day")
+    return having(rows.withColumn("day", once(day_number("log_date"))), "day")
 
 
 def event_flags(log: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from adtally.functions.terminals import TERMINAL_CLASSES, TerminalClasses, slot_
 from adtally.operators.filters import with_view_type
 
 DAY_AND_AREA = ("log_date", "area_id")
+# A sort is fastest when its first column tells most rows apart, so the device comes first.
+CONTACT = ("device_id", "advertiser_id")
 
 
 def count_events(log: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.evaluation import once
 from adtally.functions.fields import parse_number, split_fields
 from adtally.sources.layouts import (
     AREA_TRAFFIC,
@@ -23,12 +24,8 @@ BAD_LINE_COLUMNS = ("folder", "file_name", "problem", "raw_line")
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the array ``fields``.
-
-    The array comes out of a one-row generator. As a plain column it would be copied into every
-    later filter, and each line would be split again for every field that a filter looks at.
-    """
-    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("raw_line")))))
+    """Add the array ``fields``. A line is split once, however many of its fields are then tested."""
+    return lines.withColumn("fields", once(split_fields(F.col("raw_line"))))
 
 
 def field_value(layout: Layout, name: str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.analytics import devices, reach, sketches
 from adtally.jobs import summaries
 from adtally.plans.audience import CONTACT_COUNTS_SQL
-from adtally.plans.sql_parts import DATED_LOG
+from adtally.plans.sql_parts import COUNTS, DATED_LOG
 from adtally.session import scratch_path
 from adtally.sources.tables import load_table, table_path
 
@@ -71,3 +71,8 @@ def device_panel_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable panel of a tenth of the devices, stored with their whole histories."""
     log, output = table_path(data_dir, "ad_log"), scratch_path(spark, "panel")
     return devices.device_totals(summaries.store_device_panel(spark, log, output, share=0.1, seed=0))
+
+
+DEVICE_TOTALS_SQL = f"""
+SELECT device_id, count(*) AS row_count, {COUNTS} FROM ad_log WHERE device_id IS NOT NULL GROUP BY ALL
+"""

@@ -3,11 +3,12 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators.parsing import BAD_LINE_COLUMNS, bad_lines, require_sound, sound_lines
 from adtally.session import cached
+from adtally.sources.filesystem import FileSystem
 
 REJECTED = "_rejected"
 
@@ -24,13 +25,31 @@ def screening(
     if strict:
         yield require_sound(parsed, columns)
         return
-    is_bad = F.isnotnull("problem")
-    evidence = [F.when(is_bad, F.col(c)).alias(c) for c in BAD_LINE_COLUMNS if c not in columns]
-    with cached(parsed.select(*columns, *evidence)) as lines:
+    with cached(parsed.select(*columns, *_evidence(columns))) as lines:
         yield sound_lines(lines).select(*columns)
         write_rejected(bad_lines(lines), output)
 
 
+def write_screened(
+    parsed: DataFrame, columns: Sequence[str], output: str, by: str, strict: bool = False
+) -> None:
+    """Store the sound lines' ``columns`` as Parquet, in a folder for each value of the column ``by``.
+
+    For a job that keeps most of every line, holding the lines as :func:`screening` does would double
+    the work. Here the bad lines go through the same single write as one more folder. The price is
+    that the sound rows' files also have the columns that describe a bad line, all null.
+    """
+    if strict:
+        rows = require_sound(parsed, [*columns, by])
+    else:
+        folder = F.when(F.isnull("problem"), F.col(by)).otherwise(REJECTED).alias(by)
+        rows = parsed.select(*columns, *_evidence(columns), folder)
+    rows.hint("rebalance", by).write.partitionBy(by).parquet(output)
+    files = FileSystem(parsed.sparkSession)
+    if files.exists(f"{output}/{by}={REJECTED}"):
+        files.rename(f"{output}/{by}={REJECTED}", f"{output}/{REJECTED}")
+
+
 def write_rejected(rows: DataFrame, output: str) -> None:
     """Store rows that a job could not use, as a few Parquet files instead of one for each task."""
     rows.hint("rebalance").write.parquet(f"{output}/{REJECTED}")
@@ -39,3 +58,9 @@ def write_rejected(rows: DataFrame, output: str) -> None:
 def read_rejected(spark: SparkSession, output: str) -> DataFrame:
     """What the job that wrote ``output`` set aside; ``output`` may be a pattern."""
     return spark.read.parquet(f"{output}/{REJECTED}/*.parquet")
+
+
+def _evidence(columns: Sequence[str]) -> list[Column]:
+    """The columns that describe a bad line and are not among ``columns``; null for a sound line."""
+    is_bad = F.isnotnull("problem")
+    return [F.when(is_bad, F.col(c)).alias(c) for c in BAD_LINE_COLUMNS if c not in columns]

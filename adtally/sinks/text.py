@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from adtally.functions.fields import breaks_line, join_fields
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write the ``raw_line`` column unchanged."""
-    lines.select("raw_line").write.text(path)
+def write_lines(lines: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+    """Write the ``raw_line`` column unchanged; with ``by``, in a folder per value and in no order."""
+    lines.select(*by, "raw_line").write.partitionBy(*by).text(path)
 
 
 def write_tsv(rows: DataFrame, path: str, null_as: str = "", file_prefix: str = "part") -> None:
@@ -44,8 +44,6 @@ def write_by_category(rows: DataFrame, path: str, column: str, null_as: str = ""
 
 
 def _line(rows: DataFrame, fields: Sequence[str], null_as: str) -> Column:
-    if set(null_as) & set("\t\r\n"):
-        raise ValueError("the text for null must not hold a tab or a line end")
     line = join_fields(fields, null_as)
     texts = [name for name, data_type in rows.dtypes if name in fields and data_type == "string"]
     failure = F.raise_error(F.concat(F.lit("a value holds a tab or a line end: "), line))

@@ -5,12 +5,12 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.errors import MissingInputError
 from adtally.sinks.publish import publishing
 from adtally.sources.filesystem import FileSystem
+from adtally.sources.tables import no_rows
 
 PART = "part"
 CONTENTS = "_contents.json"
@@ -33,7 +33,7 @@ class VersionedTable:
 
     def latest_version(self) -> int:
         """The number of the last complete update, or -1 before the first."""
-        return max(map(int, self._folder_values(self.path, "version")), default=-1)
+        return max(map(int, self._files.partition_values(self.path, "version")), default=-1)
 
     def notes(self) -> dict[str, Any]:
         """What the last update recorded beside its rows."""
@@ -54,8 +54,7 @@ class VersionedTable:
             if parts is None or part in parts
         ]
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
@@ -71,7 +70,7 @@ class VersionedTable:
         parts = self._contents().get("parts", {})
         with publishing(self.spark, self._folder(version)) as draft:
             rows.hint("rebalance", PART).write.partitionBy(PART).parquet(draft)
-            parts |= dict.fromkeys(self._folder_values(draft, PART), version)
+            parts |= dict.fromkeys(self._files.partition_values(draft, PART), version)
             contents = {"schema": rows.schema.jsonValue(), "parts": parts, "notes": notes or {}}
             self._files.write_note(f"{draft}/{CONTENTS}", contents)
             yield draft
@@ -92,10 +91,6 @@ class VersionedTable:
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
-    def _folder_values(self, folder: str, column: str) -> list[str]:
-        names = self._files.children(folder)
-        return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
-
 
 def parts_of(rows: DataFrame) -> list[str]:
     """The part names that occur in ``rows``: one short string for each folder they belong in."""

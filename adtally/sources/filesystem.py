@@ -61,6 +61,11 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def partition_values(self, folder: str, column: str) -> list[str]:
+        """The sorted values of the ``<column>=<value>`` folders inside a folder."""
+        names = self.children(folder)
+        return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+
     def matches(self, pattern: str) -> list[str]:
         """The absolute paths that a file name, folder name or pattern stands for.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adtally.sources.filesystem import HIDDEN_PREFIXES
 from adtally.sources.layouts import AREA_TRAFFIC, AREA_USERS, LOG
@@ -68,6 +69,12 @@ def arrival_options(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that it costs no task."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def _table_rows(rows: DataFrame, table: str) -> DataFrame:
     columns = [field.split()[0] for field in SCHEMAS[table].split(",")]
     if SCHEMAS[table] == LINE_TABLE:

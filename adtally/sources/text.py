@@ -5,11 +5,12 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adtally.operators.parsing import parse_area_feeds, parse_lines, require_sound
 from adtally.sources.filesystem import FileSystem, literal_pattern
 from adtally.sources.layouts import USER_FILE_PREFIX, Layout
-from adtally.sources.tables import arrival_options
+from adtally.sources.tables import arrival_options, no_rows
 
 Paths = str | Sequence[str]
 
@@ -81,6 +82,15 @@ def read_tagged(spark: SparkSession, paths: Paths, prefix: str = USER_FILE_PREFI
     return parse_area_feeds(read_lines(spark, paths), prefix)
 
 
+def read_by_category(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """Read text filed in ``<column>=<value>`` folders, as that column and ``raw_line``."""
+    schema = StructType().add(column, "string").add("raw_line", "string")
+    if not FileSystem(spark).partition_values(path, column):
+        return no_rows(spark, schema)
+    # Spark files the empty text under the same folder name as null.
+    return spark.read.schema(schema).text(path).fillna("", column).select(*schema.names)
+
+
 def _line_columns() -> list[Column]:
     path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     folder = F.left(path, F.length(path) - F.length(name) - 1)

@@ -1,6 +1,6 @@
 """Streams that pass rows on as they qualify, each exactly once, to the folder ``<output>/rows``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -8,21 +8,24 @@ from pyspark.sql.types import StructType
 from adtally.functions.dates import day_folder, day_text
 from adtally.functions.measures import is_click, is_impression
 from adtally.operators.filters import advertiser_lines, dated, having, impressions
+from adtally.operators.joins import join_lookup
+from adtally.operators.metrics import CONTACT
 from adtally.session import cached
-from adtally.sinks.versioned import PART, parts_of
+from adtally.sinks.versioned import PART
 from adtally.sources.layouts import LOG, Layout
+from adtally.sources.text import read_by_category
 from adtally.streaming.outputs import (
     ROWS,
     append_batch,
+    append_unseen,
     checkpoint_path,
     for_each_update,
     read_batches,
 )
-from adtally.streaming.runtime import first_arrivals, start
+from adtally.streaming.runtime import first_arrivals, is_new_group, start, with_arrival
 
 ALERT = Layout.of("advertiser_id string, device_id string, log_date string")
 CONFIRMED_CLICK = Layout.of(f"id string, {ALERT.ddl}")
-CONTACT_DAY = ["advertiser_id", "device_id", "day"]
 
 
 def feed_advertiser(
@@ -36,8 +39,7 @@ def feed_advertiser(
 
 def read_advertiser_feed(spark: SparkSession, output: str) -> DataFrame:
     """The lines that :func:`feed_advertiser` has passed on, with the name of their file."""
-    lines = spark.read.schema("raw_line string, file_name string").text(f"{output}/{ROWS}")
-    return lines.select("file_name", "raw_line")
+    return read_by_category(spark, f"{output}/{ROWS}", "file_name")
 
 
 def feed_distinct_events(
@@ -56,7 +58,6 @@ def feed_frequency_alerts(
     log: DataFrame, output: str, *, daily_limit: int = 3, every: str | None = None
 ) -> list[StreamingQuery]:
     """Raise one alert as soon as a device has seen an advertiser too often in one day."""
-    spark, folder = log.sparkSession, f"{output}/{ROWS}"
     over_limit = (
         impressions(log, *ALERT.names)
         .groupBy(*ALERT.names)
@@ -66,10 +67,7 @@ def feed_frequency_alerts(
     )
 
     def append_new(batch: DataFrame, number: int) -> None:
-        with cached(batch) as offenders:
-            same_days = F.col(PART).isin(parts_of(offenders))
-            raised = read_batches(spark, folder, offenders.schema).where(same_days)
-            append_batch(offenders.join(raised, ALERT.names, "left_anti"), folder, number)
+        append_unseen(log.sparkSession, batch, f"{output}/{ROWS}", number)
 
     return [for_each_update(over_limit, append_new, checkpoint_path(output, ROWS), every)]
 
@@ -81,41 +79,51 @@ def feed_confirmed_clicks(
 
     The impression may be dated up to ``lag_days`` before the click, and may arrive after it.
 
-    The stream is reduced to facts, each stored in the batch that first brings it: clicks, and the
-    days that an impression covers. A click matches at most one covered day, and is confirmed by the
-    batch that brings the later of the two. Unlike a join of two streams, these joins of stored facts
-    can split the clicks of one device over many tasks.
+    The state holds two flags per device, advertiser and day: whether an ad was shown, and whether a
+    click has asked about that day. The clicks themselves are stored as files, and each batch joins
+    them with the days that it finds both shown and asked about. A join of two streams would instead
+    bring all clicks and impressions of one busy device to one task.
     """
-    spark, fact_folder = log.sparkSession, f"{output}/_state/facts"
+    spark, click_folder = log.sparkSession, f"{output}/_state/clicks"
     events = dated(having(log, "advertiser_id", "device_id")).where(
         is_impression() | (is_click() & F.isnotnull("id"))
     )
-    last_day = F.col("day") + F.when(is_impression(), lag_days).otherwise(0)
-    facts = events.select(
-        F.when(is_click(), F.col("id")).alias("id"),
-        "advertiser_id",
-        "device_id",
-        F.explode(F.sequence("day", last_day)).alias("day"),
+
+    def entry(days_back: int, click_id: Column | None = None) -> Column:
+        day = F.col("day") - days_back
+        return F.struct(day.alias("day"), F.lit(click_id).cast("string").alias("id"))
+
+    # Entries without an id hold the flags. Those with one carry the clicks through, each once.
+    entries = F.when(is_impression(), F.array(entry(0))).otherwise(
+        F.array(entry(0, F.col("id")), *map(entry, range(lag_days + 1)))
+    )
+    updates = (
+        with_arrival(events.select(*CONTACT, "view_type", F.inline(entries)))
+        .groupBy(*CONTACT, "day", "id")
+        .agg((F.bool_or(is_impression()) & F.bool_or(is_click())).alias("both"), is_new_group())
+        .where(F.when(F.isnull("id"), F.col("both")).otherwise(F.col("is_new")))
+        .select("id", *CONTACT, "day")
     )
 
     def confirm(batch: DataFrame, number: int) -> None:
-        append_batch(batch, fact_folder, number)
-        stored = read_batches(spark, fact_folder, batch.schema)
-        is_new, is_old = F.col("batch") == number, F.col("batch") < number
-        days = [row.day for row in stored.where(is_new).select("day").distinct().collect()]
-        relevant = stored.where(F.col("day").isin(days))
-        clicks, covered = having(relevant, "id"), relevant.where(F.isnull("id"))
-
-        def matched(some_clicks: DataFrame, some_days: DataFrame) -> DataFrame:
-            return some_clicks.join(some_days.select(*CONTACT_DAY), CONTACT_DAY)
-
-        confirmed = matched(clicks.where(is_new), covered).unionByName(
-            matched(clicks.where(is_old), covered.where(is_new))
-        )
-        rows = confirmed.withColumn("log_date", day_text("day")).select(*CONFIRMED_CLICK.names)
-        append_batch(rows, f"{output}/{ROWS}", number)
-
-    return [for_each_update(first_arrivals(facts), confirm, checkpoint_path(output, ROWS), every)]
+        with cached(batch):
+            append_batch(having(batch, "id"), click_folder, number)
+            covered = (
+                batch.where(F.isnull("id"))
+                .select(*CONTACT, F.explode(F.sequence("day", F.col("day") + lag_days)).alias("day"))
+                .distinct()
+            )
+            days = [row.day for row in covered.select("day").distinct().collect()]
+            confirmed = (
+                read_batches(spark, click_folder, batch.schema)
+                .where(F.col("day").isin(days))
+                .transform(join_lookup, covered, covered.columns, "inner")
+                .withColumns({"log_date": day_text("day"), PART: day_text("day")})
+                .select(*CONFIRMED_CLICK.names, PART)
+            )
+            append_unseen(spark, confirmed, f"{output}/{ROWS}", number)
+
+    return [for_each_update(updates, confirm, checkpoint_path(output, ROWS), every)]
 
 
 def read_feed(spark: SparkSession, output: str, layout: Layout) -> DataFrame:

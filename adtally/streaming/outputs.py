@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from adtally.operators.metrics import last_per_key
 from adtally.session import cached
 from adtally.sinks.publish import publishing
 from adtally.sinks.versioned import PART, VersionedTable, parts_of
@@ -43,15 +44,15 @@ def for_each_update(
 def keep_report(
     updates: DataFrame, output: str, keys: Sequence[str], part: Column, every: str | None
 ) -> StreamingQuery:
-    """Keep one stored row per key of a streaming aggregation; no key may be null.
+    """Keep one stored row per key of a streaming aggregation.
 
     ``part`` assigns keys to the table's parts, of which a batch rewrites only those it touches.
     """
 
     def replace_changed(table: VersionedTable, changes: DataFrame, parts: list[str]) -> DataFrame:
-        stored = table.read_parts(changes.schema, parts)
-        unchanged = stored.join(changes, list(keys), "left_anti").select(*changes.columns)
-        return unchanged.unionByName(changes)
+        stored = table.read_parts(changes.schema, parts).withColumn("is_new", F.lit(False))
+        both = stored.unionByName(changes.withColumn("is_new", F.lit(True)))
+        return last_per_key(both, keys, ["is_new"]).drop("is_new")
 
     return merge_into_report(updates.withColumn(PART, part), output, replace_changed, every)
 
@@ -91,6 +92,19 @@ def append_batch(rows: DataFrame, folder: str, number: int) -> None:
         rows.write.parquet(draft)
 
 
+def append_unseen(spark: SparkSession, rows: DataFrame, folder: str, number: int) -> None:
+    """:func:`append_batch` for those of the distinct, null-free ``rows`` that the folder lacks.
+
+    Only the earlier rows with the same values of ``part`` are read to find that out.
+    """
+    with cached(rows):
+        earlier = read_batches(spark, folder, rows.schema).where(F.col(PART).isin(parts_of(rows)))
+        # Narrowed first, the earlier rows need no shuffle as long as the batch is small.
+        repeats = earlier.join(rows, rows.columns, "left_semi").select(*rows.columns, "batch")
+        unseen = repeats.join(rows, rows.columns, "right").where(F.isnull("batch"))
+        append_batch(unseen.select(*rows.columns), folder, number)
+
+
 def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All that :func:`append_batch` has published in ``folder``, with the ``batch`` number."""
     FileSystem(spark).make_folder(folder)

@@ -74,7 +74,7 @@ def keep_area_report(
         with_arrival(having(log, *DAY_AND_AREA))
         .withColumn("marked", F.explode(F.array_distinct(F.array(no_device, "device_id"))))
         .groupBy(*DAY_AND_AREA, "marked")
-        .agg(*event_counts(), is_new_group().alias("is_new"))
+        .agg(*event_counts(), is_new_group())
         .where(F.isnull("marked") | F.col("is_new"))
         .select(
             *DAY_AND_AREA,

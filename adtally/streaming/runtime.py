@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from adtally.session import is_single_machine
+
 # State without a watermark outgrows the heap, so it is kept in RocksDB and checkpointed as changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,7 +23,11 @@ def start(
 ) -> StreamingQuery:
     """Start a query with the state settings that the session does not already have its own for."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    defaults = {k: v for k, v in STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
+    wanted = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Every shuffle partition is a state store of its own, and streams don't merge partitions.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    defaults = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
     for name, value in defaults.items():
         spark.conf.set(name, value)
     try:
@@ -49,8 +55,8 @@ def with_arrival(stream: DataFrame) -> DataFrame:
 
 
 def is_new_group() -> Column:
-    """An aggregate for update mode: whether the current batch is the first to hold this group."""
-    return F.min("arrival") == F.max("arrival")
+    """The aggregate ``is_new``: in update mode, whether this batch is the first with the group."""
+    return (F.min("arrival") == F.max("arrival")).alias("is_new")
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -59,5 +65,5 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     ``dropDuplicates`` would send every copy of a row to one task. An aggregation combines the
     copies before the shuffle, so a row that is repeated a billion times costs no more than others.
     """
-    groups = with_arrival(stream).groupBy(*stream.columns).agg(is_new_group().alias("is_new"))
+    groups = with_arrival(stream).groupBy(*stream.columns).agg(is_new_group())
     return groups.where("is_new").drop("is_new")
