@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import WEEK_DAYS, day_text
-from adtally.functions.measures import is_click, is_impression
+from adtally.functions.measures import is_click, is_impression, sums
 from adtally.operators.filters import dated, impressions_and_clicks
 from adtally.operators.joins import join_lookup
-from adtally.operators.metrics import CONTACT
+from adtally.operators.metrics import CONTACT, count_events, with_click_rate
 
 
 def attributed_clicks(log: DataFrame, max_lag_days: int = WEEK_DAYS) -> DataFrame:
@@ -51,3 +51,41 @@ def attributed_clicks(log: DataFrame, max_lag_days: int = WEEK_DAYS) -> DataFram
         "impression_position",
         "lag_days",
     )
+
+
+def shared_click_credit(log: DataFrame, max_lag_days: int = WEEK_DAYS) -> DataFrame:
+    """Clicks per advertiser and page position, each click split evenly over all its candidates.
+
+    The candidates are those of :func:`attributed_clicks`. Crediting only the last of them favours
+    the positions that come late; ``credited_click`` also rewards those that prepared the click.
+
+    No click is paired with an impression. A window looking back gives what each day's clicks pay per
+    impression, and a window looking ahead adds up what each impression earns.
+    """
+    counts = count_events(dated(impressions_and_clicks(log, *CONTACT)), [*CONTACT, "day", "ad_position"])
+    days = Window.partitionBy(*CONTACT).orderBy("day")
+    candidates = F.sum("pv").over(days.rangeBetween(-max_lag_days, 0))
+    earned = F.sum("pays").over(days.rangeBetween(0, max_lag_days))
+    return (
+        counts.withColumn("pays", F.try_divide("click", candidates))
+        .withColumn("credited_click", F.col("pv") * F.coalesce(earned, F.lit(0.0)))
+        .groupBy("advertiser_id", "ad_position")
+        .agg(*sums("pv", "click", "credited_click"))
+    )
+
+
+def wear_out(log: DataFrame) -> DataFrame:
+    """Each advertiser's click rate by how often the device had seen it on earlier days.
+
+    ``seen_before`` is the lower end of a band of 0, 1, 2 to 3, 4 to 7 impressions and so on. A rate
+    that falls from band to band shows that the ads wear out.
+    """
+    days = dated(count_events(impressions_and_clicks(log, *CONTACT), [*CONTACT, "log_date"]))
+    earlier = F.sum("pv").over(Window.partitionBy(*CONTACT).orderBy("day")) - F.col("pv")
+    highest_bit = F.pow(2.0, F.length(F.bin("earlier")) - 1).cast("bigint")
+    bands = (
+        days.withColumn("earlier", earlier)
+        .groupBy("advertiser_id", F.least("earlier", highest_bit).alias("seen_before"))
+        .agg(F.count("*").alias("device_days"), *sums("pv", "click"))
+    )
+    return with_click_rate(bands)

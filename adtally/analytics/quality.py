@@ -8,6 +8,7 @@ from adtally.functions.measures import CLICK, IMPRESSION, event_counts, is_click
 from adtally.functions.terminals import TERMINAL_CLASSES, TerminalClasses, terminal_slot
 from adtally.operators.areas import tagged_union
 from adtally.operators.filters import complete_rows, dated, having
+from adtally.operators.joins import join_lookup
 from adtally.operators.parsing import line_problem, with_fields
 from adtally.sources.layouts import EXACT_LOG, LOG, TERMINAL_LOG, TRAFFIC_FLAG, USER_FLAG
 
@@ -61,6 +62,33 @@ def repeat_inflation(log: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_events(log: DataFrame) -> DataFrame:
+    """The event ids that came with different contents, and the ``changed_fields`` among them.
+
+    Such rows are corrections or reused ids. Counting reports take each version for an event of its
+    own, while the event table keeps only the last.
+    """
+    fields = LOG.names[1:]
+    varies = {
+        name: ~F.min(name).eqNullSafe(F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+        for name in fields
+    }
+    # Nearly all ids have one row. They are ruled out by id alone, before whole rows are shuffled.
+    identified = log.where(F.col("id") != "")
+    repeated = identified.groupBy("id").count().where(F.col("count") > 1).select("id")
+    return (
+        join_lookup(identified, repeated, ["id"], "inner")
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.concat_ws(",", *[F.when(varies[name], name) for name in fields]).alias("changed_fields"),
+            F.min("file_date").alias("first_file_date"),
+            F.max("file_date").alias("last_file_date"),
+        )
+        .where(F.col("changed_fields") != "")
+    )
+
+
 def unmapped_codes(
     log: DataFrame, entries: DataFrame, classes: TerminalClasses = TERMINAL_CLASSES
 ) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import WEEK_DAYS, day_number, day_text
-from adtally.functions.measures import event_counts, is_impression
+from adtally.functions.measures import event_counts, is_impression, sums
+from adtally.functions.terminals import TERMINAL_CLASSES, TerminalClasses, slot_bit
 from adtally.operators.filters import dated, having, impressions, impressions_and_clicks
 from adtally.operators.metrics import CONTACT, count_events
 
@@ -91,3 +92,55 @@ def unresponsive_devices(log: DataFrame, min_impressions: int = 3) -> DataFrame:
         .where((F.col("pv") >= min_impressions) & (F.col("click") == 0))
         .select("advertiser_id", "device_id", "pv", "last_seen")
     )
+
+
+def frequency_cap_effects(log: DataFrame, highest_cap: int = 10) -> DataFrame:
+    """What each daily limit on a device's impressions, from 1 up, would have cut for an advertiser.
+
+    The log has no times, so a device's clicks of a day are taken to be spread evenly over its
+    impressions of that day; ``clicks_at_risk`` are those that fall on the impressions cut.
+    """
+    device_days = count_events(impressions_and_clicks(log, *CONTACT, "log_date"), [*CONTACT, "log_date"])
+    histogram = (
+        device_days.where(F.col("pv") > 0)
+        .groupBy("advertiser_id", F.col("pv").alias("frequency"))
+        .agg(F.count("*").alias("device_days"), *sums("click"))
+    )
+    days, frequency = F.col("device_days"), F.col("frequency")
+    surplus = F.greatest(frequency - F.col("daily_cap"), F.lit(0))
+    return (
+        histogram.withColumn("daily_cap", F.explode(F.sequence(F.lit(1), F.lit(highest_cap))))
+        .groupBy("advertiser_id", "daily_cap")
+        .agg(
+            F.sum(days * frequency).alias("pv"),
+            F.sum(days * surplus).alias("saved_pv"),
+            F.sum(F.when(surplus > 0, days).otherwise(0)).alias("capped_device_days"),
+            F.sum(F.col("click") * (surplus / frequency)).alias("clicks_at_risk"),
+        )
+    )
+
+
+def screen_combinations(log: DataFrame, classes: TerminalClasses = TERMINAL_CLASSES) -> DataFrame:
+    """Each advertiser's reach, split by the terminal classes on which a device saw it.
+
+    ``screens`` reads like ``Mobile+PC``. A class on its own is the reach that only it delivers.
+    """
+    seen = impressions(log, *CONTACT).withColumn("slots", slot_bit(classes))
+    combinations = (
+        seen.groupBy(*CONTACT)
+        .agg(F.bit_or("slots").alias("slots"), F.count("*").alias("pv"))
+        .groupBy("advertiser_id", "slots")
+        .agg(F.count("*").alias("device_count"), *sums("pv"))
+    )
+    labels = [
+        F.when(F.getbit("slots", F.lit(slot)) == 1, label)
+        for slot, label in enumerate([*classes, "Unknown"])
+    ]
+    reach = F.sum("device_count").over(Window.partitionBy("advertiser_id"))
+    return combinations.select(
+        "advertiser_id",
+        F.concat_ws("+", *labels).alias("screens"),
+        "device_count",
+        "pv",
+        (F.col("device_count") / reach).alias("reach_share"),
+    )

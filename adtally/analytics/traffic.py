@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import click_rate, event_counts, sums
-from adtally.functions.terminals import TERMINAL_CLASSES, slot_label
+from adtally.functions.terminals import TERMINAL_CLASSES, slot_bit, slot_label
 from adtally.operators.areas import attach_area_names, current_traffic
 from adtally.operators.filters import (
     between_dates,
@@ -56,7 +56,7 @@ def dashboard_cube(log: DataFrame) -> DataFrame:
     def subtotals(rows: DataFrame, kept: str) -> GroupedData:
         return rows.groupingSets([[*subset, kept] for subset in subsets], *dimensions, kept)
 
-    events = classify_terminals(with_view_type(log)).withColumn("slots", F.expr("1 << slot"))
+    events = with_view_type(log).withColumn("slots", slot_bit())
     counts = subtotals(count_events(events, [*dimensions, "slots"]), "slots").agg(
         level, *sums("pv", "click")
     )

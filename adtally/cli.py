@@ -75,10 +75,7 @@ STREAM_COMMANDS = {
 }
 
 # How a path on the command line becomes the DataFrame that a parameter of this name expects.
-BATCH_READERS = {
-    "log": partial(read_stored, table="ad_log"),
-    "deliveries": partial(read_stored, table="ad_log"),
-}
+BATCH_READERS = {"deliveries": partial(read_stored, table="ad_log")}
 STREAM_READERS = {
     "lines": stream_lines,
     "log": partial(stream_stored, table="ad_log"),

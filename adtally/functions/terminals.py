@@ -28,3 +28,8 @@ def terminal_slot(classes: TerminalClasses = TERMINAL_CLASSES) -> Column:
 def slot_label(slot: Column, classes: TerminalClasses = TERMINAL_CLASSES) -> Column:
     """The class name of a slot; null for the slot of unknown terminals."""
     return F.get(F.lit(list(classes)).cast("array<string>"), slot)
+
+
+def slot_bit(classes: TerminalClasses = TERMINAL_CLASSES) -> Column:
+    """The row's slot as one bit of a number, so that ``bit_or`` can gather the slots of a group."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), terminal_slot(classes))

@@ -14,6 +14,7 @@ from adtally.sinks.rejects import write_rejected
 from adtally.sinks.versioned import PART, VersionedTable, parts_of
 from adtally.sources.filesystem import FileSystem
 from adtally.sources.layouts import LOG
+from adtally.sources.tables import read_stored
 
 EVENT_PRECEDENCE = ("file_date", *LOG.names[1:])
 AREA_REPORT_SCHEMA = "log_date string, area_id string, pv bigint, click bigint, restated boolean"
@@ -85,27 +86,31 @@ def update_advertiser_report(deliveries: DataFrame, table: str) -> DataFrame:
     return stored.read()
 
 
-def publish_area_metrics(log: DataFrame, report: str, *, replace: bool = False) -> None:
+def publish_area_metrics(
+    spark: SparkSession, log: str, report: str, *, replace: bool = False
+) -> None:
     """Store impressions and clicks per day and area, from the rows delivered on their own day."""
-    on_time = log.where(F.col("file_date") == F.col("log_date"))
-    with publishing(log.sparkSession, report, log, replace) as draft:
+    with publishing(spark, report, log, replace) as draft:
+        on_time = read_stored(spark, log, "ad_log").where(F.col("file_date") == F.col("log_date"))
         _write_area_days(on_time, draft, restated=False)
 
 
-def backfill_area_metrics(log: DataFrame, report: str, start: str, end: str) -> DataFrame:
+def backfill_area_metrics(
+    spark: SparkSession, log: str, report: str, *, start: str, end: str
+) -> DataFrame:
     """Recount the days ``start`` to ``end`` of a stored area report, late rows included.
 
     All new days are written before the first old one is swapped out, and the folders of other days
     are not touched. Repeating the call changes nothing, and completes it after a stop.
     """
-    spark = log.sparkSession
     files = FileSystem(spark)
     if parse_day(start) > parse_day(end):
         raise ValueError(f"the range starts on {start}, after its end on {end}")
     if not files.exists(report):
         raise MissingInputError(f"there is no report to backfill at {report}")
     with drafting(files, f"{report}/backfill") as draft:
-        _write_area_days(between_dates(log, start, end), draft, restated=True)
+        events = between_dates(read_stored(spark, log, "ad_log"), start, end)
+        _write_area_days(events, draft, restated=True)
         recounted = files.partition_values(draft, "log_date")
         for day in sorted({*files.partition_values(report, "log_date"), *recounted}):
             if start <= day <= end:

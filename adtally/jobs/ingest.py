@@ -12,7 +12,7 @@ from adtally.sinks.rejects import write_screened
 from adtally.sinks.text import write_tsv
 from adtally.sources.filesystem import FileSystem, fixed_part
 from adtally.sources.layouts import LOG
-from adtally.sources.text import Paths, file_pattern, list_files, read_lines
+from adtally.sources.text import Paths, list_files, read_lines, read_listed_files
 
 LOADED_FILES = "_files"
 STORED_COLUMNS = (*LOG.names, "file_date", "file_name")
@@ -70,17 +70,17 @@ def ingest_log(spark: SparkSession, source: Paths, table: str, *, strict: bool =
         new_files = new_files.join(loaded, "uri", "left_anti")
     new_files = materialize(new_files)
     # No more names than Spark already holds to plan a scan of the source.
-    paths = [file_pattern(row.uri) for row in new_files.collect()]
-    if not paths:
+    uris = [row.uri for row in new_files.collect()]
+    if not uris:
         return 0
 
-    parsed = parse_lines(read_lines(spark, paths), LOG).withColumns(
+    parsed = parse_lines(read_listed_files(spark, uris), LOG).withColumns(
         {"file_date": F.regexp_extract("file_name", "[0-9]{8}", 0), "day": day_folder("log_date")}
     )
     with publishing(spark, f"{table}/load={max(map(int, loads), default=-1) + 1}") as draft:
         write_screened(parsed, STORED_COLUMNS, draft, "day", strict)
         new_files.write.parquet(f"{draft}/{LOADED_FILES}")
-    return len(paths)
+    return len(uris)
 
 
 def read_ingested(spark: SparkSession, table: str, log_date: str | None = None) -> DataFrame:

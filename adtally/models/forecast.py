@@ -1,6 +1,6 @@
 """Forecasting each advertiser's daily impressions for the coming week."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import WEEK_DAYS, day_text, parse_day
@@ -10,6 +10,9 @@ from adtally.operators.filters import dated, impressions
 WEEKDAY_PRIOR = 150
 # How much an advertiser is believed to grow or shrink in a week before any data is seen.
 GROWTH_SPREAD = 0.12
+# A day counts for at most this multiple of what is usual for it, plus a margin for small counts.
+SPIKE_FACTOR = 3
+SPIKE_MARGIN = 10
 
 
 def weekly_forecast(log: DataFrame, first_day: str, history_weeks: int = 3) -> DataFrame:
@@ -17,7 +20,8 @@ def weekly_forecast(log: DataFrame, first_day: str, history_weeks: int = 3) -> D
 
     The forecast is the advertiser's mean week, carried forward by its weekly growth and spread over
     the days by its weekday pattern. The less data an advertiser has, the more its growth is pulled
-    towards none and its pattern towards that of the whole network.
+    towards none and its pattern towards that of the whole network. A one-day spike is cut down
+    first, so that it is not expected to come back.
 
     Returns:
         One row per advertiser with a history and day of the week, with ``actual_pv`` (0 for days
@@ -29,41 +33,55 @@ def weekly_forecast(log: DataFrame, first_day: str, history_weeks: int = 3) -> D
     history_days = history_weeks * WEEK_DAYS
     origin = parse_day(first_day) - history_days
     index, pv = F.col("index"), F.col("pv")
-    past_pv = F.when(index < history_days, pv).otherwise(0)
-    advertiser = Window.partitionBy("advertiser_id")
-
     days = _daily_series(log, origin, history_days + WEEK_DAYS).withColumns(
-        {"weekday": index % WEEK_DAYS, "week": F.floor(index / WEEK_DAYS) - (history_weeks - 1) / 2}
+        {
+            "weekday": index % WEEK_DAYS,
+            "week": F.floor(index / WEEK_DAYS) - (history_weeks - 1) / 2,
+            "past_pv": F.when(index < history_days, pv),
+        }
     )
+    advertiser = Window.partitionBy("advertiser_id")
+    own_figures = {
+        "history": F.sum("past_pv").over(advertiser),
+        "total": F.sum("usual_pv").over(advertiser),
+        "tilt": F.sum(F.col("usual_pv") * F.col("week")).over(advertiser),
+        "own_weekday": F.sum("usual_pv").over(Window.partitionBy("advertiser_id", "weekday")),
+    }
     learned = (
-        days.withColumn("network_weekday", F.sum(past_pv).over(Window.partitionBy("weekday")))
-        .withColumns(
-            {
-                "network": F.sum("network_weekday").over(advertiser) / (history_weeks + 1),
-                "total": F.sum(past_pv).over(advertiser),
-                "tilt": F.sum(past_pv * F.col("week")).over(advertiser),
-            }
-        )
-        .withColumn("own_weekday", F.sum(past_pv).over(Window.partitionBy("advertiser_id", "weekday")))
-        .where((index >= history_days) & (F.col("total") > 0))
+        days.withColumn("usual_pv", _without_spikes("past_pv"))
+        .withColumns(own_figures)
+        .where((index >= history_days) & (F.col("history") > 0))
+        .withColumn("network_share", _network_sum("own_weekday") / _network_sum("total"))
     )
 
     total = F.col("total")
     mean_week = total / history_weeks
     week_squares = history_weeks * (history_weeks**2 - 1) / 12
     growth = F.col("tilt") / (week_squares * mean_week + GROWTH_SPREAD**-2)
-    network_share = F.col("network_weekday") / F.col("network")
-    weekday_share = (F.col("own_weekday") + WEEKDAY_PRIOR * network_share) / (total + WEEKDAY_PRIOR)
+    weekday_prior = WEEKDAY_PRIOR * F.col("network_share")
+    weekday_share = (F.col("own_weekday") + weekday_prior) / (total + WEEKDAY_PRIOR)
     coming_week = mean_week * F.greatest(1 + growth * F.col("week"), F.lit(0.0))
     return learned.select(
         "advertiser_id",
         day_text(index + origin).alias("log_date"),
         pv.alias("actual_pv"),
-        (total / history_days).alias("baseline_pv"),
+        (F.col("history") / history_days).alias("baseline_pv"),
         (coming_week * weekday_share).alias("forecast_pv"),
     )
 
 
+def _without_spikes(column: str) -> Column:
+    """A day's count, capped where it is unusual both for its weekday and for its week."""
+    medians = [F.median(column).over(Window.partitionBy("advertiser_id", c)) for c in ("weekday", "week")]
+    ceiling = SPIKE_FACTOR * F.greatest(*medians) + SPIKE_MARGIN
+    return F.when(F.col(column) > ceiling, ceiling).otherwise(F.col(column))
+
+
+def _network_sum(column: str) -> Column:
+    """The sum over all advertisers, each of which has one row per weekday."""
+    return F.sum(column).over(Window.partitionBy("weekday"))
+
+
 def _daily_series(log: DataFrame, origin: int, length: int) -> DataFrame:
     """Impressions per advertiser and ``index``, the days since ``origin``, with 0 for a quiet day."""
     counts = (

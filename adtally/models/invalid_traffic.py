@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.measures import event_counts, is_click, sums
+from adtally.functions.measures import is_click, is_impression, sums
 from adtally.operators.filters import having
+from adtally.operators.metrics import CONTACT
 from adtally.session import materialize
 from adtally.sources.layouts import LOG
 
@@ -66,13 +67,21 @@ def device_behaviour(log: DataFrame) -> DataFrame:
     """
     rows = having(log, "device_id").select(*LOG.names)
     clicked = F.coalesce(is_click(), F.lit(False))
+    clicks = (
+        rows.where(clicked)
+        .distinct()
+        .groupBy(*CONTACT, "log_date")
+        .agg(F.count("*").alias("click"))
+        .select(*CONTACT, "click", F.col("click").alias("events"), F.lit(1).alias("click_days"))
+    )
+    others = rows.where(~clicked).select(
+        *CONTACT, F.lit(1).alias("events"), is_impression().cast("int").alias("pv")
+    )
     clicking = (
-        rows.where(~clicked)
-        .unionByName(rows.where(clicked).distinct())
-        .groupBy("device_id", "advertiser_id", "log_date")
-        .agg(F.count("*").alias("events"), *event_counts())
-        .groupBy("device_id", "advertiser_id")
-        .agg(*sums("events", "pv", "click"), F.count_if(F.col("click") > 0).alias("click_days"))
+        others.unionByName(clicks, allowMissingColumns=True)
+        .fillna(0)
+        .groupBy(*CONTACT)
+        .agg(*sums("events", "pv", "click", "click_days"))
         .groupBy("device_id")
         .agg(
             *sums("events", "pv", "click"),

@@ -35,18 +35,14 @@ def likely_clickers(log: DataFrame, cutoff: str, size: int = 100) -> DataFrame:
     known = contacts.where(F.col("events") > 0)
     events, clicks = (total or 0 for total in known.agg(*sums("events", "clicks")).first())
     devices = _ranked_devices(known, clicks / max(events, 1))
-    met = materialize(known.join(devices, "device_id"))
+    met = materialize(contacts.join(devices, "device_id"))
     advertisers = materialize(_advertisers(met, size))
-
-    last_page = F.floor(F.col("depth") / PAGE_SIZE)
-    pages = advertisers.select("advertiser_id", F.explode(F.sequence(F.lit(0), last_page)).alias("page"))
-    heads = devices.withColumn("page", F.floor(F.col("row_no") / PAGE_SIZE)).join(pages, "page")
-    strangers = (
-        heads.join(contacts, list(CONTACT), "left")
-        .fillna({"events": 0, "clicks": 0, "clicked_later": False})
-        .where(F.col("events") == 0)
+    strangers = _strangers(devices, advertisers, met)
+    candidates = (
+        met.where(F.col("clicks") == 0)
+        .unionByName(strangers, allowMissingColumns=True)
+        .fillna({"events": 0, "clicked_later": False})
     )
-    candidates = met.where(F.col("clicks") == 0).unionByName(strangers.drop("page"))
 
     taste = F.col("events") + TASTE_PRIOR * F.col("advertiser_events") / max(events, 1)
     best_first = Window.partitionBy("advertiser_id").orderBy(F.desc("score"), "device_id")
@@ -104,3 +100,16 @@ def _advertisers(met: DataFrame, size: int) -> DataFrame:
         )
         .where(F.col("clickers") > 0)
     )
+
+
+def _strangers(devices: DataFrame, advertisers: DataFrame, met: DataFrame) -> DataFrame:
+    """For each advertiser, the devices down to its depth of the order that it has never met."""
+    (deepest,) = advertisers.agg(F.max("depth")).first()
+    is_near_top = F.col("row_no") <= (deepest or 0)
+    pages = F.explode(F.sequence(F.lit(0), F.floor(F.col("depth") / PAGE_SIZE))).alias("page")
+    return (
+        devices.where(is_near_top)
+        .withColumn("page", F.floor(F.col("row_no") / PAGE_SIZE))
+        .join(advertisers.select("advertiser_id", pages), "page")
+        .join(met.where(is_near_top), list(CONTACT), "left_anti")
+    )

@@ -1,6 +1,7 @@
 """Clustering devices into audience segments by the advertisers that they see."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +37,12 @@ def _profiles(log: DataFrame) -> DataFrame:
         join_lookup(counts, axes, ["advertiser_id"], "inner")
         .groupBy("device_id")
         .agg(F.sum("count").alias("pv"), F.sort_array(F.collect_list(entry)).alias("entries"))
-        # Shares first: devices with proportional counts then get the same floats, bit for bit.
-        .withColumn("shares", F.transform("entries.count", lambda count: count / F.col("pv")))
-        .withColumn("length", F.sqrt(F.aggregate("shares", F.lit(0.0), lambda s, x: s + x * x)))
     )
-    values = F.transform("shares", lambda share: share / F.col("length"))
-    profile = _sparse_vector(axes.count(), F.col("entries.axis"), values)
-    return materialize(devices.select("device_id", "pv", profile.alias("profile")))
+    # Shares first: devices with proportional counts then get the same floats, bit for bit.
+    shares = F.transform("entries.count", lambda count: count / F.col("pv"))
+    vectors = devices.withColumn("shares", _sparse_vector(axes.count(), F.col("entries.axis"), shares))
+    scaled = Normalizer(inputCol="shares", outputCol="profile").transform(vectors)
+    return materialize(scaled.select("device_id", "pv", "profile"))
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:

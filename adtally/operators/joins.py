@@ -11,7 +11,7 @@ from adtally.session import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_VALUE = 16
-HOT_KEY_SHARE = 0.001
+MAX_HOT_KEYS = 20_000
 MAX_HOT_KEY_SPLITS = 1024
 
 
@@ -61,11 +61,14 @@ def _join_splitting_hot_keys(
 ) -> DataFrame:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     splits = min(partitions, MAX_HOT_KEY_SPLITS)
-    is_hot = frequent_key_test(rows, keys, HOT_KEY_SHARE)
+    # A key is hot if it alone would fill a quarter of an average task.
+    is_hot = frequent_key_test(rows, keys, share=1 / min(4 * partitions, MAX_HOT_KEYS))
     # The partition number also spreads identical rows and, unlike a random number, is the same
     # when a lost task runs again.
     own_split = F.when(is_hot, F.spark_partition_id() % splits).otherwise(0)
     every_split = F.sequence(F.lit(0), F.when(is_hot, splits - 1).otherwise(0))
     same_key_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
     copies = lookup.withColumns(same_key_types).withColumn("split", F.explode(every_split))
-    return rows.withColumn("split", own_split).join(copies, [*keys, "split"], how).drop("split")
+    # Without the hint, an estimate that is lower than the measured size could broadcast after all.
+    joined = rows.withColumn("split", own_split).join(copies.hint("merge"), [*keys, "split"], how)
+    return joined.drop("split")

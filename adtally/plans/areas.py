@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.analytics import geography, traffic
 from adtally.jobs import area_reports
-from adtally.operators.areas import attach_area_names, merge_area_reports
+from adtally.operators import areas
 from adtally.operators.metrics import DAY_AND_AREA
+from adtally.operators.ordering import with_row_number
 from adtally.plans.sql_parts import (
     AREA_NAMES,
     COUNTS,
     DAILY_AUDIENCE,
     DAILY_TRAFFIC,
     DATED_LOG,
+    merged_per_area,
     rate,
     with_day,
 )
@@ -57,7 +59,7 @@ FROM area_info WHERE area_id IS NOT NULL AND area_name IS NOT NULL GROUP BY ALL
 
 def area_merge_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds merged per day and area, keeping the rows that only one of them has."""
-    return merge_area_reports(*load_area_feeds(spark, data_dir), on=DAY_AND_AREA)
+    return areas.merge_area_reports(*load_area_feeds(spark, data_dir), on=DAY_AND_AREA)
 
 
 AREA_MERGE_BY_DAY_SQL = f"""
@@ -69,8 +71,8 @@ FROM {DAILY_TRAFFIC} FULL JOIN {DAILY_AUDIENCE} USING (log_date, area_id)
 
 def area_report_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict area report: only days and areas with traffic, a user count and a name."""
-    merged = merge_area_reports(*load_area_feeds(spark, data_dir), on=DAY_AND_AREA, how="inner")
-    return attach_area_names(merged, load_lookup(spark, data_dir), how="inner")
+    merged = areas.merge_area_reports(*load_area_feeds(spark, data_dir), on=DAY_AND_AREA, how="inner")
+    return areas.attach_area_names(merged, load_lookup(spark, data_dir), how="inner")
 
 
 AREA_REPORT_INNER_SQL = f"""
@@ -79,6 +81,24 @@ FROM {DAILY_TRAFFIC} JOIN {DAILY_AUDIENCE} USING (log_date, area_id) JOIN {AREA_
 """
 
 
+def area_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's latest figures from both feeds, named and ranked, with no files in between."""
+    ranking = areas.area_ranking(*load_area_feeds(spark, data_dir), load_lookup(spark, data_dir))
+    return with_row_number(ranking)
+
+
+NAMED_AREA_REPORT_SQL = f"""
+SELECT log_date, area_name, pv, click, user_count
+FROM ({merged_per_area('area_traffic', 'area_audience')}) LEFT JOIN {AREA_NAMES} USING (area_id)
+"""
+
+AREA_RANKING_SQL = f"""
+SELECT row_number() OVER (
+    ORDER BY pv DESC, click DESC, log_date, area_name NULLS FIRST, user_count) AS row_no, *
+FROM ({NAMED_AREA_REPORT_SQL})
+"""
+
+
 def area_ranking_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the log to every day's named areas in rank order, also written as text by day."""
     log, lookup = table_path(data_dir, "ad_log"), table_path(data_dir, "area_info")

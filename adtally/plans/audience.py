@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.analytics import attribution, devices, fraud, overlap, reach
-from adtally.plans.sql_parts import COUNTS, DATED_LOG, real_date
+from adtally.plans.sql_parts import COUNTS, DATED_LOG, SLOT, TERMINAL_TYPE, rate, real_date
 from adtally.sources.tables import load_table
 
 
@@ -146,6 +146,46 @@ GROUP BY advertiser_id, device_id HAVING pv >= 3
 """
 
 
+def frequency_cap_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The impressions saved and the clicks risked by each daily frequency limit from one to ten."""
+    return reach.frequency_cap_effects(load_table(spark, data_dir, "ad_log"), highest_cap=10)
+
+
+FREQUENCY_CAP_SAVINGS_SQL = """
+WITH shown AS (
+    SELECT advertiser_id, view_type, row_number() OVER (device_day ORDER BY view_type) AS nth,
+        count(*) FILTER (view_type = 2) OVER device_day
+            / count(*) FILTER (view_type = 1) OVER device_day AS clicks
+    FROM ad_log WHERE view_type IN (1, 2) AND advertiser_id IS NOT NULL
+        AND device_id IS NOT NULL AND log_date IS NOT NULL
+    WINDOW device_day AS (PARTITION BY advertiser_id, device_id, log_date))
+SELECT advertiser_id, cap::INTEGER AS daily_cap, count(*) AS pv,
+    count(*) FILTER (nth > cap) AS saved_pv, count(*) FILTER (nth = cap + 1) AS capped_device_days,
+    fsum(if(nth > cap, clicks, 0)) AS clicks_at_risk
+FROM shown, range(1, 11) caps(cap) WHERE view_type = 1 GROUP BY advertiser_id, cap
+"""
+
+
+def cross_screen_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each advertiser's reach by the combination of terminal classes on which devices saw it."""
+    return reach.screen_combinations(load_table(spark, data_dir, "ad_log"))
+
+
+CROSS_SCREEN_REACH_SQL = f"""
+WITH classes AS (
+    SELECT advertiser_id, device_id, {SLOT} AS slot,
+        coalesce({TERMINAL_TYPE}, 'Unknown') AS screen, count(*) AS pv
+    FROM ad_log WHERE view_type = 1 AND advertiser_id IS NOT NULL AND device_id IS NOT NULL
+    GROUP BY ALL),
+devices AS (
+    SELECT advertiser_id, string_agg(screen, '+' ORDER BY slot) AS screens, sum(pv) AS pv
+    FROM classes GROUP BY advertiser_id, device_id)
+SELECT advertiser_id, screens, count(*) AS device_count, sum(pv)::BIGINT AS pv,
+    count(*) / sum(count(*)) OVER (PARTITION BY advertiser_id) AS reach_share
+FROM devices GROUP BY advertiser_id, screens
+"""
+
+
 def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click, credited to the latest impression of its advertiser and device within a week."""
     return attribution.attributed_clicks(load_table(spark, data_dir, "ad_log"), max_lag_days=7)
@@ -163,6 +203,44 @@ QUALIFY row_number() OVER (PARTITION BY c.copy ORDER BY i.day DESC, i.id DESC, i
 """
 
 
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per advertiser and position, each shared among the impressions of the week before."""
+    return attribution.shared_click_credit(load_table(spark, data_dir, "ad_log"), max_lag_days=7)
+
+
+CONTACT_EVENTS_SQL = f"""
+SELECT *, row_number() OVER () AS copy FROM {DATED_LOG}
+WHERE view_type IN (1, 2) AND advertiser_id IS NOT NULL AND device_id IS NOT NULL
+"""
+
+MULTI_TOUCH_ATTRIBUTION_SQL = f"""
+WITH events AS ({CONTACT_EVENTS_SQL}),
+credits AS (
+    SELECT advertiser_id, i.ad_position, 1 / count(*) OVER (PARTITION BY c.copy) AS credit
+    FROM events c JOIN events i USING (advertiser_id, device_id)
+    WHERE c.view_type = 2 AND i.view_type = 1 AND c.day - i.day BETWEEN 0 AND 7)
+SELECT advertiser_id, ad_position, {COUNTS}, coalesce(fsum(credit), 0) AS credited_click
+FROM (FROM events UNION ALL BY NAME FROM credits) GROUP BY ALL
+"""
+
+
+def ad_wear_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each advertiser's click rate by how often a device had already seen its ads."""
+    return attribution.wear_out(load_table(spark, data_dir, "ad_log"))
+
+
+AD_WEAR_OUT_SQL = f"""
+WITH events AS (
+    SELECT *, count(*) FILTER (view_type = 1) OVER (
+        PARTITION BY advertiser_id, device_id ORDER BY day
+        GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+    FROM ({CONTACT_EVENTS_SQL}))
+SELECT advertiser_id, floor(2 ** floor(log2(earlier + 0.5)))::BIGINT AS seen_before,
+    count(DISTINCT (device_id, day)) AS device_days, {COUNTS}, {rate()} AS click_rate
+FROM events GROUP BY advertiser_id, seen_before
+"""
+
+
 def click_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices that click in bursts, grouped into rings by the targets that they share."""
     return fraud.burst_rings(load_table(spark, data_dir, "ad_log"), burst_size=5)

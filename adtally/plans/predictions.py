@@ -7,8 +7,9 @@ from adtally.models.factors import rate_factors
 from adtally.models.forecast import weekly_forecast
 from adtally.models.invalid_traffic import device_risk
 from adtally.models.lookalikes import likely_clickers
+from adtally.models.nowcast import completed_impressions
 from adtally.models.segments import audience_segments
-from adtally.plans.settings import NEXT_WEEK_START
+from adtally.plans.settings import NEXT_WEEK_START, WEEK_END
 from adtally.sources.tables import load_table
 
 
@@ -27,6 +28,11 @@ def impression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_forecast(load_table(spark, data_dir, "ad_log"), NEXT_WEEK_START, history_weeks=3)
 
 
+def impression_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each advertiser's days of the report week will show once their late rows are in."""
+    return completed_impressions(load_table(spark, data_dir, "ad_log"), WEEK_END, horizon_days=7)
+
+
 def device_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices clustered into eight segments by the advertisers that they see."""
     return audience_segments(load_table(spark, data_dir, "ad_log"), segments=8)

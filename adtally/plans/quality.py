@@ -58,6 +58,25 @@ GROUP BY ALL
 """
 
 
+def event_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event ids that were delivered with different contents, and the fields that differ."""
+    return quality.conflicting_events(load_table(spark, data_dir, "ad_log"))
+
+
+EVENT_CONFLICT_AUDIT_SQL = f"""
+WITH changes AS (
+    SELECT id, field FROM (SELECT COLUMNS(*)::VARCHAR FROM ad_log)
+        UNPIVOT INCLUDE NULLS (value FOR field IN (COLUMNS(* EXCLUDE (id, file_date))))
+    GROUP BY ALL HAVING count(DISTINCT [value]) > 1)
+SELECT id, count(*) AS row_count, changed_fields, min(file_date) AS first_file_date,
+    max(file_date) AS last_file_date
+FROM ad_log JOIN (
+    SELECT id, string_agg(field, ',' ORDER BY instr('{LOG_FIELDS}', field)) AS changed_fields
+    FROM changes GROUP BY id) USING (id)
+WHERE id <> '' GROUP BY ALL
+"""
+
+
 def unmapped_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area ids, terminal ids and view types in the log that no lookup or code list knows."""
     log = load_table(spark, data_dir, "ad_log")

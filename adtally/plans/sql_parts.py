@@ -55,6 +55,25 @@ def greatest_rows(table: str, keys: str, order: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {order}) = 1)"""
 
 
+def slot_totals(events: str) -> str:
+    """The four terminal slots with the counts of their events; an empty slot has the label ``''``."""
+    return f"""
+    SELECT slot, if(count(view_type) = 0, '', label) AS terminal_type, {COUNTS}
+    FROM (VALUES (0, 'Mobile'), (1, 'PC'), (2, 'WeChat'), (3, NULL)) slots(slot, label)
+    LEFT JOIN (SELECT {SLOT} AS slot, view_type FROM {events}) USING (slot) GROUP BY slot, label
+    """
+
+
+def merged_per_area(traffic: str, users: str) -> str:
+    """The full outer join of each area's greatest traffic row and greatest user row."""
+    return f"""
+    SELECT coalesce(u.log_date, '') AS log_date, area_id, coalesce(t.pv, 0) AS pv,
+        coalesce(t.click, 0) AS click, coalesce(u.user_count, 0) AS user_count
+    FROM {greatest_rows(traffic, 'area_id', 'log_date DESC, pv DESC, click DESC')} t
+    FULL JOIN {greatest_rows(users, 'area_id', 'log_date DESC, user_count DESC')} u USING (area_id)
+    """
+
+
 DATED_LOG = with_day("ad_log")
 
 PARSED_LOG_LINES = f"""(

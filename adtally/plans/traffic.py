@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.analytics import advertisers, traffic
-from adtally.plans.settings import WEEK_END, WEEK_START
+from adtally.operators import filters, metrics
+from adtally.operators.ordering import order_by_key
+from adtally.plans.settings import ADVERTISER, WEEK_END, WEEK_START
 from adtally.plans.sql_parts import (
     AREA_NAMES,
     COUNTS,
@@ -12,11 +14,39 @@ from adtally.plans.sql_parts import (
     SLOT,
     TERMINAL_TYPE,
     rate,
+    slot_totals,
 )
 from adtally.sources.lookup import load_lookup
 from adtally.sources.tables import load_table
 
 
+def advertiser_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of one advertiser's rows in the stored log. The filter is applied in the Parquet scan."""
+    return filters.advertiser_rows(load_table(spark, data_dir, "ad_log"), ADVERTISER)
+
+
+ADVERTISER_ROWS_SQL = f"FROM ad_log WHERE advertiser_id = '{ADVERTISER}'"
+
+
+def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report straight from the stored log, in date order."""
+    return order_by_key(metrics.daily_metrics(load_table(spark, data_dir, "ad_log")), ["log_date"])
+
+
+DAILY_METRICS_SQL = f"""
+SELECT log_date, {COUNTS}, {rate()} AS click_rate FROM ad_log
+WHERE view_type IS NOT NULL GROUP BY log_date
+"""
+
+
+def terminal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-slot terminal report over the whole stored log."""
+    return metrics.terminal_report(load_table(spark, data_dir, "ad_log"))
+
+
+TERMINAL_REPORT_SQL = slot_totals("ad_log")
+
+
 def week_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the report week with impressions, clicks and click rate, busiest first."""
     return traffic.daily_ranking(load_table(spark, data_dir, "ad_log"), WEEK_START, WEEK_END)

@@ -14,15 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.errors import OutputExistsError, OutputOverlapError
 from adtally.sources.filesystem import FileSystem
-from adtally.sources.text import Paths, file_pattern, path_list
-
-# A job's inputs: paths and patterns, or a DataFrame standing for the files that it reads.
-Inputs = Paths | DataFrame
+from adtally.sources.text import Paths, path_list
 
 
 @contextmanager
 def publishing(
-    spark: SparkSession, output: str, inputs: Inputs = (), replace: bool = False
+    spark: SparkSession, output: str, inputs: Paths = (), replace: bool = False
 ) -> Iterator[str]:
     """Give the block a draft path to write to, and publish it as ``output`` if the block succeeds.
 
@@ -42,7 +39,7 @@ def publishing(
 
 
 def publish_table(
-    rows: DataFrame, output: str, inputs: Inputs = (), replace: bool = False
+    rows: DataFrame, output: str, inputs: Paths = (), replace: bool = False
 ) -> DataFrame:
     """Publish ``rows`` as Parquet and return the stored table."""
     with publishing(rows.sparkSession, output, inputs, replace) as draft:
@@ -66,10 +63,8 @@ def set_aside(files: FileSystem, path: str) -> None:
         files.rename(path, _hidden_sibling(files, path, "replaced"))
 
 
-def refuse_overlap(files: FileSystem, output: str, inputs: Inputs) -> None:
+def refuse_overlap(files: FileSystem, output: str, inputs: Paths) -> None:
     """Raise if ``output`` is one of the inputs, lies inside one or contains one."""
-    if isinstance(inputs, DataFrame):
-        inputs = [file_pattern(uri) for uri in inputs.inputFiles()]
     target = files.canonical(output).rstrip("/") + "/"
     for pattern in path_list(inputs):
         for match in files.matches(pattern):

@@ -38,13 +38,7 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
         ``folder`` (absolute), ``file_name``, ``raw_line`` and ``place``. Sorting by ``place`` gives
         the files in name order and their lines in file order, however the files were split.
     """
-    text = spark.read.options(**VISIBLE_FILES).text(visible_paths(spark, paths))
-    place = F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("sequence"),
-    )
-    return text.select(*_line_columns(), place.alias("place"))
+    return _read_placed_lines(spark, visible_paths(spark, paths))
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -59,9 +53,9 @@ def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     return reader.load(visible_paths(spark, paths)).select(F.col("_metadata.file_path").alias("uri"))
 
 
-def file_pattern(uri: str) -> str:
-    """The input path that stands for exactly one file of :func:`list_files`."""
-    return literal_pattern(unquote(uri))
+def read_listed_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """:func:`read_lines` for exactly the given files of :func:`list_files`."""
+    return _read_placed_lines(spark, [literal_pattern(unquote(uri)) for uri in uris])
 
 
 def read_tsv(
@@ -91,6 +85,12 @@ def read_by_category(spark: SparkSession, path: str, column: str) -> DataFrame:
     return spark.read.schema(schema).text(path).fillna("", column).select(*schema.names)
 
 
+def _read_placed_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    sequence = F.monotonically_increasing_id().alias("sequence")
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", sequence).alias("place")
+    return spark.read.options(**VISIBLE_FILES).text(paths).select(*_line_columns(), place)
+
+
 def _line_columns() -> list[Column]:
     path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     folder = F.left(path, F.length(path) - F.length(name) - 1)

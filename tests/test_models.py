@@ -13,10 +13,11 @@ from adtally.models.click_rate import predicted_click_rates
 from adtally.models.factors import rate_factors
 from adtally.models.forecast import weekly_forecast
 from adtally.models.invalid_traffic import device_risk
+from adtally.models.nowcast import completed_impressions
 from adtally.models.segments import audience_segments
 from adtally.plans import predictions
 from adtally.plans.audience import CLICK_RINGS_SQL
-from adtally.plans.sql_parts import COUNTS, DATED_LOG
+from adtally.plans.sql_parts import COUNTS, DATED_LOG, real_date
 from adtally.sources.tables import load_table
 from tests.support import assert_same_rows, event, log_frame, rows_of, run_sql, sample_data
 
@@ -108,12 +109,46 @@ def test_every_advertiser_with_a_history_gets_seven_days(spark, data_dir):
     assert all(0 <= row[-1] < math.inf for row in rows)
 
 
+def test_a_spike_is_not_forecast_to_recur_but_a_new_campaign_is(spark):
+    last_week = [str(day) for day in range(20190101, 20190108)]
+    days = [str(day) for day in range(20181218, 20181232)] + last_week
+    log = [event(advertiser_id="steady", log_date=day) for day in days * 20 + days[-1:] * 5000]
+    log += [event(advertiser_id="new", log_date=day) for day in last_week * 300]
+    rows = weekly_forecast(log_frame(spark, log), CUTOFF).collect()
+    assert all(15 < row.forecast_pv < 60 for row in rows if row.advertiser_id == "steady")
+    assert all(200 < row.forecast_pv < 450 for row in rows if row.advertiser_id == "new")
+
+
 def test_only_the_history_influences_the_forecast(spark, sample_dir):
     log = load_table(spark, sample_dir, "ad_log")
     history = log.where("log_date BETWEEN '20181218' AND '20190107'")
     assert_same_rows(*[rows_of(weekly_forecast(x, CUTOFF).drop("actual_pv")) for x in (log, history)])
 
 
+def test_the_nowcast_anticipates_the_rows_that_come_later(spark):
+    data_dir = sample_data("sf0.1")
+    closed = f"""SELECT log_date, count(*) FROM {DATED_LOG}
+        WHERE view_type = 1 AND advertiser_id IS NOT NULL AND log_date BETWEEN '20190101' AND '20190107'
+            AND {real_date('file_date')} - day BETWEEN 0 AND 7 GROUP BY ALL"""
+    final = dict(select(data_dir, closed))
+    nowcast = predictions.impression_nowcast(spark, data_dir)
+    days = rows_of(nowcast.groupBy("log_date").sum("delivered_pv", "expected_pv"))
+    assert len(days) == 7
+    still_missing = sum(final[day] - delivered for day, delivered, _ in days)
+    assert sum(abs(final[day] - expected) for day, _, expected in days) < 0.25 * still_missing
+
+
+def test_the_nowcast_covers_the_open_days_and_uses_no_later_delivery(spark, data_dir):
+    log = load_table(spark, data_dir, "ad_log")
+    rows = rows_of(completed_impressions(log, "20190107"))
+    assert_same_rows(rows, rows_of(completed_impressions(log.where("file_date < '20190108'"), "20190107")))
+    delivered = f"""SELECT advertiser_id, log_date, DATE '2019-01-07' - day, count(*) FROM {DATED_LOG}
+        WHERE view_type = 1 AND advertiser_id IS NOT NULL AND log_date >= '20190101'
+            AND file_date BETWEEN log_date AND '20190107' GROUP BY ALL"""
+    assert_same_rows([row[:4] for row in rows], select(data_dir, delivered))
+    assert all(0 < completeness <= 1 and expected >= pv for *_, pv, completeness, expected in rows)
+
+
 def test_segments_are_tight_and_settled(spark, data_dir):
     rows = predictions.device_segments(spark, data_dir).collect()
     counts = defaultdict(Counter)

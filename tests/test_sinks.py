@@ -80,11 +80,10 @@ def test_an_output_may_not_overlap_an_input(spark, tmp_path, source, target):
     assert read_text(tmp_path / "logs") == ["kept"]
 
 
-def test_a_dataframe_stands_for_the_files_it_reads(spark, tmp_path):
-    lines = spark.read.text(write_text(tmp_path / "my logs/ad.txt", ["kept"]))
-    with pytest.raises(OutputOverlapError):
-        publish(spark, f"{tmp_path}/my logs", "", inputs=lines, replace=True)
-    publish(spark, f"{tmp_path}/my logs-report", "beside", inputs=lines)
+def test_an_output_whose_name_merely_starts_like_an_input_is_allowed(spark, tmp_path):
+    write_text(tmp_path / "my logs/ad.txt", ["kept"])
+    publish(spark, f"{tmp_path}/my logs-report", "beside", inputs=f"{tmp_path}/my logs")
+    assert read_text(tmp_path) == ["kept", "beside"]
 
 
 def test_an_update_writes_only_its_own_parts(spark, output):

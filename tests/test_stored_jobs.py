@@ -122,20 +122,21 @@ def test_late_events_join_their_day_and_no_delivery_counts_twice(spark, output):
     }
 
 
-def test_a_backfill_replaces_its_days_and_touches_no_other(spark, output):
-    def on_time(day):
-        return event(log_date=day, file_date=day)
-
-    def late(day):
-        return event(log_date=day, file_date="20190120", view_type=2)
-
-    log = [on_time("20190101"), late("20190101"), late("20190102"), on_time("20190104"), late("20190104")]
+def test_a_backfill_replaces_its_days_and_touches_no_other(spark, stored, output):
+    def backfill():
+        log = stored(events)
+        return deliveries.backfill_area_metrics(spark, log, output, start="20190101", end="20190103")
+
+    events = [event(log_date=day, file_date=day) for day in ("20190101", "20190104")]
+    for day in ("20190101", "20190102", "20190104"):
+        events.append(event(log_date=day, file_date="20190120", view_type=2))
+    withdrawn = event(log_date="20190103", file_date="20190103")
     with pytest.raises(MissingInputError):
-        deliveries.backfill_area_metrics(log_frame(spark, log), output, "20190101", "20190103")
-    deliveries.publish_area_metrics(log_frame(spark, [*log, on_time("20190103")]), output)
-    other_day = {path: path.stat().st_mtime_ns for path in data_files(f"{output}/log_date=20190104")}
+        backfill()
+    deliveries.publish_area_metrics(spark, stored([*events, withdrawn]), output)
+    other_day = {p: p.stat().st_mtime_ns for p in data_files(f"{output}/log_date=20190104")}
     for _ in range(2):
-        report = deliveries.backfill_area_metrics(log_frame(spark, log), output, "20190101", "20190103")
+        report = backfill()
         assert sorted(rows_of(report)) == [
             ("20190101", "11", 1, 1, True),
             ("20190102", "11", 0, 1, True),
