@@ -109,7 +109,7 @@ def leading_advertisers(log: DataFrame, entries: DataFrame, leaders: int = 3) ->
         "click",
         (F.col("pv") / F.sum("pv").over(whole_area)).alias("pv_share"),
     )
-    return attach_area_names(ranked.where(F.col("ad_rank") <= leaders), entries)
+    return attach_area_names(ranked.where(F.col("ad_rank") <= leaders), entries, balanced=True)
 
 
 def rank_movements(traffic: DataFrame) -> DataFrame:

@@ -194,4 +194,4 @@ def rank_areas_by_day(
 
 def _named(report: DataFrame, entries: DataFrame) -> DataFrame:
     # As the last sort key, the id lets a sort split a long run of otherwise equal rows.
-    return attach_area_names(report, entries).select(*NAMED_REPORT.names, "area_id")
+    return attach_area_names(report, entries, balanced=True).select(*NAMED_REPORT.names, "area_id")

@@ -9,6 +9,7 @@ from adtally.functions.measures import event_counts, sums
 from adtally.operators.filters import between_dates, dated
 from adtally.operators.metrics import area_metrics, with_click_rate
 from adtally.session import materialize
+from adtally.sinks.parquet import write_partitioned
 from adtally.sinks.publish import drafting, publishing, set_aside
 from adtally.sinks.rejects import write_rejected
 from adtally.sinks.versioned import PART, VersionedTable, parts_of
@@ -128,4 +129,4 @@ def read_area_metrics(spark: SparkSession, report: str) -> DataFrame:
 
 def _write_area_days(log: DataFrame, path: str, restated: bool) -> None:
     days = dated(area_metrics(log)).drop("day").withColumn("restated", F.lit(restated))
-    days.hint("rebalance", "log_date").write.partitionBy("log_date").parquet(path)
+    write_partitioned(days, path, "log_date")

@@ -7,6 +7,7 @@ from adtally.functions.fields import breaks_line, join_fields
 from adtally.functions.measures import event_counts
 from adtally.functions.terminals import TERMINAL_CLASSES, TerminalClasses, slot_label, terminal_slot
 from adtally.operators.filters import between_dates, having
+from adtally.sinks.parquet import write_partitioned
 from adtally.sinks.publish import publishing
 from adtally.sinks.rejects import write_rejected
 from adtally.sinks.text import write_lines
@@ -69,7 +70,7 @@ def export_by_advertiser(
     with publishing(spark, output, log, replace) as draft:
         rows = having(between_dates(read_stored(spark, log, "ad_log"), start, end), "advertiser_id")
         filed = rows.select(*LOG.names, advertiser_folder(F.col("advertiser_id")).alias("advertiser"))
-        filed.hint("rebalance", "advertiser").write.partitionBy("advertiser").parquet(draft)
+        write_partitioned(filed, draft, "advertiser")
 
 
 def read_advertiser_export(

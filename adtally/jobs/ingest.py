@@ -12,7 +12,7 @@ from adtally.sinks.rejects import write_screened
 from adtally.sinks.text import write_tsv
 from adtally.sources.filesystem import FileSystem, fixed_part
 from adtally.sources.layouts import LOG
-from adtally.sources.text import Paths, list_files, read_lines, read_listed_files
+from adtally.sources.text import Paths, list_files, read_lines, read_listed_files, visible_paths
 
 LOADED_FILES = "_files"
 STORED_COLUMNS = (*LOG.names, "file_date", "file_name")
@@ -66,7 +66,8 @@ def ingest_log(spark: SparkSession, source: Paths, table: str, *, strict: bool =
     loads = files.partition_values(table, "load")
     new_files = list_files(spark, source).distinct()
     if loads:
-        loaded = spark.read.schema(new_files.schema).parquet(f"{table}/load=*/{LOADED_FILES}/part*")
+        lists = visible_paths(spark, f"{table}/load=*/{LOADED_FILES}/*.parquet")
+        loaded = spark.read.schema(new_files.schema).parquet(*lists)
         new_files = new_files.join(loaded, "uri", "left_anti")
     new_files = materialize(new_files)
     # No more names than Spark already holds to plan a scan of the source.

@@ -13,11 +13,10 @@ from adtally.sinks.publish import publishing
 from adtally.sinks.rejects import screening
 from adtally.sinks.text import write_by_category, write_lines, write_tsv
 from adtally.sources.layouts import DAILY_REPORT, LOG, MISSING_NAME, TERMINAL_LOG, TERMINAL_REPORT
-from adtally.sources.text import Paths, read_lines, read_tsv
+from adtally.sources.text import Paths, read_lines, read_tsv, visible_paths
 
 PARTIALS = "_partials"
 PARTIAL_KEYS = ("folder", "file_name", "log_date")
-PARTIAL_SCHEMA = "folder string, file_name string, log_date string, pv bigint, click bigint"
 
 
 def extract_advertiser(
@@ -62,7 +61,7 @@ def report_days_from_partials(
 
 def read_partials(spark: SparkSession, output: str) -> DataFrame:
     """The partial counts behind a daily report; ``output`` may be a pattern over several runs."""
-    return spark.read.schema(PARTIAL_SCHEMA).parquet(f"{output}/{PARTIALS}/*.parquet")
+    return spark.read.parquet(*visible_paths(spark, f"{output}/{PARTIALS}/*.parquet"))
 
 
 def rank_days(spark: SparkSession, source: Paths, output: str, *, replace: bool = False) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.analytics.devices import panel_rows
 from adtally.analytics.sketches import area_user_sketches
-from adtally.sinks.publish import publish_table
+from adtally.sinks.parquet import publish_table
 from adtally.sources.tables import read_stored
 
 

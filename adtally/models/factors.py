@@ -12,7 +12,7 @@ from adtally.functions.measures import sums
 from adtally.operators.filters import impressions_and_clicks
 from adtally.operators.joins import fits_broadcast
 from adtally.operators.metrics import count_events
-from adtally.session import cached, materialize
+from adtally.session import cached, materialize, task_count
 
 FACTORS = {
     "advertiser_id": "advertiser_factor",
@@ -20,6 +20,7 @@ FACTORS = {
     "area_id": "area_factor",
 }
 PLACEMENT = ["advertiser_id", "ad_position"]
+MIN_CELLS_PER_TASK = 25_000
 
 
 def rate_factors(log: DataFrame, sweeps: int = 10) -> DataFrame:
@@ -31,9 +32,11 @@ def rate_factors(log: DataFrame, sweeps: int = 10) -> DataFrame:
     Only the areas grow with the traffic. The counts are therefore partitioned by area once and stay
     there; all that moves in a sweep is one row per advertiser and position.
     """
-    counts = count_events(impressions_and_clicks(log, *FACTORS), list(FACTORS))
-    with cached(counts.repartition("area_id").sortWithinPartitions("area_id")) as cells:
-        base_rate = cells.agg(F.try_divide(F.sum("click"), F.sum("pv"))).first()[0] or 0.0
+    counts = materialize(count_events(impressions_and_clicks(log, *FACTORS), list(FACTORS)))
+    overall_rate = F.coalesce(F.try_divide(F.sum("click"), F.sum("pv")), F.lit(0.0))
+    size, base_rate = counts.agg(F.count("*"), overall_rate).first()
+    tasks = min(size // MIN_CELLS_PER_TASK + 1, task_count(log.sparkSession))
+    with cached(counts.repartition(tasks, "area_id").sortWithinPartitions("area_id")) as cells:
         fitted = cells.withColumns(dict.fromkeys(FACTORS.values(), F.lit(1.0)))
         is_small = None
         for _ in range(sweeps):

@@ -92,15 +92,18 @@ def area_names(entries: DataFrame) -> DataFrame:
     )
 
 
-def attach_area_names(rows: DataFrame, entries: DataFrame, how: str = "left") -> DataFrame:
+def attach_area_names(
+    rows: DataFrame, entries: DataFrame, how: str = "left", *, balanced: bool = False
+) -> DataFrame:
     """Add ``area_name`` after ``area_id``. Repeated lookup lines never multiply rows.
 
-    ``left`` gives an unlisted area a null name; ``inner`` drops its rows.
+    ``left`` gives an unlisted area a null name; ``inner`` drops its rows. Set ``balanced`` if
+    ``rows`` are already aggregated, so that no area has many of them.
     """
     names = area_names(entries).select("area_id", "area_name")
     columns = list(rows.columns)
     columns.insert(columns.index("area_id") + 1, "area_name")
-    return join_lookup(rows, names, ["area_id"], how).select(*columns)
+    return join_lookup(rows, names, ["area_id"], how, balanced=balanced).select(*columns)
 
 
 def sort_named_report(report: DataFrame, wide: bool = False) -> DataFrame:
@@ -120,4 +123,5 @@ def area_ranking(
     metrics: DataFrame, users: DataFrame, entries: DataFrame, wide: bool = False
 ) -> DataFrame:
     """Merge both feeds per area, name the areas and sort them, with no text files in between."""
-    return sort_named_report(attach_area_names(merge_area_reports(metrics, users), entries), wide)
+    named = attach_area_names(merge_area_reports(metrics, users), entries, balanced=True)
+    return sort_named_report(named, wide)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUMMARIES_PER_CORE = 4
+from adtally.session import task_count
 
 
 def frequent_key_test(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
@@ -16,8 +16,8 @@ def frequent_key_test(rows: DataFrame, keys: Sequence[str], share: float) -> Col
     condition works on any DataFrame that has key columns of the same names and types.
     """
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    summaries = SUMMARIES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    hashes = rows.select(F.expr(key_hash).alias("key_hash")).coalesce(summaries)
+    # One task merges the counters of all others, so their number must not grow with the input.
+    hashes = rows.select(F.expr(key_hash).alias("key_hash")).coalesce(task_count(rows.sparkSession))
     (frequent,) = hashes.freqItems(["key_hash"], share).first()
     if not frequent:
         return F.lit(False)

@@ -3,7 +3,7 @@
 The edges are rewritten, keeping the same components, until every component is a star around its
 smallest node. The large-star and small-star steps (Kiveris et al., "Connected Components in
 MapReduce and Beyond", 2014) get there in a number of passes that is polylogarithmic in the graph's
-size, however long its chains are. In between, each task contracts the edges that it holds, which
+size, however long its chains are. In between, each task collapses the edges that it holds, which
 needs no shuffle and usually saves most of the passes.
 """
 
@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges: Two text columns without nulls. Direction and repeats don't matter. A node that is
             linked only to itself is not returned; it is its own component.
     """
-    links = _contracted(_downhill(edges))
+    links = _collapsed(_downhill(edges))
     while not _is_star_forest(links):
-        links = _contracted(_small_star(materialize(_large_star(links))))
+        links = _collapsed(_small_star(materialize(_large_star(links))))
     centres = links.select(F.col("low").alias("high"), "low").distinct()
     return links.unionByName(centres).toDF("node", "component")
 
@@ -59,11 +59,11 @@ def _is_star_forest(links: DataFrame) -> bool:
     return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()
 
 
-def _contracted(links: DataFrame) -> DataFrame:
+def _collapsed(links: DataFrame) -> DataFrame:
     """Replace each bounded chunk of a task's links by one star for every piece that it connects."""
     chunk_size = EDGES_IN_MEMORY
 
-    def contract(batches):
+    def collapse(batches):
         import numpy as np
         import pyarrow as pa
         import pyarrow.compute as pc
@@ -91,4 +91,4 @@ def _contracted(links: DataFrame) -> DataFrame:
         if size:
             yield stars(chunk)
 
-    return materialize(links.mapInArrow(contract, "high string, low string").distinct())
+    return materialize(links.mapInArrow(collapse, "high string, low string").distinct())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from adtally.operators.frequent import frequent_key_test
-from adtally.session import materialize
+from adtally.session import materialize, task_count
 
 BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_VALUE = 16
@@ -16,18 +16,27 @@ MAX_HOT_KEY_SPLITS = 1024
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    balanced: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key; ``how`` is left or inner.
 
     The lookup is computed and measured first. If it is small it is broadcast and ``rows`` stay
     where they are. If not, both sides are shuffled, with every hot key split over many tasks.
+    Finding the hot keys takes a pass over ``rows``; ``balanced`` saves it where no key can be hot,
+    as in a report with one row per key and day.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup join is 'left' or 'inner', not {how!r}")
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if balanced:
+        return _shuffle_join(rows, lookup, keys, how)
     return _join_splitting_hot_keys(rows, lookup, keys, how)
 
 
@@ -56,10 +65,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (total or 0) <= BROADCAST_BYTES
 
 
+def _shuffle_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    # Without the hint, an estimate that is lower than the measured size could broadcast after all.
+    return rows.join(lookup.hint("merge"), list(keys), how)
+
+
 def _join_splitting_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = task_count(rows.sparkSession)
     splits = min(partitions, MAX_HOT_KEY_SPLITS)
     # A key is hot if it alone would fill a quarter of an average task.
     is_hot = frequent_key_test(rows, keys, share=1 / min(4 * partitions, MAX_HOT_KEYS))
@@ -69,6 +83,5 @@ def _join_splitting_hot_keys(
     every_split = F.sequence(F.lit(0), F.when(is_hot, splits - 1).otherwise(0))
     same_key_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
     copies = lookup.withColumns(same_key_types).withColumn("split", F.explode(every_split))
-    # Without the hint, an estimate that is lower than the measured size could broadcast after all.
-    joined = rows.withColumn("split", own_split).join(copies.hint("merge"), [*keys, "split"], how)
-    return joined.drop("split")
+    spread = rows.withColumn("split", own_split)
+    return _shuffle_join(spread, copies, [*keys, "split"], how).drop("split")

@@ -72,7 +72,7 @@ FROM {DAILY_TRAFFIC} FULL JOIN {DAILY_AUDIENCE} USING (log_date, area_id)
 def area_report_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict area report: only days and areas with traffic, a user count and a name."""
     merged = areas.merge_area_reports(*load_area_feeds(spark, data_dir), on=DAY_AND_AREA, how="inner")
-    return areas.attach_area_names(merged, load_lookup(spark, data_dir), how="inner")
+    return areas.attach_area_names(merged, load_lookup(spark, data_dir), "inner", balanced=True)
 
 
 AREA_REPORT_INNER_SQL = f"""

@@ -5,10 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from adtally.operators.parsing import BAD_LINE_COLUMNS, bad_lines, require_sound, sound_lines
 from adtally.session import cached
-from adtally.sources.filesystem import FileSystem
+from adtally.sinks.parquet import write_partitioned
+from adtally.sources.filesystem import FileSystem, literal_pattern
+from adtally.sources.tables import no_rows
 
 REJECTED = "_rejected"
 
@@ -44,7 +47,7 @@ def write_screened(
     else:
         folder = F.when(F.isnull("problem"), F.col(by)).otherwise(REJECTED).alias(by)
         rows = parsed.select(*columns, *_evidence(columns), folder)
-    rows.hint("rebalance", by).write.partitionBy(by).parquet(output)
+    write_partitioned(rows, output, by)
     files = FileSystem(parsed.sparkSession)
     if files.exists(f"{output}/{by}={REJECTED}"):
         files.rename(f"{output}/{by}={REJECTED}", f"{output}/{REJECTED}")
@@ -57,7 +60,12 @@ def write_rejected(rows: DataFrame, output: str) -> None:
 
 def read_rejected(spark: SparkSession, output: str) -> DataFrame:
     """What the job that wrote ``output`` set aside; ``output`` may be a pattern."""
-    return spark.read.parquet(f"{output}/{REJECTED}/*.parquet")
+    files = FileSystem(spark)
+    folders = [f"{match}/{REJECTED}" for match in files.matches(output)]
+    existing = [literal_pattern(folder) for folder in folders if files.exists(folder)]
+    if not existing:
+        return no_rows(spark, StructType([StructField(c, StringType()) for c in BAD_LINE_COLUMNS]))
+    return spark.read.parquet(*existing)
 
 
 def _evidence(columns: Sequence[str]) -> list[Column]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adtally.errors import MissingInputError
+from adtally.sinks.parquet import write_partitioned
 from adtally.sinks.publish import publishing
 from adtally.sources.filesystem import FileSystem
 from adtally.sources.tables import no_rows
@@ -69,7 +70,7 @@ class VersionedTable:
         version = self.latest_version() + 1
         parts = self._contents().get("parts", {})
         with publishing(self.spark, self._folder(version)) as draft:
-            rows.hint("rebalance", PART).write.partitionBy(PART).parquet(draft)
+            write_partitioned(rows, draft, PART)
             parts |= dict.fromkeys(self._files.partition_values(draft, PART), version)
             contents = {"schema": rows.schema.jsonValue(), "parts": parts, "notes": notes or {}}
             self._files.write_note(f"{draft}/{CONTENTS}", contents)

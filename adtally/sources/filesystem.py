@@ -76,11 +76,11 @@ class FileSystem:
         found = [status.getPath().toString() for status in system.globStatus(location) or ()]
         if not found:
             raise MissingInputError(f"nothing matches the input {pattern}")
-        fixed_depth = fixed_part(absolute).count("/") + 1
+        spelled_out = set(absolute.split("/"))
         return [
             path
             for path in found
-            if not any(name.startswith(HIDDEN_PREFIXES) for name in path.split("/")[fixed_depth:])
+            if not any(n.startswith(HIDDEN_PREFIXES) for n in set(path.split("/")) - spelled_out)
         ]
 
     def make_folder(self, path: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.fields import TAB
-from adtally.sources.tables import read_stored, table_path
+from adtally.sources.tables import is_stored, read_stored, table_path
 from adtally.sources.text import VISIBLE_FILES, read_lines, visible_paths
 
 LINES_PER_BATCH = 50_000
@@ -21,7 +21,7 @@ def read_lookup(spark: SparkSession, path: str, member: str | None = None) -> Da
     """Read a ``member`` of a zip archive, a table whose path ends in ``.parquet``, or else text."""
     if member is not None:
         return read_zipped_lookup(spark, path, member)
-    if path.rstrip("/").endswith(".parquet"):
+    if is_stored(path):
         return _stored_entries(spark, path)
     return _text_entries(read_lines(spark, path))
 

@@ -29,6 +29,11 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def is_stored(path: str) -> bool:
+    """Whether an input that may be text or a table names a table."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_stored(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read Parquet data that has the columns of ``table``.
 

@@ -1,6 +1,7 @@
 """Reading text files as lines or as typed rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from adtally.operators.parsing import parse_area_feeds, parse_lines, require_sound
 from adtally.sources.filesystem import FileSystem, literal_pattern
 from adtally.sources.layouts import USER_FILE_PREFIX, Layout
-from adtally.sources.tables import arrival_options, no_rows
+from adtally.sources.tables import arrival_options, is_stored, no_rows, read_stored
 
 Paths = str | Sequence[str]
 
@@ -33,12 +34,18 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read plain or compressed files, given as files, folders or patterns, one row per line.
 
     Files and folders whose name starts with ``_`` or ``.`` are unfinished uploads and are skipped.
+    Paths that end in ``.parquet`` are archives of such files: tables with one row for each line.
 
     Returns:
-        ``folder`` (absolute), ``file_name``, ``raw_line`` and ``place``. Sorting by ``place`` gives
+        ``folder``, ``file_name``, ``raw_line`` and ``place``. Sorting by ``place`` gives
         the files in name order and their lines in file order, however the files were split.
     """
-    return _read_placed_lines(spark, visible_paths(spark, paths))
+    archives = [path for path in path_list(paths) if is_stored(path)]
+    texts = [path for path in path_list(paths) if not is_stored(path)]
+    inputs = [_read_archived_lines(spark, path) for path in archives]
+    if texts or not archives:
+        inputs.append(_read_placed_lines(spark, visible_paths(spark, texts)))
+    return reduce(DataFrame.unionByName, inputs)
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -91,6 +98,16 @@ def _read_placed_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.options(**VISIBLE_FILES).text(paths).select(*_line_columns(), place)
 
 
+def _read_archived_lines(spark: SparkSession, path: str) -> DataFrame:
+    place = F.struct(
+        F.concat_ws("/", "folder", "file_name").alias("file_path"),
+        F.lit(0).cast("bigint").alias("file_block_start"),
+        F.col("line_no").alias("sequence"),
+    )
+    lines = read_stored(spark, path, "ad_log_lines")
+    return lines.select("folder", "file_name", "raw_line", place.alias("place"))
+
+
 def _line_columns() -> list[Column]:
     path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     folder = F.left(path, F.length(path) - F.length(name) - 1)

@@ -93,7 +93,7 @@ def keep_area_report(
             .groupBy(*DAY_AND_AREA, PART)
             .agg(F.max("pv").alias("pv"), F.max("click").alias("click"), *sums("user_count"))
         )
-        return attach_area_names(report, entries)
+        return attach_area_names(report, entries, balanced=True)
 
     return [merge_into_report(updates, output, add_users, every)]
 

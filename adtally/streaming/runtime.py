@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from adtally.session import is_single_machine
+from adtally.session import default_settings, is_single_machine
 
 # State without a watermark outgrows the heap, so it is kept in RocksDB and checkpointed as changes.
 STATE_SETTINGS = {
@@ -27,15 +27,9 @@ def start(
     if is_single_machine(spark):
         # Every shuffle partition is a state store of its own, and streams don't merge partitions.
         wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    defaults = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
-    for name, value in defaults.items():
-        spark.conf.set(name, value)
-    try:
+    # A query takes its own copy of the session's settings when it starts.
+    with default_settings(spark, wanted):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        # The query has taken its own copy of the settings.
-        for name in defaults:
-            spark.conf.unset(name)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

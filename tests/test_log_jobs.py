@@ -9,9 +9,13 @@ from pyspark.errors import PySparkException
 from adtally.errors import JobError, TotalsMismatchError
 from adtally.jobs import ingest, log_reports, suite, word_counts
 from adtally.operators.metrics import merge_metrics
+from adtally.plans.streams import STREAM_DAILY_METRICS_SQL
+from adtally.plans.words import WORD_COUNT_SQL
 from adtally.sinks.rejects import read_rejected
-from adtally.sources.tables import read_stored
-from tests.support import bag, data_files, read_text, rows_of, write_text
+from adtally.sources.layouts import DAILY_REPORT, WORD_COUNTS
+from adtally.sources.tables import read_stored, table_path
+from adtally.sources.text import read_tsv
+from tests.support import assert_matches_sql, bag, data_files, read_text, rows_of, write_text
 
 LOG = [
     "1|birch|30|2|11|1.2||d1|20190103",
@@ -88,6 +92,21 @@ def test_the_daily_report_is_in_date_order(spark, logs, damaged, output, job):
     }
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize(
+    ("job", "table", "layout", "sql"),
+    [
+        (log_reports.report_days, "ad_log_lines", DAILY_REPORT, STREAM_DAILY_METRICS_SQL),
+        (word_counts.count_words, "word_lines", WORD_COUNTS, WORD_COUNT_SQL),
+    ],
+    ids=["days", "words"],
+)
+def test_written_reports_match_their_sql(spark, request, output, tables, job, table, layout, sql):
+    data_dir = request.getfixturevalue(tables)
+    job(spark, table_path(data_dir, table), output)
+    assert_matches_sql(read_tsv(spark, output, layout), data_dir, sql)
+
+
 def test_the_partial_counts_of_several_runs_merge(spark, logs, damaged, tmp_path):
     log_reports.report_days_from_partials(spark, logs, f"{tmp_path}/runs/1")
     log_reports.report_days_from_partials(spark, damaged, f"{tmp_path}/runs/2")

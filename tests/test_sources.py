@@ -72,6 +72,13 @@ def test_place_orders_the_lines_of_a_file_that_is_read_in_pieces(spark, settings
     assert [row.raw_line for row in read.orderBy("place").collect()] == lines
 
 
+def test_an_archive_of_lines_reads_like_the_files_it_holds(spark, tmp_path):
+    rows = [("a", "f", 10, "second"), ("a", "f", 9, "first"), ("a", "_f", 1, "unfinished")]
+    archive = store(tmp_path / "lines.parquet", "word_lines", rows)
+    lines = read_lines(spark, [write_text(tmp_path / "new", ["third"]), archive])
+    assert [row.raw_line for row in lines.orderBy("place").collect()] == ["first", "second", "third"]
+
+
 def test_fields_are_typed_but_neither_trimmed_nor_unquoted(spark, tmp_path):
     path = write_text(tmp_path / "log", ['1| "a" |\\N||11|1.10||d|20190107|extra||'])
     expected = ("1", ' "a" ', "\\N", "", "11", "1.10", None, "d", "20190107")

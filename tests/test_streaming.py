@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from adtally.plans import streams
 from adtally.sinks.rejects import read_rejected
-from adtally.sources.layouts import LOG
 from adtally.sources.lookup import load_lookup
 from adtally.sources.tables import stream_table, table_path
 from adtally.sources.text import stream_lines
