@@ -12,7 +12,14 @@ from adtally.sinks.rejects import write_screened
 from adtally.sinks.text import write_tsv
 from adtally.sources.filesystem import FileSystem, fixed_part
 from adtally.sources.layouts import LOG
-from adtally.sources.text import Paths, list_files, read_lines, read_listed_files, visible_paths
+from adtally.sources.text import (
+    Paths,
+    list_files,
+    read_lines,
+    read_listed_files,
+    unescaped,
+    visible_paths,
+)
 
 LOADED_FILES = "_files"
 STORED_COLUMNS = (*LOG.names, "file_date", "file_name")
@@ -40,7 +47,7 @@ def scan_log_folders(spark: SparkSession, pattern: str) -> DataFrame:
     root = fixed_part(FileSystem(spark).absolute(pattern))
     return counts.withColumns(
         {
-            "folder": F.substr("folder", F.lit(len(root) + 2)),
+            "folder": F.substr(unescaped(F.col("folder")), F.lit(len(root) + 2)),
             "file_name": F.regexp_replace("file_name", COMPRESSION_SUFFIX, ""),
         }
     )

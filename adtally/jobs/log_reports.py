@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.terminals import TERMINAL_CLASSES, TerminalClasses
-from adtally.operators.filters import advertiser_lines
-from adtally.operators.metrics import count_events, daily_metrics, merge_metrics, terminal_report
+from adtally.operators.filters import advertiser_lines, classify_terminals
+from adtally.operators.metrics import merge_metrics, with_click_rate, with_every_slot
 from adtally.operators.ordering import order_by_key, order_by_pv
 from adtally.operators.parsing import parse_lines
-from adtally.session import materialize
 from adtally.sinks.publish import publishing
-from adtally.sinks.rejects import screening
+from adtally.sinks.rejects import counting
 from adtally.sinks.text import write_by_category, write_lines, write_tsv
 from adtally.sources.layouts import DAILY_REPORT, LOG, MISSING_NAME, TERMINAL_LOG, TERMINAL_REPORT
 from adtally.sources.text import Paths, read_lines, read_tsv, visible_paths
@@ -36,8 +35,8 @@ def report_days(
     """
     with publishing(spark, output, source, replace) as draft:
         parsed = parse_lines(read_lines(spark, source), LOG)
-        with screening(parsed, ["log_date", "view_type"], draft, strict) as log:
-            write_tsv(order_by_key(daily_metrics(log), ["log_date"]), draft)
+        with counting(parsed, ["log_date"], draft, strict) as days:
+            write_tsv(order_by_key(with_click_rate(days), ["log_date"]), draft)
 
 
 def report_days_from_partials(
@@ -51,8 +50,7 @@ def report_days_from_partials(
     """
     with publishing(spark, output, source, replace) as draft:
         parsed = parse_lines(read_lines(spark, source), LOG)
-        with screening(parsed, [*PARTIAL_KEYS, "view_type"], draft, strict) as log:
-            partials = materialize(count_events(log, PARTIAL_KEYS))
+        with counting(parsed, PARTIAL_KEYS, draft, strict) as partials:
             report = merge_metrics(partials, ["log_date"])
             write_tsv(order_by_key(report.select(*DAILY_REPORT.names), ["log_date"]), draft)
             partials.write.parquet(f"{draft}/{PARTIALS}")
@@ -84,9 +82,9 @@ def report_terminals(
     A line needs no field after the view type. Unknown terminals are labelled ``null``.
     """
     with publishing(spark, output, source, replace) as draft:
-        parsed = parse_lines(read_lines(spark, source), TERMINAL_LOG)
-        with screening(parsed, ["terminal_id", "view_type"], draft, strict) as log:
-            write_by_category(terminal_report(log, classes), draft, "slot", MISSING_NAME)
+        parsed = classify_terminals(parse_lines(read_lines(spark, source), TERMINAL_LOG), classes)
+        with counting(parsed, ["slot"], draft, strict) as slots:
+            write_by_category(with_every_slot(slots, classes), draft, "slot", MISSING_NAME)
 
 
 def read_terminal_report(spark: SparkSession, output: str) -> DataFrame:

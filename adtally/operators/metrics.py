@@ -43,16 +43,19 @@ def merge_metrics(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def terminal_report(log: DataFrame, classes: TerminalClasses = TERMINAL_CLASSES) -> DataFrame:
-    """Totals for every terminal slot. A slot without events has zeros and the label ``''``."""
-    events = with_view_type(log).select(terminal_slot(classes).alias("slot"), "view_type")
-    slots = log.sparkSession.range(0, len(classes) + 1, 1, 1)
-    placeholders = slots.select(F.col("id").cast("int").alias("slot"))
-    label = F.when(F.count("view_type") > 0, slot_label(F.col("slot"), classes)).otherwise("")
-    return (
-        events.unionByName(placeholders, allowMissingColumns=True)
-        .groupBy("slot")
-        .agg(label.alias("terminal_type"), *event_counts())
-    )
+    """Impressions and clicks for every terminal class, and for the unknown terminals."""
+    slotted = log.withColumn("slot", terminal_slot(classes))
+    return with_every_slot(count_events(slotted, ["slot"]), classes)
+
+
+def with_every_slot(counts: DataFrame, classes: TerminalClasses = TERMINAL_CLASSES) -> DataFrame:
+    """Label counts per ``slot`` with their ``terminal_type``; a missing slot gets ``''`` and zeros."""
+    slot = F.col("slot")
+    slots = counts.sparkSession.range(0, len(classes) + 1, 1, 1).select(F.col("id").cast("int"))
+    label = F.when(F.isnotnull("pv"), slot_label(slot, classes)).otherwise("")
+    # There is at most one row of counts for each slot.
+    report = slots.toDF("slot").join(F.broadcast(counts), "slot", "left")
+    return report.select(slot, label.alias("terminal_type"), "pv", "click").fillna(0)
 
 
 def area_metrics(log: DataFrame) -> DataFrame:

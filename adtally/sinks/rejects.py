@@ -1,4 +1,10 @@
-"""Setting bad input aside, in the folder ``_rejected`` inside a job's output."""
+"""Setting bad input aside, in the folder ``_rejected`` inside a job's output.
+
+Spark writes one result per pass, and caching parsed lines costs more than parsing them again. The raw
+log is too large for a second pass, so its bad lines ride along in the job's own aggregation
+(:func:`counting`) or write (:func:`write_screened`). Feeds and lookups are simply read twice
+(:func:`screening`). With ``strict``, each of the three fails on a bad line instead.
+"""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -7,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from adtally.functions.measures import event_counts
+from adtally.operators.metrics import count_events
 from adtally.operators.parsing import BAD_LINE_COLUMNS, bad_lines, require_sound, sound_lines
-from adtally.session import cached
+from adtally.session import materialize
 from adtally.sinks.parquet import write_partitioned
 from adtally.sources.filesystem import FileSystem, literal_pattern
 from adtally.sources.tables import no_rows
@@ -20,33 +28,45 @@ REJECTED = "_rejected"
 def screening(
     parsed: DataFrame, columns: Sequence[str], output: str, strict: bool = False
 ) -> Iterator[DataFrame]:
-    """Give the block the sound lines' ``columns``, then set the bad lines aside in ``output``.
-
-    The text is read and split once. Only ``columns`` are kept for a sound line in between, which is
-    a small part of the input. With ``strict``, a bad line fails the block instead.
-    """
+    """Give the block the sound lines' ``columns``, then set the bad lines aside in ``output``."""
     if strict:
         yield require_sound(parsed, columns)
         return
-    with cached(parsed.select(*columns, *_evidence(columns))) as lines:
-        yield sound_lines(lines).select(*columns)
-        write_rejected(bad_lines(lines), output)
+    yield sound_lines(parsed).select(*columns)
+    write_rejected(bad_lines(parsed), output)
+
+
+@contextmanager
+def counting(
+    parsed: DataFrame, keys: Sequence[str], output: str, strict: bool = False
+) -> Iterator[DataFrame]:
+    """Give the block ``pv`` and ``click`` per key of the sound log lines, then set the bad aside."""
+    if strict:
+        yield materialize(count_events(require_sound(parsed, [*keys, "view_type"]), keys))
+        return
+    # Its place in the input makes every bad line a group of its own, even among equal lines.
+    groups = materialize(
+        parsed.where(F.isnotnull("view_type") | F.isnotnull("problem"))
+        .groupBy(*keys, *_if_bad([*BAD_LINE_COLUMNS, "place"], unless_in=keys))
+        .agg(*event_counts())
+    )
+    yield sound_lines(groups).select(*keys, "pv", "click")
+    write_rejected(bad_lines(groups), output)
 
 
 def write_screened(
     parsed: DataFrame, columns: Sequence[str], output: str, by: str, strict: bool = False
 ) -> None:
-    """Store the sound lines' ``columns`` as Parquet, in a folder for each value of the column ``by``.
+    """Store the sound lines' ``columns`` as Parquet, in a folder per value of the column ``by``.
 
-    For a job that keeps most of every line, holding the lines as :func:`screening` does would double
-    the work. Here the bad lines go through the same single write as one more folder. The price is
-    that the sound rows' files also have the columns that describe a bad line, all null.
+    The bad lines go through the same write as one more folder. The sound rows' files therefore also
+    have the columns that describe a bad line, all null.
     """
     if strict:
         rows = require_sound(parsed, [*columns, by])
     else:
         folder = F.when(F.isnull("problem"), F.col(by)).otherwise(REJECTED).alias(by)
-        rows = parsed.select(*columns, *_evidence(columns), folder)
+        rows = parsed.select(*columns, *_if_bad(BAD_LINE_COLUMNS, unless_in=columns), folder)
     write_partitioned(rows, output, by)
     files = FileSystem(parsed.sparkSession)
     if files.exists(f"{output}/{by}={REJECTED}"):
@@ -68,7 +88,7 @@ def read_rejected(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(*existing)
 
 
-def _evidence(columns: Sequence[str]) -> list[Column]:
-    """The columns that describe a bad line and are not among ``columns``; null for a sound line."""
+def _if_bad(columns: Sequence[str], unless_in: Sequence[str]) -> list[Column]:
+    """Columns that keep their value for a bad line and are null for a sound one."""
     is_bad = F.isnotnull("problem")
-    return [F.when(is_bad, F.col(c)).alias(c) for c in BAD_LINE_COLUMNS if c not in columns]
+    return [F.when(is_bad, F.col(name)).alias(name) for name in columns if name not in unless_in]

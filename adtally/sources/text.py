@@ -37,7 +37,7 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     Paths that end in ``.parquet`` are archives of such files: tables with one row for each line.
 
     Returns:
-        ``folder``, ``file_name``, ``raw_line`` and ``place``. Sorting by ``place`` gives
+        ``folder`` (a URI), ``file_name``, ``raw_line`` and ``place``. Sorting by ``place`` gives
         the files in name order and their lines in file order, however the files were split.
     """
     archives = [path for path in path_list(paths) if is_stored(path)]
@@ -92,6 +92,13 @@ def read_by_category(spark: SparkSession, path: str, column: str) -> DataFrame:
     return spark.read.schema(schema).text(path).fillna("", column).select(*schema.names)
 
 
+def unescaped(uri: Column) -> Column:
+    """A file URI, or a part of one, with its percent escapes undone."""
+    # url_decode follows web forms, where "+" is a space; in a file URI it is a plus sign.
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri)
+
+
 def _read_placed_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     sequence = F.monotonically_increasing_id().alias("sequence")
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", sequence).alias("place")
@@ -110,15 +117,10 @@ def _read_archived_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _line_columns() -> list[Column]:
     path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    folder = F.left(path, F.length(path) - F.length(name) - 1)
+    # This runs for every line, and cutting bytes is several times faster than cutting characters.
+    folder = F.substr(path.cast("binary"), F.lit(1), F.octet_length(path) - F.octet_length(name) - 1)
     return [
-        _unescaped(folder).alias("folder"),
-        _unescaped(name).alias("file_name"),
+        folder.cast("string").alias("folder"),
+        unescaped(name).alias("file_name"),
         F.col("value").alias("raw_line"),
     ]
-
-
-def _unescaped(uri: Column) -> Column:
-    # url_decode follows web forms, where "+" is a space; in a file URI it is a plus sign.
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.when(uri.contains("%"), decoded).otherwise(uri)

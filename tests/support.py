@@ -1,5 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
+import contextlib
+import io
 import math
 import os
 from collections import Counter
@@ -104,6 +106,12 @@ def bag(result):
     return Counter(rows_of(result))
 
 
+def physical_plan(result):
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir, sql):
     """The column names and types, and the rows, that DuckDB gives over a data folder's tables."""
     with duckdb.connect() as database:

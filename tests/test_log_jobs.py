@@ -142,7 +142,7 @@ def test_every_terminal_slot_gets_one_file(spark, logs, output):
     log_reports.report_terminals(spark, f"{logs}/ad_20190107.txt", output)
     assert [path.parent.name for path in data_files(output)] == [f"slot={n}" for n in range(4)]
     assert read_text(output) == ["Mobile|2|1", "|0|0", "WeChat|1|0", "null|0|1"]
-    labels = {row.slot: row.terminal_type for row in log_reports.read_terminal_report(spark, output).collect()}
+    labels = dict(row[:2] for row in rows_of(log_reports.read_terminal_report(spark, output)))
     assert labels == {0: "Mobile", 1: "", 2: "WeChat", 3: None}
 
 

@@ -152,7 +152,8 @@ def test_the_nowcast_covers_the_open_days_and_uses_no_later_delivery(spark, data
 def test_segments_are_tight_and_settled(spark, data_dir):
     rows = predictions.device_segments(spark, data_dir).collect()
     counts = defaultdict(Counter)
-    for device, advertiser in select(data_dir, "SELECT device_id, advertiser_id FROM ad_log WHERE view_type = 1"):
+    shown = select(data_dir, "SELECT device_id, advertiser_id FROM ad_log WHERE view_type = 1")
+    for device, advertiser in shown:
         if None not in (device, advertiser):
             counts[device][advertiser] += 1
     assert sorted((r.device_id, r.pv) for r in rows) == sorted((d, c.total()) for d, c in counts.items())

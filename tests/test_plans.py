@@ -1,12 +1,14 @@
 """Every ready-made query against the SQL that specifies it."""
 
 import inspect
+import re
 
 import pytest
 
 from adtally.plans.catalog import plans
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
+STEPS_THAT_DO_NOT_SCALE = "CartesianProduct|NestedLoopJoin|BatchEvalPython|Arguments: SinglePartition"
 PLANS = plans()
 SPECIFICATIONS = {
     name: sql
@@ -16,8 +18,10 @@ SPECIFICATIONS = {
 
 
 @pytest.mark.parametrize("name", SPECIFICATIONS)
-def test_matches_on_the_sample_data(spark, sample_dir, name):
-    assert_matches_sql(PLANS[name](spark, sample_dir), sample_dir, SPECIFICATIONS[name])
+def test_matches_on_the_sample_data_with_a_plan_that_scales(spark, sample_dir, name):
+    result = PLANS[name](spark, sample_dir)
+    assert not re.findall(STEPS_THAT_DO_NOT_SCALE, physical_plan(result))
+    assert_matches_sql(result, sample_dir, SPECIFICATIONS[name])
 
 
 @pytest.mark.usefixtures("as_if_large")

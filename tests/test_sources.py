@@ -11,7 +11,7 @@ from adtally.errors import MissingInputError
 from adtally.operators.areas import area_names
 from adtally.sources.layouts import DAILY_REPORT, LOG
 from adtally.sources.lookup import read_lookup
-from adtally.sources.text import read_lines, read_tagged, read_tsv
+from adtally.sources.text import read_lines, read_tagged, read_tsv, unescaped
 from tests.support import rows_of, store, write_text
 
 
@@ -58,7 +58,7 @@ def test_an_input_that_matches_nothing_is_an_error(spark, tmp_path):
 
 def test_file_and_folder_names_come_back_exactly(spark, tmp_path):
     write_text(tmp_path / "edge [1]+%" / "a b+%41{x}.txt", ["x"])
-    origin = read_lines(spark, f"{tmp_path}/*").select("folder", "file_name")
+    origin = read_lines(spark, f"{tmp_path}/*").select(unescaped(F.col("folder")), "file_name")
     assert rows_of(origin) == [(f"file:{tmp_path}/edge [1]+%", "a b+%41{x}.txt")]
 
 

@@ -112,7 +112,10 @@ def test_a_stop_during_an_update_leaves_the_previous_table(spark, tmp_path, outp
 
 def test_late_events_join_their_day_and_no_delivery_counts_twice(spark, output):
     first = [event(), event(), event(advertiser_id=None, log_date=None)]
-    late = [event(view_type=2, file_date="20190130"), event(advertiser_id=None, log_date=None, file_date="20190130")]
+    late = [
+        event(view_type=2, file_date="20190130"),
+        event(advertiser_id=None, log_date=None, file_date="20190130"),
+    ]
     skipped = [event(file_date="20190110")] * 2
     for rows in (first, first + late, late, skipped):
         report = deliveries.update_advertiser_report(log_frame(spark, rows), output)
