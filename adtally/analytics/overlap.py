@@ -15,7 +15,8 @@ def shared_audiences(log: DataFrame) -> DataFrame:
     Listing the pairs of each device's advertisers would grow with the square of its activity.
     Instead, a task holds one bit per advertiser and device for a block of devices and intersects
     those bit sets. It emits one count per pair and block, so the work grows only with the number of
-    devices, and a device that saw every advertiser costs what any other does.
+    devices, and a device that saw every advertiser costs what any other does. A device's own row
+    is no longer than the list of advertisers, however many events it has.
     """
     devices = (
         impressions(log, *CONTACT).groupBy("device_id").agg(F.collect_set("advertiser_id").alias("saw"))

@@ -12,6 +12,7 @@ from adtally.sinks.rejects import write_screened
 from adtally.sinks.text import write_tsv
 from adtally.sources.filesystem import FileSystem, fixed_part
 from adtally.sources.layouts import LOG
+from adtally.sources.tables import is_stored
 from adtally.sources.text import (
     Paths,
     list_files,
@@ -45,9 +46,10 @@ def scan_log_folders(spark: SparkSession, pattern: str) -> DataFrame:
         )
     )
     root = fixed_part(FileSystem(spark).absolute(pattern))
+    below_root = F.substr(unescaped(F.col("folder")), F.lit(len(root) + 2))
     return counts.withColumns(
         {
-            "folder": F.substr(unescaped(F.col("folder")), F.lit(len(root) + 2)),
+            "folder": F.col("folder") if is_stored(pattern) else below_root,
             "file_name": F.regexp_replace("file_name", COMPRESSION_SUFFIX, ""),
         }
     )

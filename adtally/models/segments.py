@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from adtally.operators.filters import impressions
 from adtally.operators.joins import join_lookup
+from adtally.operators.metrics import CONTACT
 from adtally.operators.ordering import with_row_number
 from adtally.session import materialize
 
@@ -29,8 +30,8 @@ def audience_segments(log: DataFrame, segments: int = 8, seed: int = 1) -> DataF
 
 
 def _profiles(log: DataFrame) -> DataFrame:
-    keys = ["device_id", "advertiser_id"]
-    counts = materialize(impressions(log, *keys).groupBy(*keys).count())
+    """One row per device, with at most one vector entry for each advertiser."""
+    counts = materialize(impressions(log, *CONTACT).groupBy(*CONTACT).count())
     axes = with_row_number(counts.select("advertiser_id").distinct().orderBy("advertiser_id"))
     entry = F.struct((F.col("row_no") - 1).alias("axis"), "count")
     devices = (

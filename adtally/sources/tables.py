@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.sources.filesystem import HIDDEN_PREFIXES
-from adtally.sources.layouts import AREA_TRAFFIC, AREA_USERS, LOG
+from adtally.sources.layouts import AREA_TRAFFIC, AREA_USERS, LOG, Layout
 
 LINE_TABLE = "folder string, file_name string, line_no bigint, raw_line string"
 
@@ -80,8 +80,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def finished_uploads(lines: DataFrame) -> DataFrame:
+    """The lines whose file's name does not start with ``_`` or ``.``."""
+    return lines.where(~F.col("file_name").substr(1, 1).isin(*HIDDEN_PREFIXES))
+
+
 def _table_rows(rows: DataFrame, table: str) -> DataFrame:
-    columns = [field.split()[0] for field in SCHEMAS[table].split(",")]
-    if SCHEMAS[table] == LINE_TABLE:
-        rows = rows.where(~F.col("file_name").substr(1, 1).isin(*HIDDEN_PREFIXES))
-    return rows.select(*columns)
+    # Folders such as day=20190107 would add columns of their own.
+    rows = rows.select(*Layout.of(SCHEMAS[table]).names)
+    return finished_uploads(rows) if SCHEMAS[table] == LINE_TABLE else rows

@@ -1,7 +1,6 @@
 """Reading text files as lines or as typed rows."""
 
 from collections.abc import Sequence
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructType
 from adtally.operators.parsing import parse_area_feeds, parse_lines, require_sound
 from adtally.sources.filesystem import FileSystem, literal_pattern
 from adtally.sources.layouts import USER_FILE_PREFIX, Layout
-from adtally.sources.tables import arrival_options, is_stored, no_rows, read_stored
+from adtally.sources.tables import LINE_TABLE, arrival_options, finished_uploads, is_stored, no_rows
 
 Paths = str | Sequence[str]
 
@@ -40,12 +39,7 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
         ``folder`` (a URI), ``file_name``, ``raw_line`` and ``place``. Sorting by ``place`` gives
         the files in name order and their lines in file order, however the files were split.
     """
-    archives = [path for path in path_list(paths) if is_stored(path)]
-    texts = [path for path in path_list(paths) if not is_stored(path)]
-    inputs = [_read_archived_lines(spark, path) for path in archives]
-    if texts or not archives:
-        inputs.append(_read_placed_lines(spark, visible_paths(spark, texts)))
-    return reduce(DataFrame.unionByName, inputs)
+    return _read_found(spark, visible_paths(spark, paths))
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -62,7 +56,7 @@ def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def read_listed_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     """:func:`read_lines` for exactly the given files of :func:`list_files`."""
-    return _read_placed_lines(spark, [literal_pattern(unquote(uri)) for uri in uris])
+    return _read_found(spark, [literal_pattern(unquote(uri)) for uri in uris])
 
 
 def read_tsv(
@@ -99,19 +93,25 @@ def unescaped(uri: Column) -> Column:
     return F.when(uri.contains("%"), decoded).otherwise(uri)
 
 
-def _read_placed_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _read_found(spark: SparkSession, paths: list[str]) -> DataFrame:
+    lines = _read_text(spark, [path for path in paths if not is_stored(path)])
+    archives = [path for path in paths if is_stored(path)]
+    return lines.unionByName(_read_archives(spark, archives)) if archives else lines
+
+
+def _read_text(spark: SparkSession, paths: list[str]) -> DataFrame:
     sequence = F.monotonically_increasing_id().alias("sequence")
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", sequence).alias("place")
     return spark.read.options(**VISIBLE_FILES).text(paths).select(*_line_columns(), place)
 
 
-def _read_archived_lines(spark: SparkSession, path: str) -> DataFrame:
+def _read_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
     place = F.struct(
         F.concat_ws("/", "folder", "file_name").alias("file_path"),
         F.lit(0).cast("bigint").alias("file_block_start"),
         F.col("line_no").alias("sequence"),
     )
-    lines = read_stored(spark, path, "ad_log_lines")
+    lines = finished_uploads(spark.read.schema(LINE_TABLE).parquet(*paths))
     return lines.select("folder", "file_name", "raw_line", place.alias("place"))
 
 

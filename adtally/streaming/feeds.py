@@ -85,47 +85,45 @@ def feed_confirmed_clicks(
     bring all clicks and impressions of one busy device to one task.
     """
     spark, click_folder = log.sparkSession, f"{output}/_state/clicks"
-    events = dated(having(log, "advertiser_id", "device_id")).where(
-        is_impression() | (is_click() & F.isnotnull("id"))
-    )
-
-    def entry(days_back: int, click_id: Column | None = None) -> Column:
-        day = F.col("day") - days_back
-        return F.struct(day.alias("day"), F.lit(click_id).cast("string").alias("id"))
-
-    # Entries without an id hold the flags. Those with one carry the clicks through, each once.
-    entries = F.when(is_impression(), F.array(entry(0))).otherwise(
-        F.array(entry(0, F.col("id")), *map(entry, range(lag_days + 1)))
-    )
-    updates = (
-        with_arrival(events.select(*CONTACT, "view_type", F.inline(entries)))
-        .groupBy(*CONTACT, "day", "id")
-        .agg((F.bool_or(is_impression()) & F.bool_or(is_click())).alias("both"), is_new_group())
-        .where(F.when(F.isnull("id"), F.col("both")).otherwise(F.col("is_new")))
-        .select("id", *CONTACT, "day")
-    )
 
     def confirm(batch: DataFrame, number: int) -> None:
         with cached(batch):
             append_batch(having(batch, "id"), click_folder, number)
-            covered = (
-                batch.where(F.isnull("id"))
-                .select(*CONTACT, F.explode(F.sequence("day", F.col("day") + lag_days)).alias("day"))
-                .distinct()
-            )
+            click_day = F.explode(F.sequence("day", F.col("day") + lag_days)).alias("day")
+            covered = batch.where(F.isnull("id")).select(*CONTACT, click_day)
             days = [row.day for row in covered.select("day").distinct().collect()]
+            clicks = read_batches(spark, click_folder, batch.schema).where(F.col("day").isin(days))
             confirmed = (
-                read_batches(spark, click_folder, batch.schema)
-                .where(F.col("day").isin(days))
-                .transform(join_lookup, covered, covered.columns, "inner")
+                join_lookup(clicks, covered.distinct(), covered.columns, "inner")
                 .withColumns({"log_date": day_text("day"), PART: day_text("day")})
                 .select(*CONFIRMED_CLICK.names, PART)
             )
             append_unseen(spark, confirmed, f"{output}/{ROWS}", number)
 
+    updates = _new_clicks_and_shown_days(log, lag_days)
     return [for_each_update(updates, confirm, checkpoint_path(output, ROWS), every)]
 
 
 def read_feed(spark: SparkSession, output: str, layout: Layout) -> DataFrame:
     """The events (``LOG``), alerts (``ALERT``) or clicks (``CONFIRMED_CLICK``) passed on so far."""
     return read_batches(spark, f"{output}/{ROWS}", StructType.fromDDL(layout.ddl)).drop("batch")
+
+
+def _new_clicks_and_shown_days(log: DataFrame, lag_days: int) -> DataFrame:
+    """Per batch: its new clicks and, with a null ``id``, the days both shown and asked about."""
+    events = dated(having(log, *CONTACT)).where(is_impression() | (is_click() & F.isnotnull("id")))
+
+    def entry(days_back: int, click_id: Column | None = None) -> Column:
+        day = F.col("day") - days_back
+        return F.struct(day.alias("day"), F.lit(click_id).cast("string").alias("id"))
+
+    questions = [entry(days_back) for days_back in range(lag_days + 1)]
+    entries = F.when(is_click(), F.array(entry(0, F.col("id")), *questions)).otherwise(F.array(entry(0)))
+    shown_and_asked = F.bool_or(is_impression()) & F.bool_or(is_click())
+    return (
+        with_arrival(events.select(*CONTACT, "view_type", F.inline(entries)))
+        .groupBy(*CONTACT, "day", "id")
+        .agg(shown_and_asked.alias("matches"), is_new_group())
+        .where(F.when(F.isnull("id"), F.col("matches")).otherwise(F.col("is_new")))
+        .select("id", *CONTACT, "day")
+    )

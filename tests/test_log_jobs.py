@@ -15,7 +15,7 @@ from adtally.sinks.rejects import read_rejected
 from adtally.sources.layouts import DAILY_REPORT, WORD_COUNTS
 from adtally.sources.tables import read_stored, table_path
 from adtally.sources.text import read_tsv
-from tests.support import assert_matches_sql, bag, data_files, read_text, rows_of, write_text
+from tests.support import assert_matches_sql, bag, data_files, read_text, rows_of, store, write_text
 
 LOG = [
     "1|birch|30|2|11|1.2||d1|20190103",
@@ -179,6 +179,14 @@ def test_ingest_loads_each_file_once_and_loses_no_line(spark, logs, damaged, out
     assert bag(read_stored(spark, output, "ad_log")) == bag(stored.drop("file_name"))
 
 
+def test_an_archive_of_lines_can_be_scanned_and_ingested_too(spark, tmp_path, output):
+    line = LOG[3].replace("|", "\t")
+    archive = store(tmp_path / "lines.parquet", "ad_log_lines", [("edge%", "ad.txt", 1, line)])
+    assert rows_of(ingest.scan_log_folders(spark, archive)) == [("edge%", "ad.txt", 1, 0, 1, len(line))]
+    assert [ingest.ingest_log(spark, archive, output) for _ in range(2)] == [1, 0]
+    assert rows_of(ingest.read_ingested(spark, output).select("id", "file_date")) == [("4", "")]
+
+
 def test_one_ingested_day_is_read_without_opening_the_others(spark, logs, output):
     write_text(Path(logs, "ad_20190109.txt"), ["14||15|1|11|1.1|01|d|20190105", "15|a|1|1|1|1|1|d|?/"])
     ingest.ingest_log(spark, logs, output)
