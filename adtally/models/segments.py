@@ -1,5 +1,7 @@
 """Clustering devices into audience segments by the advertisers that they see."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.linalg import VectorUDT
@@ -14,19 +16,20 @@ from adtally.operators.ordering import with_row_number
 from adtally.session import materialize
 
 
-def audience_segments(log: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
+def audience_segments(log: DataFrame, segments: int = 8, seeds: Sequence[int] = (1, 2)) -> DataFrame:
     """Give every device that saw an ad a ``segment`` from 0 to ``segments - 1``.
 
     A device's profile is its impressions per advertiser, scaled to length 1, so that taste counts
-    and activity doesn't. Profiles are sparse vectors, clustered by k-means.
+    and activity doesn't. Profiles are sparse vectors, clustered by k-means. Its outcome depends on
+    where it starts, so it runs once for each of the ``seeds`` and the tightest clustering is kept.
     """
     profiles = _profiles(log)
     if profiles.isEmpty():
         return profiles.select("device_id", "pv", F.lit(0).alias("segment"))
-    k_means = KMeans(
-        k=segments, seed=seed, featuresCol="profile", predictionCol="segment", maxIter=40, tol=2e-3
-    )
-    return k_means.fit(profiles).transform(profiles).select("device_id", "pv", "segment")
+    k_means = KMeans(k=segments, featuresCol="profile", predictionCol="segment", maxIter=40, tol=2e-3)
+    models = [k_means.setSeed(seed).fit(profiles) for seed in seeds]
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(profiles).select("device_id", "pv", "segment")
 
 
 def _profiles(log: DataFrame) -> DataFrame:

@@ -73,6 +73,14 @@ def test_predicted_click_rates_beat_the_overall_rate_on_later_days(spark, sample
     assert predicted == pytest.approx(sum(row.click for row in rows), rel=0.15)
 
 
+@pytest.mark.parametrize("view_type", [1, 2])
+def test_a_flood_on_one_placement_hardly_moves_the_predictions(spark, sample_dir, view_type):
+    flood = log_frame(spark, [event(view_type=view_type)] * 16_000)
+    rows = predicted_click_rates(load_table(spark, sample_dir, "ad_log").union(flood), CUTOFF).collect()
+    [(_, later)] = select(sample_dir, f"SELECT {COUNTS} FROM {DATED_LOG} WHERE log_date >= '{CUTOFF}'")
+    assert sum(row.pv * row.predicted_rate for row in rows) == pytest.approx(later, rel=0.1)
+
+
 def test_every_later_placement_gets_a_rate(spark, data_dir):
     rows = rows_of(predictions.click_rate_model(spark, data_dir))
     placements = f"""SELECT advertiser_id, ad_position, terminal_id, duration, {COUNTS}
