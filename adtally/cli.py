@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -53,6 +54,7 @@ BATCH_COMMANDS = {
     "export-text": exports.export_log_text,
     "export-terminals": exports.split_log_by_terminal,
     "export-advertisers": exports.export_by_advertiser,
+    "export-table": exports.export_current_rows,
     "upsert-events": deliveries.upsert_events,
     "update-advertisers": deliveries.update_advertiser_report,
     "publish-areas": deliveries.publish_area_metrics,
@@ -75,7 +77,7 @@ STREAM_COMMANDS = {
 }
 
 # How a path on the command line becomes the DataFrame that a parameter of this name expects.
-BATCH_READERS = {"deliveries": partial(read_stored, table="ad_log")}
+BATCH_READERS = dict.fromkeys(["log", "deliveries"], partial(read_stored, table="ad_log"))
 STREAM_READERS = {
     "lines": stream_lines,
     "log": partial(stream_stored, table="ad_log"),
@@ -97,8 +99,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "lookup": {"help": LOOKUP_HELP},
     "entries": {"metavar": "lookup", "help": "the area lookup: text or a .parquet table"},
     "output": {"help": "the folder to write"},
-    "table": {"help": "the folder of the table to create or update"},
-    "report": {"help": "the folder of the stored area report"},
+    "table": {"help": "the folder of a table that is kept up to date"},
     "plan": {"choices": sorted(catalog.plans()), "metavar": "plan", "help": "one of: %(choices)s"},
     "data_dir": {"help": "the folder that holds the stored tables"},
     "advertiser": {"help": "the advertiser's exact id"},
@@ -128,6 +129,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The status is 0 on success, 1 if the job fails and 2 for wrong usage."""
     arguments = vars(build_parser().parse_args(argv))
     command, settings = arguments.pop("command"), dict(arguments.pop("conf"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("adtally").setLevel(logging.INFO)
     try:
         spark = get_session(f"adtally {command}", settings=settings)
         if command in BATCH_COMMANDS:

@@ -1,6 +1,6 @@
 """Keeping stored tables up to date from daily deliveries: the log rows of one ``file_date``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.errors import MissingInputError
@@ -9,16 +9,11 @@ from adtally.functions.measures import event_counts, sums
 from adtally.operators.filters import between_dates, dated
 from adtally.operators.metrics import area_metrics, with_click_rate
 from adtally.session import materialize
-from adtally.sinks.parquet import write_partitioned
-from adtally.sinks.publish import drafting, publishing, set_aside
 from adtally.sinks.rejects import write_rejected
 from adtally.sinks.versioned import PART, VersionedTable, parts_of
-from adtally.sources.filesystem import FileSystem
 from adtally.sources.layouts import LOG
-from adtally.sources.tables import read_stored
 
 EVENT_PRECEDENCE = ("file_date", *LOG.names[1:])
-AREA_REPORT_SCHEMA = "log_date string, area_id string, pv bigint, click bigint, restated boolean"
 
 
 def upsert_events(deliveries: DataFrame, table: str) -> DataFrame:
@@ -40,7 +35,7 @@ def upsert_events(deliveries: DataFrame, table: str) -> DataFrame:
         day_folder("file_date").alias(PART),
     )
     touched = []
-    if stored.latest_version() >= 0:
+    if stored.exists():
         offered_ids = offered.select("id").distinct()
         corrected = stored.read_parts(offered.schema).join(offered_ids, "id", "left_semi")
         touched = parts_of(corrected.select(PART).unionByName(offered.select(PART)))
@@ -72,7 +67,7 @@ def update_advertiser_report(deliveries: DataFrame, table: str) -> DataFrame:
     new_rows = deliveries.where(~F.col("file_date").isin(covered) & F.isnotnull("view_type"))
     counts = materialize(new_rows.groupBy(*keys, "file_date").agg(*event_counts()))
     added = [row.file_date for row in counts.select("file_date").distinct().collect()]
-    if added or stored.latest_version() < 0:
+    if added or not stored.exists():
         additions = counts.withColumnRenamed("file_date", "last_file_date")
         totals = (
             stored.read_parts(additions.schema)
@@ -87,46 +82,33 @@ def update_advertiser_report(deliveries: DataFrame, table: str) -> DataFrame:
     return stored.read()
 
 
-def publish_area_metrics(
-    spark: SparkSession, log: str, report: str, *, replace: bool = False
-) -> None:
-    """Store impressions and clicks per day and area, from the rows delivered on their own day."""
-    with publishing(spark, report, log, replace) as draft:
-        on_time = read_stored(spark, log, "ad_log").where(F.col("file_date") == F.col("log_date"))
-        _write_area_days(on_time, draft, restated=False)
+def publish_area_metrics(log: DataFrame, table: str) -> DataFrame:
+    """Store impressions and clicks per day and area, from the rows delivered on their own day.
+
+    Days that the stored report already has stay as they are, so this can run after every delivery.
+    """
+    stored = VersionedTable(log.sparkSession, table)
+    on_time = log.where((F.col("file_date") == F.col("log_date")) & ~F.col("file_date").isin(stored.parts()))
+    stored.update(_area_days(on_time, restated=False))
+    return stored.read()
 
 
-def backfill_area_metrics(
-    spark: SparkSession, log: str, report: str, *, start: str, end: str
-) -> DataFrame:
-    """Recount the days ``start`` to ``end`` of a stored area report, late rows included.
+def backfill_area_metrics(log: DataFrame, table: str, *, start: str, end: str) -> DataFrame:
+    """Recount the days ``start`` to ``end`` of the stored area report, late rows included.
 
-    All new days are written before the first old one is swapped out, and the folders of other days
-    are not touched. Repeating the call changes nothing, and completes it after a stop.
+    All days of the range change in one step and are marked ``restated``. The files of other days
+    are not touched, and repeating the call changes no row.
     """
-    files = FileSystem(spark)
+    stored = VersionedTable(log.sparkSession, table)
     if parse_day(start) > parse_day(end):
         raise ValueError(f"the range starts on {start}, after its end on {end}")
-    if not files.exists(report):
-        raise MissingInputError(f"there is no report to backfill at {report}")
-    with drafting(files, f"{report}/backfill") as draft:
-        events = between_dates(read_stored(spark, log, "ad_log"), start, end)
-        _write_area_days(events, draft, restated=True)
-        recounted = files.partition_values(draft, "log_date")
-        for day in sorted({*files.partition_values(report, "log_date"), *recounted}):
-            if start <= day <= end:
-                set_aside(files, f"{report}/log_date={day}")
-            if day in recounted:
-                files.rename(f"{draft}/log_date={day}", f"{report}/log_date={day}")
-    return read_area_metrics(spark, report)
-
-
-def read_area_metrics(spark: SparkSession, report: str) -> DataFrame:
-    """The stored area report. ``restated`` tells whether a backfill has recounted the row's day."""
-    rows = spark.read.schema(AREA_REPORT_SCHEMA).parquet(report)
-    return rows.select("log_date", "area_id", "pv", "click", "restated")
-
-
-def _write_area_days(log: DataFrame, path: str, restated: bool) -> None:
-    days = dated(area_metrics(log)).drop("day").withColumn("restated", F.lit(restated))
-    write_partitioned(days, path, "log_date")
+    if not stored.exists():
+        raise MissingInputError(f"there is no report to backfill at {table}")
+    recounted = _area_days(between_dates(log, start, end), restated=True)
+    stored.update(recounted, clear=[day for day in stored.parts() if start <= day <= end])
+    return stored.read()
+
+
+def _area_days(log: DataFrame, restated: bool) -> DataFrame:
+    days = dated(area_metrics(log)).drop("day")
+    return days.withColumns({"restated": F.lit(restated), PART: F.col("log_date")})

@@ -1,4 +1,4 @@
-"""Jobs that hand the stored log on: as raw text, by terminal class and by advertiser."""
+"""Jobs that hand stored data on: the log as raw text, by terminal class or by advertiser."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,10 +7,11 @@ from adtally.functions.fields import breaks_line, join_fields
 from adtally.functions.measures import event_counts
 from adtally.functions.terminals import TERMINAL_CLASSES, TerminalClasses, slot_label, terminal_slot
 from adtally.operators.filters import between_dates, having
-from adtally.sinks.parquet import write_partitioned
+from adtally.sinks.parquet import publish_table, write_partitioned
 from adtally.sinks.publish import publishing
 from adtally.sinks.rejects import write_rejected
 from adtally.sinks.text import write_lines
+from adtally.sinks.versioned import VersionedTable
 from adtally.sources.layouts import LOG
 from adtally.sources.tables import SCHEMAS, read_stored
 from adtally.sources.text import read_by_category
@@ -83,6 +84,11 @@ def read_advertiser_export(
     return rows.select(*LOG.names)
 
 
+def export_current_rows(spark: SparkSession, table: str, output: str, *, replace: bool = False) -> None:
+    """Copy the current rows of a table that a job or stream keeps up to date to plain Parquet."""
+    publish_table(VersionedTable(spark, table).read(), output, table, replace)
+
+
 def advertiser_folder(advertiser: Column) -> Column:
     """A folder name that no other advertiser shares on any file system.
 

@@ -81,9 +81,9 @@ FROM ad_log WHERE view_type IS NOT NULL GROUP BY advertiser_id, log_date
 
 def area_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area report as published from on-time rows, with the report week recounted in full."""
-    log, report = table_path(data_dir, "ad_log"), scratch_path(spark, "area-metrics")
-    deliveries.publish_area_metrics(spark, log, report)
-    return deliveries.backfill_area_metrics(spark, log, report, start=WEEK_START, end=WEEK_END)
+    log, table = load_table(spark, data_dir, "ad_log"), scratch_path(spark, "area-metrics")
+    deliveries.publish_area_metrics(log, table)
+    return deliveries.backfill_area_metrics(log, table, start=WEEK_START, end=WEEK_END)
 
 
 AREA_METRICS_BACKFILL_SQL = f"""

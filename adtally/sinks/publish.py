@@ -5,6 +5,7 @@ readers never see half a report and a failed job leaves the earlier output as it
 is replaced is not deleted: it stays beside the new one as ``.<name>.replaced-<time>-<id>``.
 """
 
+import logging
 import time
 import uuid
 from collections.abc import Iterator
@@ -16,6 +17,8 @@ from adtally.errors import OutputExistsError, OutputOverlapError
 from adtally.sources.filesystem import FileSystem
 from adtally.sources.text import Paths, path_list
 
+logger = logging.getLogger(__name__)
+
 
 @contextmanager
 def publishing(
@@ -31,27 +34,18 @@ def publishing(
     refuse_overlap(files, output, inputs)
     if not replace and files.exists(output):
         raise OutputExistsError(f"the output {output} already exists")
-    with drafting(files, output) as draft:
-        yield draft
-        if replace:
-            set_aside(files, output)
-        files.rename(draft, output)
-
-
-@contextmanager
-def drafting(files: FileSystem, output: str) -> Iterator[str]:
-    """A new hidden path beside ``output``. Whatever is left of it after the block is removed."""
     draft = _hidden_sibling(files, output, "draft")
     try:
         yield draft
-    finally:
+        if replace and files.exists(output):
+            kept = _hidden_sibling(files, output, "replaced")
+            files.rename(output, kept)
+            logger.info("kept the earlier %s as %s", output, kept)
+        files.rename(draft, output)
+    except BaseException:
         files.discard(draft)
-
-
-def set_aside(files: FileSystem, path: str) -> None:
-    """Free the name ``path``, keeping what it holds under a hidden name beside it."""
-    if files.exists(path):
-        files.rename(path, _hidden_sibling(files, path, "replaced"))
+        raise
+    logger.info("published %s", output)
 
 
 def refuse_overlap(files: FileSystem, output: str, inputs: Paths) -> None:

@@ -30,11 +30,16 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = FileSystem(spark)
+        # The versions that this object wrote, each with the versions that hold its rows.
         self._written: dict[int, set[int]] = {}
 
-    def latest_version(self) -> int:
-        """The number of the last complete update, or -1 before the first."""
-        return max(map(int, self._files.partition_values(self.path, "version")), default=-1)
+    def exists(self) -> bool:
+        """Whether there has been a complete update yet."""
+        return bool(self._versions())
+
+    def parts(self) -> list[str]:
+        """The names of the current parts."""
+        return list(self._contents().get("parts", {}))
 
     def notes(self) -> dict[str, Any]:
         """What the last update recorded beside its rows."""
@@ -48,9 +53,9 @@ class VersionedTable:
         return self.read_parts(StructType.fromJson(contents["schema"])).drop(PART)
 
     def read_parts(self, schema: StructType, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows of some or all parts, with their ``part``; none for a new table."""
+        """The current rows of some or all parts, in the given schema; none for a new table."""
         folders = [
-            f"{self._folder(version)}/{PART}={part}"
+            self._part_folder(version, part)
             for part, version in self._contents().get("parts", {}).items()
             if parts is None or part in parts
         ]
@@ -59,16 +64,23 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
-    def update(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Replace the parts that occur in the ``part`` column of ``rows`` with those rows."""
-        with self.updating(rows, notes):
+    def update(
+        self, rows: DataFrame, notes: Mapping[str, Any] | None = None, clear: Collection[str] = ()
+    ) -> None:
+        """Replace the parts that occur in the ``part`` column of ``rows`` with those rows.
+
+        The parts named in ``clear`` are replaced too, even if none of the rows belongs to them.
+        """
+        with self.updating(rows, notes, clear):
             pass
 
     @contextmanager
-    def updating(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Iterator[str]:
+    def updating(
+        self, rows: DataFrame, notes: Mapping[str, Any] | None = None, clear: Collection[str] = ()
+    ) -> Iterator[str]:
         """:meth:`update`, giving the block the new version's folder before it is published."""
-        version = self.latest_version() + 1
-        parts = self._contents().get("parts", {})
+        version = max(self._versions(), default=-1) + 1
+        parts = {part: at for part, at in self._contents().get("parts", {}).items() if part not in clear}
         with publishing(self.spark, self._folder(version)) as draft:
             write_partitioned(rows, draft, PART)
             parts |= dict.fromkeys(self._files.partition_values(draft, PART), version)
@@ -78,6 +90,18 @@ class VersionedTable:
         self._written[version] = {version, *parts.values()}
         self._discard_own_outdated_versions()
 
+    def outdated_folders(self) -> list[str]:
+        """The part folders that later updates have superseded, which an operator may remove."""
+        # Listed first, so that a version published meanwhile is not taken for an outdated one.
+        versions = self._versions()
+        current = self._contents().get("parts", {})
+        return [
+            self._part_folder(version, part)
+            for version in versions
+            for part in self._files.partition_values(self._folder(version), PART)
+            if current.get(part) != version
+        ]
+
     def _discard_own_outdated_versions(self) -> None:
         # A stream updates without end. Versions that earlier runs wrote are never touched.
         in_use = set().union(*list(self._written.values())[-READABLE_VERSIONS:])
@@ -85,13 +109,19 @@ class VersionedTable:
             self._files.discard(self._folder(version))
             del self._written[version]
 
+    def _versions(self) -> list[int]:
+        return sorted(map(int, self._files.partition_values(self.path, "version")))
+
     def _contents(self) -> dict[str, Any]:
-        version = self.latest_version()
-        return self._files.read_note(f"{self._folder(version)}/{CONTENTS}") if version >= 0 else {}
+        versions = self._versions()
+        return self._files.read_note(f"{self._folder(versions[-1])}/{CONTENTS}") if versions else {}
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
+    def _part_folder(self, version: int, part: str) -> str:
+        return f"{self._folder(version)}/{PART}={part}"
+
 
 def parts_of(rows: DataFrame) -> list[str]:
     """The part names that occur in ``rows``: one short string for each folder they belong in."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.operators.parsing import parse_area_feeds, parse_lines, require_sound
-from adtally.sources.filesystem import FileSystem, literal_pattern
+from adtally.sources.filesystem import FileSystem, fixed_part, literal_pattern
 from adtally.sources.layouts import USER_FILE_PREFIX, Layout
 from adtally.sources.tables import LINE_TABLE, arrival_options, finished_uploads, is_stored, no_rows
 
@@ -45,6 +45,11 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """:func:`read_lines` as a stream that picks up each file once. It has no ``place``."""
     text = spark.readStream.options(**{**arrival_options(spark), **VISIBLE_FILES}).text(path)
+    root = fixed_part(FileSystem(spark).absolute(path))
+    if fixed_part(path) != path:
+        # Spark skips hidden folders that it finds by listing, but not those that a wildcard matches.
+        depth = sum(name != "" for name in root.split("/"))
+        text = text.where(~F.col("_metadata.file_path").rlike(rf"\A([^/]+/+){{{depth},}}[_.]"))
     return text.select(*_line_columns())
 
 

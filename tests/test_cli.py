@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 
 from adtally import cli
-from adtally.sinks.versioned import VersionedTable
 from adtally.streaming.outputs import read_report
 from tests.support import event, read_text, rows_of, store, write_text
 
@@ -63,7 +62,8 @@ def test_paths_become_tables_and_streams_where_a_job_needs_them(run, spark, tmp_
     log = store(tmp_path / "data" / "ad_log.parquet", "ad_log", [event()])
     write_text(tmp_path / "inbox" / "ad.txt", [LINE])
     assert run("upsert-events", log, tmp_path / "events") == 0
-    assert VersionedTable(spark, f"{tmp_path}/events").read().count() == 1
+    assert run("export-table", tmp_path / "events", tmp_path / "plain") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/plain")) == [(*event(), "20190107")]
     assert run("stream-daily", tmp_path / "inbox", tmp_path / "daily") == 0
     assert rows_of(read_report(spark, f"{tmp_path}/daily")) == [("20190107", 1, 0, 0.0)]
     assert run("query", "week_ranking", tmp_path / "data", tmp_path / "week") == 0

@@ -98,6 +98,7 @@ def test_an_update_writes_only_its_own_parts(spark, output):
     assert rows_of(table.read_parts(parts(spark).schema, ["007"])) == [("007", 1)]
     assert {path.parent.name for path in data_files(f"{output}/version=1")} == {"part=008", "part=009"}
     assert table.notes() == {"step": 2}
+    assert table.outdated_folders() == [f"{output}/version=0/part=008"]
 
 
 def test_a_stopped_update_leaves_the_table_as_it_was(spark, output):

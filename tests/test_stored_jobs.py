@@ -2,7 +2,7 @@
 
 import itertools
 from collections import Counter
-from pathlib import Path
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -125,24 +125,24 @@ def test_late_events_join_their_day_and_no_delivery_counts_twice(spark, output):
     }
 
 
-def test_a_backfill_replaces_its_days_and_touches_no_other(spark, stored, output):
-    def backfill():
-        log = stored(events)
-        return deliveries.backfill_area_metrics(spark, log, output, start="20190101", end="20190103")
-
+def test_a_backfill_replaces_its_days_and_touches_no_other(spark, output):
     events = [event(log_date=day, file_date=day) for day in ("20190101", "20190104")]
     for day in ("20190101", "20190102", "20190104"):
         events.append(event(log_date=day, file_date="20190120", view_type=2))
     withdrawn = event(log_date="20190103", file_date="20190103")
+    log = log_frame(spark, events)
+    backfill = partial(deliveries.backfill_area_metrics, log, output, start="20190101", end="20190103")
     with pytest.raises(MissingInputError):
         backfill()
-    deliveries.publish_area_metrics(spark, stored([*events, withdrawn]), output)
-    other_day = {p: p.stat().st_mtime_ns for p in data_files(f"{output}/log_date=20190104")}
-    for _ in range(2):
-        report = backfill()
+
+    deliveries.publish_area_metrics(log_frame(spark, [*events, withdrawn]), output)
+    (other_day,) = data_files(f"{output}/version=0/part=20190104")
+    written_at = other_day.stat().st_mtime_ns
+    for report in (backfill(), backfill(), deliveries.publish_area_metrics(log, output)):
         assert sorted(rows_of(report)) == [
             ("20190101", "11", 1, 1, True),
             ("20190102", "11", 0, 1, True),
             ("20190104", "11", 1, 0, False),
         ]
-    assert other_day and all(Path(path).stat().st_mtime_ns == at for path, at in other_day.items())
+        assert f"file://{other_day}" in report.inputFiles()
+    assert other_day.stat().st_mtime_ns == written_at

@@ -123,6 +123,13 @@ def test_rows_past_the_grace_period_go_to_the_side_output(spark, arrive, output)
     assert bag(spark.read.parquet(f"{output}/{reports.LATE}")) == {late: 2}
 
 
+def test_a_pattern_does_not_lead_a_stream_into_hidden_folders(spark, tmp_path, output):
+    for folder in ("edge", "_upload"):
+        write_text(tmp_path / "my inbox" / folder / "ad.txt", [f"{folder}|apple|15|1|11|1.1|1|d|20190107"])
+    wait_for(feeds.feed_advertiser(stream_lines(spark, f"{tmp_path}/my inbox/*"), output, "apple"))
+    assert [row.raw_line[:4] for row in feeds.read_advertiser_feed(spark, output).collect()] == ["edge"]
+
+
 def test_a_running_stream_picks_up_text_files_and_survives_bad_lines(spark, tmp_path, output):
     line = "1|apple|15|1|11|1.1|{}|d|20190107"
     write_text(tmp_path / "inbox/a/ad_1.txt", [line.format(1), line.format("x")])
