@@ -73,7 +73,7 @@ def conflicting_events(log: DataFrame) -> DataFrame:
         name: ~F.min(name).eqNullSafe(F.max(name)) | F.count(name).between(1, F.count("*") - 1)
         for name in fields
     }
-    # Nearly all ids have one row. They are ruled out by id alone, before whole rows are shuffled.
+    # Nearly all ids have one row. They are ruled out by id alone, before any fields are compared.
     identified = log.where(F.col("id") != "")
     repeated = identified.groupBy("id").count().where(F.col("count") > 1).select("id")
     return (

@@ -37,7 +37,10 @@ LOOKUP_COLUMNS = ("area_id", "area_name", "place")
 def write_area_traffic(
     spark: SparkSession, log: str, output: str, *, replace: bool = False
 ) -> DataFrame:
-    """Write the traffic side of the area merge: impressions and clicks per day and area."""
+    """Write the traffic side of the area merge: impressions and clicks per day and area.
+
+    Like the user side, it writes a null date or area as an empty field.
+    """
     with publishing(spark, output, log, replace) as draft:
         traffic = materialize(area_metrics(read_stored(spark, log, "ad_log")))
         write_tsv(traffic, draft)
@@ -134,11 +137,24 @@ def name_areas(
 
 
 def sort_areas(
-    spark: SparkSession, source: Paths, output: str, *, wide: bool = True, replace: bool = False
+    spark: SparkSession,
+    source: Paths,
+    output: str,
+    *,
+    wide: bool = True,
+    buckets: int | None = None,
+    replace: bool = False,
 ) -> None:
-    """Sort a named report by impressions, then clicks, in the wide or the five-column layout."""
+    """Sort a named report by impressions, then clicks, in the wide or the five-column layout.
+
+    With ``buckets``, each ``bucket=<pv mod n>`` folder is sorted on its own.
+    """
     with publishing(spark, output, source, replace) as draft:
-        write_tsv(sort_named_report(read_tsv(spark, source, NAMED_REPORT), wide), draft)
+        ordered = sort_named_report(read_tsv(spark, source, NAMED_REPORT), wide, buckets)
+        if buckets is None:
+            write_tsv(ordered, draft)
+        else:
+            write_by_category(ordered, draft, "bucket")
 
 
 def sort_areas_into_buckets(
@@ -163,7 +179,7 @@ def sort_areas_into_buckets(
             on=DAY_AND_AREA,
         )
         named = _named(report, read_lookup(spark, lookup, member))
-        ordered = materialize(bucketed_sort(named, buckets).drop("area_id"))
+        ordered = materialize(bucketed_sort(named, buckets))
         write_by_category(ordered, draft, "bucket", MISSING_NAME)
     return number_materialized(ordered, ["bucket"]).select("bucket", "row_no", *NAMED_REPORT.names)
 
@@ -185,7 +201,7 @@ def rank_areas_by_day(
     with publishing(spark, output, [log, lookup], replace) as draft:
         report = area_totals(having(read_stored(spark, log, "ad_log"), *DAY_AND_AREA))
         named = _named(report, read_lookup(spark, lookup, member))
-        ordered = materialize(order_by_pv_click(named, within=["log_date"]).drop("area_id"))
+        ordered = materialize(order_by_pv_click(named, within=["log_date"]))
         filed = ordered.withColumn("day", day_folder("log_date"))
         write_by_category(filed, draft, "day", MISSING_NAME)
     numbered = number_materialized(ordered, ["log_date"])
@@ -193,5 +209,4 @@ def rank_areas_by_day(
 
 
 def _named(report: DataFrame, entries: DataFrame) -> DataFrame:
-    # As the last sort key, the id lets a sort split a long run of otherwise equal rows.
-    return attach_area_names(report, entries, balanced=True).select(*NAMED_REPORT.names, "area_id")
+    return attach_area_names(report, entries, balanced=True).select(*NAMED_REPORT.names)

@@ -58,7 +58,8 @@ def run_report_suite(
             with publishing(spark, f"{output}/{name}") as draft:
                 write(draft)
 
-    settings = {"source": sorted(map(files.absolute, path_list(source))), "advertiser": advertiser}
+    inputs = sorted(map(files.absolute, path_list(source)))
+    settings = {"source": inputs, "advertiser": advertiser, "strict": strict}
     parsed = _parse_for_reports(read_lines(spark, source), advertiser, strict)
 
     def validate(draft: str) -> None:
@@ -67,7 +68,7 @@ def run_report_suite(
 
     step(VALIDATED, validate)
     if files.read_note(f"{output}/{VALIDATED}/{SETTINGS}") != settings:
-        raise JobError(f"{output} holds a run with another input or advertiser")
+        raise JobError(f"{output} holds a run with another input, advertiser or mode")
 
     lines = spark.read.schema(parsed.schema).parquet(f"{output}/{VALIDATED}/lines")
     log = sound_lines(lines)

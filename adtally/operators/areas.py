@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adtally.operators.filters import complete_rows, having
 from adtally.operators.joins import join_lookup
 from adtally.operators.metrics import DAY_AND_AREA, last_per_key
-from adtally.operators.ordering import order_by_pv_click, with_top_click
+from adtally.operators.ordering import bucketed_sort, order_by_pv_click, with_top_click
 from adtally.session import materialize
 from adtally.sources.layouts import (
     AREA_TRAFFIC,
@@ -106,17 +106,19 @@ def attach_area_names(
     return join_lookup(rows, names, ["area_id"], how, balanced=balanced).select(*columns)
 
 
-def sort_named_report(report: DataFrame, wide: bool = False) -> DataFrame:
-    """Sort a named area report by impressions, then clicks.
+def sort_named_report(report: DataFrame, wide: bool = False, buckets: int | None = None) -> DataFrame:
+    """Sort a named area report by impressions, then clicks; with ``buckets``, inside each ``bucket``.
 
     The ``wide`` layout has seven columns: the top click count among areas with equal impressions
     stands in the place of ``click``, and the row's own impressions and clicks follow at the end.
     """
-    report = materialize(report.select(*NAMED_REPORT.names))
-    if not wide:
-        return order_by_pv_click(report)
-    ordered = order_by_pv_click(with_top_click(report))
-    return ordered.withColumn("key_pv", F.col("pv")).select(*WIDE_RANKING.names)
+    rows = materialize(report.select(*NAMED_REPORT.names))
+    layout = WIDE_RANKING if wide else NAMED_REPORT
+    if wide:
+        rows = with_top_click(rows).withColumn("key_pv", F.col("pv"))
+    if buckets is None:
+        return order_by_pv_click(rows).select(*layout.names)
+    return bucketed_sort(rows, buckets).select("bucket", *layout.names)
 
 
 def area_ranking(

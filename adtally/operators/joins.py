@@ -10,7 +10,9 @@ from adtally.operators.frequent import frequent_key_test
 from adtally.session import materialize, task_count
 
 BROADCAST_BYTES = 64 * 2**20
+# What a value takes in a broadcast hash table, apart from the bytes of a text.
 BYTES_PER_VALUE = 16
+# Together these bound the extra copies of lookup rows that splitting hot keys makes.
 MAX_HOT_KEYS = 20_000
 MAX_HOT_KEY_SPLITS = 1024
 

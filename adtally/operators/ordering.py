@@ -71,7 +71,8 @@ def _descending(
     rows: DataFrame, measures: Sequence[str], within: Sequence[str] = ()
 ) -> list[Column | str]:
     rest = [column for column in rows.columns if column not in (*within, *measures)]
-    return [*within, *map(F.desc, measures), *rest]
+    # The last key changes no visible order, but lets the sort split a flood of identical rows.
+    return [*within, *map(F.desc, measures), *rest, F.spark_partition_id()]
 
 
 def _with_offset(sliced: DataFrame) -> DataFrame:

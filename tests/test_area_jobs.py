@@ -108,6 +108,13 @@ def test_the_lookup_is_an_input_that_no_output_may_replace(spark, lookup, tmp_pa
         area_reports.name_areas(spark, report, str(Path(lookup).parent), lookup, replace=True)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_named_report_can_be_sorted_in_buckets(spark, tmp_path, output):
+    area_reports.sort_areas(spark, write_text(tmp_path / "named", reversed(NAMED)), output, buckets=3)
+    assert read_text(f"{output}/bucket=0") == [WIDE[0], WIDE[4]]
+    assert read_text(f"{output}/bucket=1") == WIDE[1:4]
+
+
 def test_a_damaged_report_fails_the_sort(spark, tmp_path, output):
     with pytest.raises(PySparkException, match="bad_user_count"):
         area_reports.sort_areas(spark, write_text(tmp_path / "named", [*NAMED, "d|n|1|1|x"]), output)

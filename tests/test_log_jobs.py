@@ -221,7 +221,7 @@ def test_the_suite_resumes_without_redoing_finished_reports(spark, logs, output,
     assert read_text(f"{output}/daily") == DAILY
     assert read_rejected(spark, output).first().problem == "extra_fields"
     assert Path(output, suite.COMPLETE).exists()
-    with pytest.raises(JobError, match="another input or advertiser"):
+    with pytest.raises(JobError, match="another input, advertiser or mode"):
         suite.run_report_suite(spark, logs, output, "birch")
 
 

@@ -112,6 +112,12 @@ def test_rows_are_numbered_across_partitions_ties_and_null_groups(spark, within)
     assert bag(with_row_number(ordered, within)) == Counter(expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_sort_spreads_even_identical_rows_over_its_tasks(spark):
+    copies = spark.range(0, 5000, 1, 10).select(*[(F.col("id") / 1e9).cast("int")] * 2).toDF("pv", "click")
+    assert max(bag(order_by_pv_click(copies).select(F.spark_partition_id())).values()) <= 2000
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have the key ``hot``, a third none and the rest one of their own."""
