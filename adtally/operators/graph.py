@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.joins import with_group_values
-from adtally.session import materialize
+from adtally.session import materialize, written_copy
 
 EDGES_IN_MEMORY = 1_000_000
 
@@ -91,4 +91,4 @@ def _collapsed(links: DataFrame) -> DataFrame:
         if size:
             yield stars(chunk)
 
-    return materialize(links.mapInArrow(collapse, "high string, low string").distinct())
+    return written_copy(links.mapInArrow(collapse, "high string, low string").distinct(), "links")

@@ -75,6 +75,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_copy(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet and read them back.
+
+    For the state of a loop that joins it with itself. A checkpoint keeps the optimizer's size
+    estimate, which such a loop squares in every pass until planning stalls; files have a real size.
+    """
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while the block reads them more than once."""

@@ -106,9 +106,9 @@ def bag(result):
     return Counter(rows_of(result))
 
 
-def physical_plan(result):
+def physical_plan(result, mode="formatted"):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
+        result.explain(mode)
     return printed.getvalue()
 
 

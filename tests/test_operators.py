@@ -1,6 +1,7 @@
 """The shared operators against plain Python, on one partition and on many."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -25,7 +26,7 @@ from adtally.operators.metrics import (
 from adtally.operators.ordering import bucketed_sort, order_by_key, order_by_pv_click, with_row_number
 from adtally.operators.words import frequent_words
 from adtally.sources.layouts import AREA_TRAFFIC, AREA_USERS
-from tests.support import bag, event, frame, log_frame, rows_of
+from tests.support import bag, event, frame, log_frame, physical_plan, rows_of
 
 EVENTS = st.lists(
     st.builds(
@@ -185,3 +186,5 @@ def test_components_are_found_across_partitions(spark, settings, monkeypatch, sh
     edges = graphs()[shape]
     labels = graph.connected_components(frame(spark, edges, "one string, other string"))
     assert bag(labels) == Counter(plain_components(edges))
+    # Size estimates that grew from pass to pass would stall the planning of a larger graph.
+    assert set(re.findall(r"sizeInBytes=[0-9.]+ ?(\w+)", physical_plan(labels, "cost"))) <= {"B", "KiB"}
