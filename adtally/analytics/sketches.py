@@ -69,11 +69,9 @@ def estimated_overlaps(sketches: DataFrame) -> DataFrame:
     blocks = F.explode(F.sequence(F.lit(0), F.lit(PAIR_BLOCKS - 1)))
     own_block = F.pmod(F.hash("advertiser_id"), PAIR_BLOCKS)
     sized = materialize(sketches.withColumn("reach", F.theta_sketch_estimate("audience")))
-    tasks = min(PAIR_BLOCKS**2, sized.sparkSession.sparkContext.defaultParallelism)
 
     def side(name: str, row: Column, column: Column) -> DataFrame:
-        tiled = sized.select(F.struct("*").alias(name), row.alias("row"), column.alias("column"))
-        return tiled.repartition(tasks, "row", "column")
+        return sized.select(F.struct("*").alias(name), row.alias("row"), column.alias("column"))
 
     pairs = (
         side("a", own_block, blocks)

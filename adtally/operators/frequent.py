@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from adtally.session import task_count
 
+# Spark keeps no more than 10,000 counters.
+SMALLEST_SHARE = 1e-4
+
 
 def frequent_key_test(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
     """A condition that holds for every key with more than ``share`` of the rows, and few others.
@@ -15,6 +18,8 @@ def frequent_key_test(rows: DataFrame, keys: Sequence[str], share: float) -> Col
     at most that many 64-bit numbers come back, however large the table or its keys are. The
     condition works on any DataFrame that has key columns of the same names and types.
     """
+    if share < SMALLEST_SHARE:
+        raise ValueError(f"shares below {SMALLEST_SHARE} cannot be looked for; count every key instead")
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     # One task merges the counters of all others, so their number must not grow with the input.
     hashes = rows.select(F.expr(key_hash).alias("key_hash")).coalesce(task_count(rows.sparkSession))

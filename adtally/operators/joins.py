@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from adtally.operators.frequent import frequent_key_test
+from adtally.operators.frequent import SMALLEST_SHARE, frequent_key_test
 from adtally.session import materialize, task_count
 
 BROADCAST_BYTES = 64 * 2**20
 # What a value takes in a broadcast hash table, apart from the bytes of a text.
 BYTES_PER_VALUE = 16
-# Together these bound the extra copies of lookup rows that splitting hot keys makes.
-MAX_HOT_KEYS = 20_000
+# Every split of a hot key needs its own copy of the key's lookup row.
 MAX_HOT_KEY_SPLITS = 1024
 
 
@@ -78,7 +77,7 @@ def _join_splitting_hot_keys(
     partitions = task_count(rows.sparkSession)
     splits = min(partitions, MAX_HOT_KEY_SPLITS)
     # A key is hot if it alone would fill a quarter of an average task.
-    is_hot = frequent_key_test(rows, keys, share=1 / min(4 * partitions, MAX_HOT_KEYS))
+    is_hot = frequent_key_test(rows, keys, share=max(0.25 / partitions, SMALLEST_SHARE))
     # The partition number also spreads identical rows and, unlike a random number, is the same
     # when a lost task runs again.
     own_split = F.when(is_hot, F.spark_partition_id() % splits).otherwise(0)

@@ -142,6 +142,12 @@ def test_a_lookup_too_large_to_broadcast_spreads_hot_keys_evenly(spark, skewed):
     assert joins.join_lookup(skewed, lookup, ["key"], "inner").count() == 3001
 
 
+def test_hot_keys_are_split_with_the_partition_count_of_a_large_cluster(spark, settings, skewed):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "20000"})
+    lookup = frame(spark, [("hot", 1), ("4", 2)], "key string, n int")
+    assert joins.join_lookup(skewed, lookup, ["key"], "inner").count() == 3001
+
+
 def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     assert joins.fits_broadcast(frame(spark, [("1", "x" * 100)], "id string, name string"))
