@@ -1,4 +1,9 @@
-"""Finding the values that fill a large share of a table, without counting every value."""
+"""Finding the values that fill a large share of a table.
+
+Both tests compare 64-bit hashes of the keys, so at most ``1 / share`` numbers come back however
+large the table or its keys are. They work on any DataFrame that has key columns of the same names
+and types.
+"""
 
 from collections.abc import Sequence
 
@@ -11,20 +16,36 @@ from adtally.session import task_count
 SMALLEST_SHARE = 1e-4
 
 
+def hot_key_test(rows: DataFrame, keys: Sequence[str], share: float, min_rows: int = 0) -> Column:
+    """A condition that holds for just the keys with more than ``share`` of the rows and ``min_rows``.
+
+    Every task counts its own hashes and the counts are added up in parallel.
+    """
+    counts = rows.groupBy(F.expr(_key_hash(keys)).alias("key_hash")).agg(F.count("*").alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    hot = counts.where((F.col("n") > total * share) & (F.col("n") > min_rows))
+    return _has_hash_among(keys, [row.key_hash for row in hot.collect()])
+
+
 def frequent_key_test(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
     """A condition that holds for every key with more than ``share`` of the rows, and few others.
 
-    One pass keeps ``1 / share`` counters per task (Misra and Gries, 1982) over the keys' hashes, so
-    at most that many 64-bit numbers come back, however large the table or its keys are. The
-    condition works on any DataFrame that has key columns of the same names and types.
+    One pass keeps ``1 / share`` counters per task (Misra and Gries, 1982) and shuffles nothing.
     """
     if share < SMALLEST_SHARE:
         raise ValueError(f"shares below {SMALLEST_SHARE} cannot be looked for; count every key instead")
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     # One task merges the counters of all others, so their number must not grow with the input.
-    hashes = rows.select(F.expr(key_hash).alias("key_hash")).coalesce(task_count(rows.sparkSession))
+    hashes = rows.select(F.expr(_key_hash(keys)).alias("key_hash")).coalesce(task_count(rows.sparkSession))
     (frequent,) = hashes.freqItems(["key_hash"], share).first()
-    if not frequent:
+    return _has_hash_among(keys, frequent)
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+
+
+def _has_hash_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    if not hashes:
         return F.lit(False)
     # As SQL text, the list reaches the JVM in one call instead of one call per number.
-    return F.expr(f"{key_hash} IN ({', '.join(f'{number}L' for number in frequent)})")
+    return F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{number}L' for number in hashes)})")

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from adtally.operators.frequent import SMALLEST_SHARE, frequent_key_test
+from adtally.operators.frequent import hot_key_test
 from adtally.session import materialize, task_count
 
 BROADCAST_BYTES = 64 * 2**20
@@ -56,16 +56,36 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    row_bytes = F.lit(BYTES_PER_VALUE * (len(rows.columns) + 1)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType | MapType | StructType):
-            return False
-    (total,) = rows.agg(F.sum(row_bytes)).first()
+    values = (_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    (total,) = rows.agg(F.sum(sum(values, F.lit(BYTES_PER_VALUE)))).first()
     return (total or 0) <= BROADCAST_BYTES
 
 
+def unused_name(wanted: str, *tables: DataFrame) -> str:
+    """A name like the lower-case ``wanted`` for a working column, which none of the ``tables`` has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    own = F.lit(BYTES_PER_VALUE).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            return own + F.coalesce(F.octet_length(value), F.lit(0))
+        case StructType():
+            return sum((_bytes(value[field.name], field.dataType) for field in kind), own)
+        case ArrayType():
+            with_items = F.aggregate(value, own, lambda size, item: size + _bytes(item, kind.elementType))
+            return F.coalesce(with_items, own)
+        case MapType():
+            keys = _bytes(F.map_keys(value), ArrayType(kind.keyType))
+            return keys + _bytes(F.map_values(value), ArrayType(kind.valueType))
+        case _:
+            return own
+
+
 def _shuffle_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     # Without the hint, an estimate that is lower than the measured size could broadcast after all.
     return rows.join(lookup.hint("merge"), list(keys), how)
@@ -77,12 +97,13 @@ def _join_splitting_hot_keys(
     partitions = task_count(rows.sparkSession)
     splits = min(partitions, MAX_HOT_KEY_SPLITS)
     # A key is hot if it alone would fill a quarter of an average task.
-    is_hot = frequent_key_test(rows, keys, share=max(0.25 / partitions, SMALLEST_SHARE))
+    is_hot = hot_key_test(rows, keys, share=0.25 / partitions, min_rows=splits)
     # The partition number also spreads identical rows and, unlike a random number, is the same
     # when a lost task runs again.
     own_split = F.when(is_hot, F.spark_partition_id() % splits).otherwise(0)
     every_split = F.sequence(F.lit(0), F.when(is_hot, splits - 1).otherwise(0))
-    same_key_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    copies = lookup.withColumns(same_key_types).withColumn("split", F.explode(every_split))
-    spread = rows.withColumn("split", own_split)
-    return _shuffle_join(spread, copies, [*keys, "split"], how).drop("split")
+    same_key_types = {key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys}
+    split = unused_name("split", rows, lookup)
+    copies = lookup.withColumns(same_key_types).withColumn(split, F.explode(every_split))
+    spread = rows.withColumn(split, own_split)
+    return _shuffle_join(spread, copies, [*keys, split], how).drop(split)

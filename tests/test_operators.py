@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators import graph, joins
 from adtally.operators.areas import merge_area_reports, tagged_union
-from adtally.operators.frequent import frequent_key_test
+from adtally.operators.frequent import frequent_key_test, hot_key_test
 from adtally.operators.metrics import (
     DAY_AND_AREA,
     area_metrics,
@@ -133,6 +133,18 @@ def test_frequent_keys_are_found_among_few_others(skewed):
     assert len(found) <= 10
 
 
+def test_only_keys_that_are_counted_as_hot_are_taken_for_hot(skewed):
+    assert set(rows_of(skewed.where(hot_key_test(skewed, ["key"], 0.001)))) == {("hot",), (None,)}
+    assert skewed.where(hot_key_test(skewed, ["key"], 0.001, min_rows=3000)).isEmpty()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_splitting_hot_keys_leaves_a_column_named_split_alone(spark, skewed):
+    lookup = frame(spark, [("hot", 1)], "key string, n int")
+    joined = joins.join_lookup(skewed.withColumn("Split", F.lit("train")), lookup, ["key"], "inner")
+    assert bag(joined) == {("hot", "train", 1): 3000}
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_lookup_too_large_to_broadcast_spreads_hot_keys_evenly(spark, skewed):
     lookup = frame(spark, [("hot", 1), ("4", 2), ("unused", 3), (None, 4)], "key string, n int")
@@ -153,6 +165,9 @@ def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, monkeypatch):
     assert joins.fits_broadcast(frame(spark, [("1", "x" * 100)], "id string, name string"))
     assert not joins.fits_broadcast(frame(spark, [("1", "词" * 400)], "id string, name string"))
     assert not joins.fits_broadcast(spark.range(100))
+    for nested in ("struct(array(repeat('x', {})))", "map(1, repeat('x', {}))", "sequence(1, {})"):
+        assert joins.fits_broadcast(spark.range(1).selectExpr(nested.format(10) + " AS value"))
+        assert not joins.fits_broadcast(spark.range(1).selectExpr(nested.format(1000) + " AS value"))
 
 
 @pytest.mark.usefixtures("as_if_large")
