@@ -1,3 +1,10 @@
 """Advertising-log analytics on Apache Spark: file jobs, reports, streams and models."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the library code that they run, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

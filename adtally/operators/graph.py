@@ -7,6 +7,12 @@ size, however long its chains are. In between, each task collapses the edges tha
 needs no shuffle and usually saves most of the passes.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +36,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.unionByName(centres).toDF("node", "component")
 
 
+def star_edges(one: np.ndarray, other: np.ndarray, node_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest edges that connect the same numbered nodes as the edges from ``one`` to ``other``.
+
+    For the edges that a single task holds. Each new edge leads to the smallest node of its piece.
+    """
+    root = np.arange(node_count)
+    while (root[one] != root[other]).any():
+        first, second = root[one], root[other]
+        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
+        while (root[root] != root).any():
+            root = root[root]
+    leaves = np.flatnonzero(root != np.arange(node_count))
+    return leaves, root[leaves]
+
+
 def _downhill(edges: DataFrame) -> DataFrame:
     """Each edge once, from its ``high`` to its ``low`` end."""
     ends = edges.columns
@@ -61,34 +82,25 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 def _collapsed(links: DataFrame) -> DataFrame:
     """Replace each bounded chunk of a task's links by one star for every piece that it connects."""
-    chunk_size = EDGES_IN_MEMORY
-
-    def collapse(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        def stars(chunk):
-            ends = pa.chunked_array([batch[end] for end in ("high", "low") for batch in chunk])
-            nodes = pc.unique(ends).sort()
-            high, low = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (root[high] != root[low]).any():
-                first, second = root[high], root[low]
-                np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
-                while (root[root] != root).any():
-                    root = root[root]
-            leaves = np.flatnonzero(root != np.arange(len(nodes)))
-            return pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
-
-        chunk, size = [], 0
-        for batch in batches:
-            chunk.append(batch)
-            size += batch.num_rows
-            if size >= chunk_size:
-                yield stars(chunk)
-                chunk, size = [], 0
-        if size:
-            yield stars(chunk)
-
+    collapse = partial(_collapse_chunks, chunk_size=EDGES_IN_MEMORY)
     return written_copy(links.mapInArrow(collapse, "high string, low string").distinct(), "links")
+
+
+def _collapse_chunks(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += batch.num_rows
+        if size >= chunk_size:
+            yield _stars(chunk)
+            chunk, size = [], 0
+    if size:
+        yield _stars(chunk)
+
+
+def _stars(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = pa.chunked_array([batch[end] for end in ("high", "low") for batch in chunk])
+    nodes = pc.unique(ends).sort()
+    high, low = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    leaves, centres = star_edges(high, low, len(nodes))
+    return pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(centres)})

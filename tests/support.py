@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from adtally.session import get_session
 from adtally.sources.layouts import Layout
-from adtally.sources.tables import SCHEMAS, table_path
+from adtally.sources.tables import SCHEMAS
 
 ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64()}
 SQL_TYPES = {
@@ -115,11 +115,9 @@ def physical_plan(result, mode="formatted"):
 def run_sql(data_dir, sql):
     """The column names and types, and the rows, that DuckDB gives over a data folder's tables."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = table_path(data_dir, table)
-            if os.path.exists(path):
-                files = f"{path}/*.parquet" if os.path.isdir(path) else path
-                database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         cursor = database.execute(sql)
         columns = [(name, SQL_TYPES[str(kind)]) for name, kind, *_ in cursor.description]
         return columns, cursor.fetchall()
