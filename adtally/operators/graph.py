@@ -82,8 +82,11 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 def _collapsed(links: DataFrame) -> DataFrame:
     """Replace each bounded chunk of a task's links by one star for every piece that it connects."""
+    links = materialize(links)
+    # The fuller the chunks, the more a pass achieves, so links are not spread thinner than need be.
+    packed = links.coalesce(links.count() // EDGES_IN_MEMORY + 1)
     collapse = partial(_collapse_chunks, chunk_size=EDGES_IN_MEMORY)
-    return written_copy(links.mapInArrow(collapse, "high string, low string").distinct(), "links")
+    return written_copy(packed.mapInArrow(collapse, "high string, low string").distinct(), "links")
 
 
 def _collapse_chunks(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
