@@ -15,8 +15,10 @@ from adtally.llm.columns import ascii_lower, document_key, let, matches, or_empt
 from adtally.operators.joins import join_lookup
 from adtally.session import materialize
 
-# Digits, lower-case letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are made of digits, letters and everything beyond ASCII. The separators are listed one by one,
+# which Java tests with a single table lookup, many times faster than it tests a chain of ranges.
+SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{SEPARATORS}]+"
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
 POSITION_BITS = 2**31 - 1
@@ -54,7 +56,7 @@ def find_contamination(
     def results(found: Column) -> dict[str, Column]:
         hit_positions = F.coalesce(found["positions"], F.array())
         return {
-            "n_words": F.size(_words()).cast("bigint"),
+            "n_words": F.regexp_count(or_empty("text"), F.lit(WORD)).cast("bigint"),
             "hit_positions": hit_positions,
             "n_hit": F.size(hit_positions).cast("bigint"),
             "item_ids": F.coalesce(found["items"], F.array()),
