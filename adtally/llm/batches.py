@@ -9,11 +9,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
+MEMO_ENTRIES = 2**19
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
 
+class Memo(dict):
+    """A function's results by argument, computed on first use. It starts afresh when it is full.
+
+    A hit costs one dictionary lookup, about half of what keeping a cache in order of use costs.
+    """
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, argument):
+        if len(self) >= MEMO_ENTRIES:
+            self.clear()
+        result = self[argument] = self._function(argument)
+        return result
+
+
 def in_batches(values: Column, prepare: Callable[[], ArrayFunction], result_type: str) -> Column:
     """Apply a function from Arrow array to Arrow array to a column, about a megabyte at a time.
 

@@ -6,13 +6,16 @@ if, merging the bytes of any two neighbours gives just those two back. So it tak
 that fits its predecessor, and backtracks at a dead end. Since every prefix has one such sequence
 only, no token is tried twice at the same position.
 
-Bytes are handled as Latin-1 characters, because the Aho-Corasick automaton searches text.
+Bytes are handled as Latin-1 characters, because the automaton that finds the longest matches
+searches text.
 """
 
 import base64
+import sys
+from array import array
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import partial
 from itertools import pairwise
 
 import ahocorasick
@@ -23,14 +26,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.batches import in_batches, list_offsets
+from adtally.llm.batches import Memo, in_batches, list_offsets
 from adtally.llm.columns import or_empty
 
 # The pieces that are encoded separately: contractions, words, numbers, punctuation and blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_VOCABULARY_BYTES = 32 * 2**20
-MEMO_ENTRIES = 2**18
 NO_RANK = 2**31
 
 
@@ -82,17 +84,20 @@ class Encoder:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self._find_pieces = regex.compile(pattern).findall
+        self._longest_token = max(map(len, ranks))
+        self._find_pieces = partial(regex.compile(pattern).findall, concurrent=False)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self._ranks:
             self._automaton.add_word(token)
         self._automaton.make_automaton()
-        self._packed_ids = lru_cache(MEMO_ENTRIES)(self._encode_piece)
-        self._compatible = lru_cache(MEMO_ENTRIES)(self._stay_apart)
+        self._packed_ids = Memo(self._encode_piece)
+        self._tokens_starting = Memo(self._leading_tokens)
+        self._compatible = Memo(self._stay_apart)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        packed = [b"".join(map(self._packed_ids, self._find_pieces(text))) for text in texts.to_pylist()]
+        ids_of = self._packed_ids.__getitem__
+        packed = [b"".join(map(ids_of, self._find_pieces(text))) for text in texts.to_pylist()]
         ids = np.frombuffer(b"".join(packed), np.int32)
         offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
@@ -100,38 +105,44 @@ class Encoder:
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
         tokens = [data] if data in self._ranks else self._backtrack(data)
-        return np.array([self._ranks[token] for token in tokens], np.int32).tobytes()
-
-    def _backtrack(self, piece: str) -> list[str]:
-        size = len(piece)
-        # Bit n of a position is set while the token of n bytes that starts there is still untried.
-        untried = [0] * size
-        for last, length in self._automaton.iter(piece):
-            untried[last + 1 - length] |= 1 << length
-        tokens, at = [""], 0
+        return array("i", [self._ranks[token] for token in tokens]).tobytes()
+
+    def _backtrack(self, data: str) -> list[str]:
+        compatible, longest_match = self._compatible, self._automaton.longest_prefix
+        # For each token chosen, and for the next, the shorter ones that are still to be tried there.
+        tokens, untried, at, size = [""], [], 0, len(data)
         while at < size:
-            if not untried[at]:
+            if len(untried) < len(tokens):
+                ahead = data[at : at + self._longest_token]
+                untried.append(iter(self._tokens_starting[ahead[: longest_match(ahead)]]))
+            for token in untried[-1]:
+                if compatible[tokens[-1], token]:
+                    tokens.append(token)
+                    at += len(token)
+                    break
+            else:
+                untried.pop()
                 at -= len(tokens.pop())
-                continue
-            length = untried[at].bit_length() - 1
-            untried[at] ^= 1 << length
-            token = piece[at : at + length]
-            if self._compatible(tokens[-1], token):
-                tokens.append(token)
-                at += length
         return tokens[1:]
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens by rank ends in just these; ``left`` may be empty."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            ranks = [self._ranks.get(one + other, NO_RANK) for one, other in pairwise(parts)]
-            best = min(ranks)
-            if best == NO_RANK:
-                break
+    def _leading_tokens(self, match: str) -> tuple[str, ...]:
+        """The tokens that a longest match starts with, from long to short."""
+        lengths = [length for last, length in self._automaton.iter(match) if length == last + 1]
+        return tuple(sys.intern(match[:length]) for length in reversed(lengths))
+
+    def _stay_apart(self, neighbours: tuple[str, str]) -> bool:
+        """Whether merging the bytes of two tokens by rank ends in just these. The first may be empty."""
+        parts, rank_of = list("".join(neighbours)), self._ranks.get
+        ranks = [rank_of(one + other, NO_RANK) for one, other in pairwise(parts)]
+        while ranks and (best := min(ranks)) != NO_RANK:
             at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at > 0:
+                ranks[at - 1] = rank_of(parts[at - 1] + parts[at], NO_RANK)
+            if at < len(ranks):
+                ranks[at] = rank_of(parts[at] + parts[at + 1], NO_RANK)
+        return parts == list(filter(None, neighbours))
 
 
 class Decoder:
