@@ -11,6 +11,7 @@ in sampling noise.
 """
 
 import math
+import sys
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.llm.batches import Memo
 from adtally.llm.columns import let
 from adtally.operators.joins import join_lookup
 from adtally.session import materialize
@@ -49,32 +51,23 @@ class Smoothing:
     max_entries: int = 200_000
 
 
-@dataclass(frozen=True)
 class ClassModels:
     """The fitted models, as five tables: words and letters for each class, and the shared orders.
 
     Attributes:
-        own: For each table, an n-gram's discounted count as a share of its context's total.
-        backoff: For each table, the share that a context leaves to the order below; 1 if absent.
+        entries: Rows of table, context, symbol, and the symbol's discounted count as a share of its
+            context's total. What a context's entries leave over goes to the order below.
     """
 
-    order: int
-    own: dict[str, dict[str, float]]
-    backoff: dict[str, dict[str, float]]
-
-    @classmethod
-    def from_entries(cls, order: int, entries: Iterable[tuple[str, str, str, float]]) -> "ClassModels":
-        """Build the tables from rows of table, context, symbol and share."""
-        own, backoff = defaultdict(dict), defaultdict(dict)
-        for table, context, symbol, share in sorted(entries):
-            own[table][context + symbol] = share
-            backoff[table][context] = backoff[table].get(context, 1.0) - share
-        return cls(order, own, backoff)
-
-    def letter_grams(self, word: str) -> list[str]:
-        """The n-grams that end in each letter of a word, and in its end."""
-        padded = BOUNDARY * (self.order - 1) + word + BOUNDARY
-        return [padded[at : at + self.order] for at in range(len(word) + 1)]
+    def __init__(self, order: int, entries: Iterable[tuple[str, str, str, float]] = ()):
+        self.order, self.entries = order, sorted(map(tuple, entries))
+        self._own, self._backoff = defaultdict(dict), defaultdict(dict)
+        for table, context, symbol, share in self.entries:
+            self._own[table][context + symbol] = share
+            self._backoff[table][context] = self._backoff[table].get(context, 1.0) - share
+        self._telling_words = {word for name in CLASSES for word in self._own[f"{name} words"]}
+        self._telling_contexts = {start for name in CLASSES for start in self._backoff[f"{name} letters"]}
+        self._letters = Memo(self.letter_probabilities)
 
     def letter_probabilities(self, gram: str) -> tuple[float, ...]:
         """For each class, the probability of an n-gram's last letter after the others."""
@@ -83,15 +76,22 @@ class ClassModels:
             shared = self._interpolate("shared", gram[start:-1], gram[-1], shared)
         return tuple(self._interpolate(f"{name} letters", gram[:-1], gram[-1], shared) for name in CLASSES)
 
-    def word_log_ratio(self, word: str, letters: Iterable[tuple[float, ...]]) -> float:
-        """Toxic minus ordinary log-likelihood of a word, given the probabilities of its letters."""
-        ordinary, toxic = map(math.prod, zip(*letters, strict=True))
+    def word_log_ratio(self, word: str) -> float:
+        """A word's toxic minus its ordinary log-likelihood."""
+        before = self.order - 1
+        padded, is_telling = BOUNDARY * before + word + BOUNDARY, word in self._telling_words
+        ordinary = toxic = 1.0
+        for at in range(len(word) + 1):
+            # Where both classes merely spell a word, the letters that they predict alike cancel out.
+            if is_telling or padded[at : at + before] in self._telling_contexts:
+                in_ordinary, in_toxic = self._letters[padded[at : at + self.order]]
+                ordinary, toxic = ordinary * in_ordinary, toxic * in_toxic
         toxic = self._interpolate("toxic words", "", word, toxic)
         ordinary = self._interpolate("ordinary words", "", word, ordinary)
-        return math.log(toxic) - math.log(ordinary)
+        return math.log(max(toxic, sys.float_info.min) / max(ordinary, sys.float_info.min))
 
     def _interpolate(self, table: str, context: str, symbol: str, lower: float) -> float:
-        return self.own[table].get(context + symbol, 0.0) + self.backoff[table].get(context, 1.0) * lower
+        return self._own[table].get(context + symbol, 0.0) + self._backoff[table].get(context, 1.0) * lower
 
 
 def fit_class_models(word_counts: DataFrame, smoothing: Smoothing) -> ClassModels:
@@ -102,7 +102,7 @@ def fit_class_models(word_counts: DataFrame, smoothing: Smoothing) -> ClassModel
     words = word_counts.select(F.lit("").alias("context"), F.col("word").alias("symbol"), *CLASSES)
     word_totals = _totals(words)
     if not all(word_totals.values()):
-        return ClassModels.from_entries(smoothing.order, [])
+        return ClassModels(smoothing.order)
     spelled = word_counts.select(F.explode(_letter_grams(smoothing.order)).alias("gram"), *CLASSES)
     grams = materialize(spelled.groupBy("gram").agg(*[F.sum(name).alias(name) for name in CLASSES]))
     letters = grams.select(*_context_and_symbol(F.col("gram")), *CLASSES)
@@ -119,7 +119,7 @@ def fit_class_models(word_counts: DataFrame, smoothing: Smoothing) -> ClassModel
     in_use = contexts.where(F.col("largest") > 0)
     kept = join_lookup(counts.where(remainder > 0), in_use, ["table", "context"], "inner", balanced=True)
     entries = kept.select("table", "context", "symbol", remainder / F.col("total"))
-    return ClassModels.from_entries(smoothing.order, entries.collect())
+    return ClassModels(smoothing.order, entries.collect())
 
 
 def _letter_grams(order: int) -> Column:

@@ -5,14 +5,13 @@ Labelled texts that a first fit has not seen show how that evidence turns into a
 """
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.batches import ArrayFunction, in_batches, list_offsets, list_sums
+from adtally.llm.batches import ArrayFunction, Memo, in_batches, list_offsets, list_sums
 from adtally.llm.columns import matches, or_empty
 from adtally.llm.kneser_ney import CLASSES, ClassModels, Smoothing, fit_class_models
 from adtally.operators.joins import join_lookup
@@ -21,7 +20,6 @@ from adtally.session import written_copy
 # A longer run of letters and digits counts as several words.
 WORD = r"[\p{L}\p{N}\p{M}]{1,20}"
 SET_ASIDE_ONE_IN = 5
-MEMO_ENTRIES = 2**18
 
 # Evidence, in nats per word, is taken in proportion up to about this size and by its logarithm beyond.
 EVIDENCE_UNIT = 0.05
@@ -101,21 +99,17 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 
 def _with_log_ratio(docs: DataFrame, models: ClassModels) -> DataFrame:
     """Add the mean ``log_ratio`` of each text's words, which is null if it has none."""
-    tables = docs.sparkSession.sparkContext.broadcast(vars(models))
-    ratio = in_batches(_words(), lambda: _mean_log_ratios(ClassModels(**tables.value)), "double")
+    tables = docs.sparkSession.sparkContext.broadcast((models.order, models.entries))
+    ratio = in_batches(_words(), lambda: _mean_log_ratios(ClassModels(*tables.value)), "double")
     return docs.withColumn("log_ratio", ratio)
 
 
 def _mean_log_ratios(models: ClassModels) -> ArrayFunction:
-    letter_probabilities = lru_cache(MEMO_ENTRIES)(models.letter_probabilities)
-
-    @lru_cache(MEMO_ENTRIES)
-    def log_ratio(word: str) -> float:
-        return models.word_log_ratio(word, map(letter_probabilities, models.letter_grams(word)))
+    log_ratio = Memo(models.word_log_ratio).__getitem__
 
     def means(texts: pa.ListArray) -> pa.Array:
         words = texts.flatten().dictionary_encode()
-        ratios = np.fromiter(map(log_ratio, words.dictionary.to_pylist()), float)
+        ratios = np.fromiter(map(log_ratio, words.dictionary.to_numpy(zero_copy_only=False)), float)
         offsets = list_offsets(texts)
         sums, lengths = list_sums(ratios[words.indices.to_numpy()], offsets), np.diff(offsets)
         return pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)

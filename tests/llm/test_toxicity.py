@@ -1,6 +1,7 @@
 """The language models as distributions, and the classifier on labels that it has not seen."""
 
 import math
+from collections import Counter
 
 import pytest
 
@@ -50,7 +51,8 @@ def test_no_table_outgrows_its_bound(spark):
     words = sorted(set(prose(1, 600).split()))
     rows = [(word, 1 + 900 // (n + 1), 1 + 900 // (len(words) - n)) for n, word in enumerate(words)]
     models = fit_class_models(word_counts(spark, rows), Smoothing(contrast=0, max_entries=50))
-    assert models.own and all(len(table) < 50 for table in models.own.values())
+    sizes = Counter(table for table, *_ in models.entries)
+    assert sizes and all(size < 50 for size in sizes.values())
 
 
 def test_unseen_texts_are_classified_and_unseen_forms_of_an_insult_count_against_a_text(spark, model):
