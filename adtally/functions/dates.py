@@ -1,6 +1,6 @@
 """Calendar arithmetic on the log's dates, which are unvalidated ``yyyyMMdd`` text."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,3 +36,8 @@ def parse_day(text: str) -> int:
     if len(text) != 8:
         raise ValueError(f"{text!r} is not a date written as yyyyMMdd")
     return (datetime.strptime(text, "%Y%m%d").date() - EPOCH).days
+
+
+def format_day(day: int) -> str:
+    """A day number as a ``yyyyMMdd`` parameter."""
+    return (EPOCH + timedelta(day)).isoformat().replace("-", "")

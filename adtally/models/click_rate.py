@@ -16,9 +16,6 @@ FEATURE_SLOTS = 2**15
 # How far the log of one value's effect is believed to lie from 0 before any data is seen.
 EFFECT_SPREAD = 0.25
 LOWEST_RATE = 1e-9
-# A placement weighs at most as much as this share of all events, or this many if that is more.
-MAX_WEIGHT_SHARE = 0.005
-MAX_WEIGHT_FLOOR = 200
 
 
 def predicted_click_rates(log: DataFrame, cutoff: str) -> DataFrame:
@@ -37,14 +34,11 @@ def score_placements(history: DataFrame, placements: DataFrame) -> DataFrame:
 
     Clicks and impressions are separate log rows, so a logistic regression learns to tell one from
     the other, with the counts as weights; its odds are then clicks per impression. A ridge penalty
-    holds rare values near the overall rate, which is also what an unseen value gets. The weight of
-    a placement is limited, so that a flood of events on one does not distort all that resemble it.
+    holds rare values near the overall rate, which is also what an unseen value gets.
     """
     pv, click = (total or 0 for total in history.agg(F.sum("pv"), F.sum("click")).first())
     if pv and click:
-        most = max(MAX_WEIGHT_SHARE * (pv + click), MAX_WEIGHT_FLOOR)
-        scale = F.least(F.lit(1.0), F.try_divide(F.lit(most), F.col("pv") + F.col("click")))
-        weights = F.array(scale * F.col("pv"), scale * F.col("click"))
+        weights = F.array("pv", "click")
         examples = _with_features(history).select("features", F.posexplode(weights).alias("label", "events"))
         regression = LogisticRegression(
             weightCol="events",

@@ -3,16 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.dates import WEEK_DAYS, day_text, parse_day
-from adtally.operators.filters import dated, impressions
+from adtally.functions.dates import WEEK_DAYS, day_text, format_day, parse_day
+from adtally.operators.filters import between_dates, dated, impressions
 
 # The network's weekday pattern weighs as much as this many of an advertiser's own impressions.
 WEEKDAY_PRIOR = 150
 # How much an advertiser is believed to grow or shrink in a week before any data is seen.
 GROWTH_SPREAD = 0.12
-# A day counts for at most this multiple of what is usual for it, plus a margin for small counts.
-SPIKE_FACTOR = 3
-SPIKE_MARGIN = 10
 
 
 def weekly_forecast(log: DataFrame, first_day: str, history_weeks: int = 3) -> DataFrame:
@@ -20,8 +17,7 @@ def weekly_forecast(log: DataFrame, first_day: str, history_weeks: int = 3) -> D
 
     The forecast is the advertiser's mean week, carried forward by its weekly growth and spread over
     the days by its weekday pattern. The less data an advertiser has, the more its growth is pulled
-    towards none and its pattern towards that of the whole network. A one-day spike is cut down
-    first, so that it is not expected to come back.
+    towards none and its pattern towards that of the whole network.
 
     Returns:
         One row per advertiser with a history and day of the week, with ``actual_pv`` (0 for days
@@ -33,7 +29,8 @@ def weekly_forecast(log: DataFrame, first_day: str, history_weeks: int = 3) -> D
     history_days = history_weeks * WEEK_DAYS
     origin = parse_day(first_day) - history_days
     index, pv = F.col("index"), F.col("pv")
-    days = _daily_series(log, origin, history_days + WEEK_DAYS).withColumns(
+    recent = between_dates(log, *forecast_period(first_day, history_weeks))
+    days = _daily_series(recent, origin, history_days + WEEK_DAYS).withColumns(
         {
             "weekday": index % WEEK_DAYS,
             "week": F.floor(index / WEEK_DAYS) - (history_weeks - 1) / 2,
@@ -43,13 +40,12 @@ def weekly_forecast(log: DataFrame, first_day: str, history_weeks: int = 3) -> D
     advertiser = Window.partitionBy("advertiser_id")
     own_figures = {
         "history": F.sum("past_pv").over(advertiser),
-        "total": F.sum("usual_pv").over(advertiser),
-        "tilt": F.sum(F.col("usual_pv") * F.col("week")).over(advertiser),
-        "own_weekday": F.sum("usual_pv").over(Window.partitionBy("advertiser_id", "weekday")),
+        "total": F.sum("past_pv").over(advertiser),
+        "tilt": F.sum(F.col("past_pv") * F.col("week")).over(advertiser),
+        "own_weekday": F.sum("past_pv").over(Window.partitionBy("advertiser_id", "weekday")),
     }
     learned = (
-        days.withColumn("usual_pv", _without_spikes("past_pv"))
-        .withColumns(own_figures)
+        days.withColumns(own_figures)
         .where((index >= history_days) & (F.col("history") > 0))
         .withColumn("network_share", _network_sum("own_weekday") / _network_sum("total"))
     )
@@ -70,11 +66,10 @@ def weekly_forecast(log: DataFrame, first_day: str, history_weeks: int = 3) -> D
     )
 
 
-def _without_spikes(column: str) -> Column:
-    """A day's count, capped where it is unusual both for its weekday and for its week."""
-    medians = [F.median(column).over(Window.partitionBy("advertiser_id", c)) for c in ("weekday", "week")]
-    ceiling = SPIKE_FACTOR * F.greatest(*medians) + SPIKE_MARGIN
-    return F.when(F.col(column) > ceiling, ceiling).otherwise(F.col(column))
+def forecast_period(first_day: str, history_weeks: int) -> tuple[str, str]:
+    """The first and last date that :func:`weekly_forecast` looks at."""
+    day = parse_day(first_day)
+    return format_day(day - history_weeks * WEEK_DAYS), format_day(day + WEEK_DAYS - 1)
 
 
 def _network_sum(column: str) -> Column:
@@ -86,7 +81,6 @@ def _daily_series(log: DataFrame, origin: int, length: int) -> DataFrame:
     """Impressions per advertiser and ``index``, the days since ``origin``, with 0 for a quiet day."""
     counts = (
         dated(impressions(log, "advertiser_id").groupBy("advertiser_id", "log_date").count())
-        .where(F.col("day").between(origin, origin + length - 1))
         .groupBy("advertiser_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("day", "count"))).alias("by_day"))
     )

@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import is_click, is_impression, sums
-from adtally.operators.filters import having
+from adtally.operators.filters import complete_rows, having
 from adtally.operators.metrics import CONTACT
 from adtally.session import materialize
-from adtally.sources.layouts import LOG
 
 # Each signal's count and the opportunity that it is measured against.
 SIGNALS = {
@@ -25,8 +24,7 @@ SIGNALS = {
     "area_changes": ("extra_areas", "active_days"),
     "terminal_changes": ("extra_terminals", "active_days"),
 }
-# No device counts for more than this much opportunity, so a huge one cannot define what is normal.
-MAX_INFLUENCE = 50
+WHEREABOUTS = ("log_date", "area_id", "terminal_id")
 MIN_DISPERSION = 0.05
 FITTING_PASSES = 3
 
@@ -65,45 +63,42 @@ def device_behaviour(log: DataFrame) -> DataFrame:
     ``repeat_clicks`` are clicks after the first on one advertiser in one day. ``blind_clicks`` are
     clicks on advertisers that were never shown to the device.
     """
-    rows = having(log, "device_id").select(*LOG.names)
-    clicked = F.coalesce(is_click(), F.lit(False))
-    clicks = (
-        rows.where(clicked)
-        .distinct()
-        .groupBy(*CONTACT, "log_date")
-        .agg(F.count("*").alias("click"))
-        .select(*CONTACT, "click", F.col("click").alias("events"), F.lit(1).alias("click_days"))
+    # One scan reduces the log to what the signals tell apart. Each distinct click keeps its own row.
+    click_identity = F.when(is_click(), F.struct("id", "duration", "ad_position")).alias("click")
+    grain = materialize(
+        having(log, "device_id")
+        .groupBy(*CONTACT, *WHEREABOUTS, click_identity)
+        .agg(F.count("*").alias("rows"), F.count_if(is_impression()).alias("pv"))
     )
-    others = rows.where(~clicked).select(
-        *CONTACT, F.lit(1).alias("events"), is_impression().cast("int").alias("pv")
+    clicked = F.isnotnull("click")
+    contacts = grain.groupBy(*CONTACT).agg(
+        F.sum(F.when(clicked, 1).otherwise(F.col("rows"))).alias("events"),
+        *sums("pv"),
+        F.count("click").alias("click"),
+        F.count_distinct(F.when(clicked, F.struct("log_date"))).alias("click_days"),
     )
-    clicking = (
-        others.unionByName(clicks, allowMissingColumns=True)
-        .fillna(0)
-        .groupBy(*CONTACT)
-        .agg(*sums("events", "pv", "click", "click_days"))
+    seen = complete_rows(grain.unpivot("device_id", list(WHEREABOUTS), "field", "value")).distinct()
+    days, areas, terminals = (F.count_if(F.col("field") == name) for name in WHEREABOUTS)
+    return (
+        contacts.unionByName(seen, allowMissingColumns=True)
         .groupBy("device_id")
         .agg(
             *sums("events", "pv", "click"),
             F.sum(F.col("click") - F.col("click_days")).alias("repeat_clicks"),
             F.sum(F.when(F.col("pv") == 0, F.col("click")).otherwise(0)).alias("blind_clicks"),
+            F.greatest(days, F.lit(1)).alias("active_days"),
+            F.greatest(areas - 1, F.lit(0)).alias("extra_areas"),
+            F.greatest(terminals - 1, F.lit(0)).alias("extra_terminals"),
         )
     )
-    moving = rows.groupBy("device_id").agg(
-        F.greatest(F.count_distinct("log_date"), F.lit(1)).alias("active_days"),
-        F.greatest(F.count_distinct("area_id") - 1, F.lit(0)).alias("extra_areas"),
-        F.greatest(F.count_distinct("terminal_id") - 1, F.lit(0)).alias("extra_terminals"),
-    )
-    return clicking.join(moving, "device_id")
 
 
 def learn_norms(devices: DataFrame) -> dict[str, Norm]:
-    """Fit every signal's :class:`Norm` to the given devices, by the method of moments."""
+    """Fit every signal's :class:`Norm` to the full counts of the devices, by the method of moments."""
     moments = []
     for name, (count, opportunity) in SIGNALS.items():
-        weight = F.least(F.lit(1.0), MAX_INFLUENCE / F.col(opportunity))
-        k, n = weight * F.col(count), weight * F.col(opportunity)
-        terms = [k, n, k * k, k * n, n * n, weight * n]
+        k, n = F.col(count).cast("double"), F.col(opportunity).cast("double")
+        terms = [k, n, k * k, k * n, n * n]
         moments.append(F.array(*[F.coalesce(F.sum(term), F.lit(0.0)) for term in terms]).alias(name))
     return {name: _norm(*totals) for name, totals in devices.agg(*moments).first().asDict().items()}
 
@@ -124,7 +119,7 @@ def score_devices(devices: DataFrame, norms: dict[str, Norm]) -> DataFrame:
     )
 
 
-def _norm(k: float, n: float, kk: float, kn: float, nn: float, weighted_n: float) -> Norm:
+def _norm(k: float, n: float, kk: float, kn: float, nn: float) -> Norm:
     rate = (k + 0.5) / (n + 1)
-    beyond_chance = kk - 2 * rate * kn + rate**2 * nn - rate * weighted_n
+    beyond_chance = kk - 2 * rate * kn + rate**2 * nn - rate * n
     return Norm(rate, max(beyond_chance / (rate**2 * nn + 1), MIN_DISPERSION))

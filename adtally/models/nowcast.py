@@ -11,11 +11,13 @@ DELAY_PRIOR = 2000
 
 
 def completed_impressions(log: DataFrame, as_of: str, horizon_days: int = 7) -> DataFrame:
-    """Per advertiser, what each still open day will show ``horizon_days`` after its date.
+    """Per advertiser, what each of the last ``horizon_days`` days will show when all its rows are in.
 
     Only deliveries up to ``as_of`` are used. The days that are already closed tell which share of a
     day's impressions has arrived at each age, and an open day's count is divided by that share: the
-    chain-ladder method of claims reserving. Without closed days, counts stay as they are.
+    chain-ladder method of claims reserving. Every delay seen so far counts, however long, so the
+    estimate includes the rows that come after a day is closed. Without closed days, counts stay as
+    they are.
 
     Returns:
         ``delivered_pv`` so far, the learned ``completeness`` at the day's ``age_days``, and
@@ -27,7 +29,7 @@ def completed_impressions(log: DataFrame, as_of: str, horizon_days: int = 7) ->
         dated(counts)
         .withColumn("age_days", parse_day(as_of) - F.col("day"))
         .withColumn("delay", day_number("file_date") - F.col("day"))
-        .where(delay.between(0, F.least(age, F.lit(horizon_days))))
+        .where((age >= 0) & (delay <= age))
     )
     # A closed day has been through every age, and is evidence for each of them.
     is_closed = age >= horizon_days

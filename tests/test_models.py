@@ -17,7 +17,7 @@ from adtally.models.nowcast import completed_impressions
 from adtally.models.segments import audience_segments
 from adtally.plans import predictions
 from adtally.plans.audience import CLICK_RINGS_SQL
-from adtally.plans.sql_parts import COUNTS, DATED_LOG, real_date
+from adtally.plans.sql_parts import COUNTS, DATED_LOG
 from adtally.sources.tables import load_table
 from tests.support import assert_same_rows, event, log_frame, rows_of, run_sql, sample_data
 
@@ -73,12 +73,11 @@ def test_predicted_click_rates_beat_the_overall_rate_on_later_days(spark, sample
     assert predicted == pytest.approx(sum(row.click for row in rows), rel=0.15)
 
 
-@pytest.mark.parametrize("view_type", [1, 2])
-def test_a_flood_on_one_placement_hardly_moves_the_predictions(spark, sample_dir, view_type):
-    flood = log_frame(spark, [event(view_type=view_type)] * 16_000)
-    rows = predicted_click_rates(load_table(spark, sample_dir, "ad_log").union(flood), CUTOFF).collect()
-    [(_, later)] = select(sample_dir, f"SELECT {COUNTS} FROM {DATED_LOG} WHERE log_date >= '{CUTOFF}'")
-    assert sum(row.pv * row.predicted_rate for row in rows) == pytest.approx(later, rel=0.1)
+def test_a_large_placement_is_fitted_by_its_full_weight(spark):
+    large = [event()] * 20_000 + [event(view_type=2)] * 6000
+    small = [event(advertiser_id=str(n % 50), view_type=1 + (n < 50)) for n in range(5000)]
+    log = log_frame(spark, [*large, *small, event(log_date=CUTOFF)])
+    assert predicted_click_rates(log, CUTOFF).first().predicted_rate == pytest.approx(0.3, rel=0.03)
 
 
 def test_every_later_placement_gets_a_rate(spark, data_dir):
@@ -117,14 +116,12 @@ def test_every_advertiser_with_a_history_gets_seven_days(spark, data_dir):
     assert all(0 <= row[-1] < math.inf for row in rows)
 
 
-def test_a_spike_is_not_forecast_to_recur_but_a_new_campaign_is(spark):
-    last_week = [str(day) for day in range(20190101, 20190108)]
-    days = [str(day) for day in range(20181218, 20181232)] + last_week
-    log = [event(advertiser_id="steady", log_date=day) for day in days * 20 + days[-1:] * 5000]
-    log += [event(advertiser_id="new", log_date=day) for day in last_week * 300]
+def test_a_very_busy_day_counts_in_full_and_a_new_campaign_is_carried_on(spark):
+    log = [event(advertiser_id="once", log_date="20181227")] * 6000
+    log += [event(advertiser_id="new", log_date=str(day)) for day in range(20190101, 20190108)] * 300
     rows = weekly_forecast(log_frame(spark, log), CUTOFF).collect()
-    assert all(15 < row.forecast_pv < 60 for row in rows if row.advertiser_id == "steady")
-    assert all(200 < row.forecast_pv < 450 for row in rows if row.advertiser_id == "new")
+    assert sum(row.forecast_pv for row in rows if row.advertiser_id == "once") == pytest.approx(2000)
+    assert all(200 < row.forecast_pv < 550 for row in rows if row.advertiser_id == "new")
 
 
 def test_only_the_history_influences_the_forecast(spark, sample_dir):
@@ -137,7 +134,7 @@ def test_the_nowcast_anticipates_the_rows_that_come_later(spark):
     data_dir = sample_data("sf0.1")
     closed = f"""SELECT log_date, count(*) FROM {DATED_LOG}
         WHERE view_type = 1 AND advertiser_id IS NOT NULL AND log_date BETWEEN '20190101' AND '20190107'
-            AND {real_date('file_date')} - day BETWEEN 0 AND 7 GROUP BY ALL"""
+        GROUP BY ALL"""
     final = dict(select(data_dir, closed))
     nowcast = predictions.impression_nowcast(spark, data_dir)
     days = rows_of(nowcast.groupBy("log_date").sum("delivered_pv", "expected_pv"))
@@ -146,13 +143,19 @@ def test_the_nowcast_anticipates_the_rows_that_come_later(spark):
     assert sum(abs(final[day] - expected) for day, _, expected in days) < 0.25 * still_missing
 
 
+def test_the_nowcast_expects_rows_that_come_weeks_late(spark):
+    closed = [event(log_date="20181201", file_date=day) for day in ("20181201", "20181229")] * 1000
+    (open_day,) = completed_impressions(log_frame(spark, closed + [event()] * 100), "20190107").collect()
+    assert open_day.expected_pv == pytest.approx(200, rel=0.01)
+
+
 def test_the_nowcast_covers_the_open_days_and_uses_no_later_delivery(spark, data_dir):
     log = load_table(spark, data_dir, "ad_log")
     rows = rows_of(completed_impressions(log, "20190107"))
     assert_same_rows(rows, rows_of(completed_impressions(log.where("file_date < '20190108'"), "20190107")))
     delivered = f"""SELECT advertiser_id, log_date, DATE '2019-01-07' - day, count(*) FROM {DATED_LOG}
         WHERE view_type = 1 AND advertiser_id IS NOT NULL AND log_date >= '20190101'
-            AND file_date BETWEEN log_date AND '20190107' GROUP BY ALL"""
+            AND greatest(file_date, log_date) <= '20190107' GROUP BY ALL"""
     assert_same_rows([row[:4] for row in rows], select(data_dir, delivered))
     assert all(0 < completeness <= 1 and expected >= pv for *_, pv, completeness, expected in rows)
 
