@@ -19,3 +19,7 @@ class OutputOverlapError(JobError):
 
 class TotalsMismatchError(JobError):
     """Reports that cover the same events disagree on their totals."""
+
+
+class ChangedInputError(JobError):
+    """A file or delivery that was taken in before has come again with other contents."""

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from adtally.errors import OutputExistsError, OutputOverlapError
-from adtally.sources.filesystem import FileSystem
+from adtally.sources.filesystem import FileSystem, without_links
 from adtally.sources.text import Paths, path_list
 
 logger = logging.getLogger(__name__)
@@ -38,10 +38,9 @@ def publishing(
     try:
         yield draft
         if replace and files.exists(output):
-            kept = _hidden_sibling(files, output, "replaced")
-            files.rename(output, kept)
-            logger.info("kept the earlier %s as %s", output, kept)
-        files.rename(draft, output)
+            _swap_in(files, draft, output)
+        else:
+            files.rename(draft, output)
     except BaseException:
         files.discard(draft)
         raise
@@ -53,11 +52,22 @@ def refuse_overlap(files: FileSystem, output: str, inputs: Paths) -> None:
     target = files.canonical(output).rstrip("/") + "/"
     for pattern in path_list(inputs):
         for match in files.matches(pattern):
-            source = files.canonical(match).rstrip("/") + "/"
+            source = without_links(match).rstrip("/") + "/"
             if source.startswith(target) or target.startswith(source):
                 raise OutputOverlapError(f"the output {output} overlaps the input {match}")
 
 
+def _swap_in(files: FileSystem, draft: str, output: str) -> None:
+    kept = _hidden_sibling(files, output, "replaced")
+    files.rename(output, kept)
+    try:
+        files.rename(draft, output)
+    except BaseException:
+        files.rename(kept, output)
+        raise
+    logger.info("kept the earlier %s as %s", output, kept)
+
+
 def _hidden_sibling(files: FileSystem, path: str, kind: str) -> str:
     parent, _, name = files.absolute(path).rpartition("/")
     now = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from adtally.errors import JobError, MissingInputError
 
 HIDDEN_PREFIXES = ("_", ".")
+PATH_SEPARATOR = "\0"
 PATTERN_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -27,17 +28,32 @@ def fixed_part(pattern: str) -> str:
     return pattern[: wildcard.start()].rpartition("/")[0] if wildcard else pattern
 
 
+def without_links(absolute: str) -> str:
+    """An absolute path with its links followed, if it is a local one."""
+    scheme, _, local = absolute.partition(":")
+    return f"file:{os.path.realpath(local)}" if scheme == "file" else absolute
+
+
 class FileSystem:
     """The few name operations that Spark's readers and writers don't offer."""
 
     def __init__(self, spark: SparkSession):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._scala = getattr(spark._jvm, "scala.Predef")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
 
+    def _paths(self, statuses) -> list[str]:
+        """The paths of a listing. They leave the JVM as one text, not in several calls for each."""
+        if not statuses:
+            return []
+        paths = self._scala.genericWrapArray(self._file_util.stat2Paths(statuses))
+        return paths.mkString(PATH_SEPARATOR).split(PATH_SEPARATOR)
+
     def absolute(self, path: str) -> str:
         """``path`` with its scheme, and without ``..``, doubled or trailing slashes."""
         system, location = self._locate(path)
@@ -45,9 +61,7 @@ class FileSystem:
 
     def canonical(self, path: str) -> str:
         """One spelling for all names of a place: the absolute path, with local links followed."""
-        absolute = self.absolute(path)
-        scheme, _, local = absolute.partition(":")
-        return f"file:{os.path.realpath(local)}" if scheme == "file" else absolute
+        return without_links(self.absolute(path))
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -59,22 +73,22 @@ class FileSystem:
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(location))
+        return sorted(path.rpartition("/")[2] for path in self._paths(system.listStatus(location)))
 
     def partition_values(self, folder: str, column: str) -> list[str]:
         """The sorted values of the ``<column>=<value>`` folders inside a folder."""
         names = self.children(folder)
         return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
 
-    def matches(self, pattern: str) -> list[str]:
+    def matches(self, pattern: str, required: bool = True) -> list[str]:
         """The absolute paths that a file name, folder name or pattern stands for.
 
         A wildcard never leads to a name that starts with ``_`` or ``.``.
         """
         absolute = self.absolute(pattern)
         system, location = self._locate(absolute)
-        found = [status.getPath().toString() for status in system.globStatus(location) or ()]
-        if not found:
+        found = self._paths(system.globStatus(location))
+        if required and not found:
             raise MissingInputError(f"nothing matches the input {pattern}")
         spelled_out = set(absolute.split("/"))
         return [

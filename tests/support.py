@@ -91,6 +91,18 @@ def data_files(folder):
     return [p for p in found if all(n[0] not in "_." for n in p.relative_to(folder).parts)]
 
 
+@contextlib.contextmanager
+def unreadable(files):
+    """Corrupt files for the length of the block, to show that it does not open them."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(b"?" * len(content))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def read_text(folder):
     """The lines of a job's output in file order, with ``|`` for a tab."""
     text = "".join(path.read_bytes().decode() for path in data_files(folder))
