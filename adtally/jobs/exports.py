@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from adtally.functions.fields import breaks_line, join_fields
 from adtally.functions.measures import event_counts
 from adtally.functions.terminals import TERMINAL_CLASSES, TerminalClasses, slot_label, terminal_slot
-from adtally.operators.filters import between_dates, having
+from adtally.operators.filters import having
 from adtally.sinks.parquet import publish_table, write_partitioned
 from adtally.sinks.publish import publishing
 from adtally.sinks.rejects import write_rejected
-from adtally.sinks.text import write_lines
+from adtally.sinks.text import add_lines_by
 from adtally.sinks.versioned import VersionedTable
 from adtally.sources.layouts import LOG
-from adtally.sources.tables import SCHEMAS, read_stored
+from adtally.sources.tables import SCHEMAS, read_log_days, read_stored
 from adtally.sources.text import read_by_category
 
 
@@ -28,7 +28,7 @@ def export_log_text(
         rows = read_stored(spark, log, "ad_log")
         unwritable = breaks_line(LOG.names)
         lines = rows.where(~unwritable).withColumn("raw_line", join_fields(LOG.names, null_as))
-        write_lines(lines, draft, by=["file_date"])
+        add_lines_by(lines, draft, ["file_date"])
         write_rejected(rows.where(unwritable), draft)
 
 
@@ -69,7 +69,7 @@ def export_by_advertiser(
     Rows are regrouped first, so that a small advertiser gets one file and a large one gets many.
     """
     with publishing(spark, output, log, replace) as draft:
-        rows = having(between_dates(read_stored(spark, log, "ad_log"), start, end), "advertiser_id")
+        rows = having(read_log_days(spark, log, start, end), "advertiser_id")
         filed = rows.select(*LOG.names, advertiser_folder(F.col("advertiser_id")).alias("advertiser"))
         write_partitioned(filed, draft, "advertiser")
 

@@ -1,8 +1,11 @@
 """Taking stock of raw log files and loading them into the stored log."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.errors import ChangedInputError
 from adtally.functions.dates import day_folder
 from adtally.functions.fields import split_fields
 from adtally.operators.parsing import parse_lines
@@ -14,14 +17,17 @@ from adtally.sources.filesystem import FileSystem, fixed_part
 from adtally.sources.layouts import LOG
 from adtally.sources.tables import is_stored
 from adtally.sources.text import (
+    PIECE_FOLDER,
     Paths,
     list_files,
+    piece_name,
     read_lines,
     read_listed_files,
     unescaped,
     visible_paths,
 )
 
+FILES_PER_LOAD = 10_000
 LOADED_FILES = "_files"
 STORED_COLUMNS = (*LOG.names, "file_date", "file_name")
 STORED_SCHEMA = f"{LOG.ddl}, file_date string, file_name string, load int, day string"
@@ -45,12 +51,16 @@ def scan_log_folders(spark: SparkSession, pattern: str) -> DataFrame:
             F.sum(F.octet_length(line)).alias("byte_count"),
         )
     )
+    if is_stored(pattern):
+        return counts
     root = fixed_part(FileSystem(spark).absolute(pattern))
     below_root = F.substr(unescaped(F.col("folder")), F.lit(len(root) + 2))
+    own_folder = piece_name(F.col("folder"), PIECE_FOLDER)
+    bare_name = F.regexp_replace("file_name", COMPRESSION_SUFFIX, "")
     return counts.withColumns(
         {
-            "folder": F.col("folder") if is_stored(pattern) else below_root,
-            "file_name": F.regexp_replace("file_name", COMPRESSION_SUFFIX, ""),
+            "folder": F.coalesce(own_folder, below_root),
+            "file_name": F.when(own_folder.isNull(), bare_name).otherwise(F.col("file_name")),
         }
     )
 
@@ -64,33 +74,47 @@ def write_folder_scan(spark: SparkSession, pattern: str, output: str, *, replace
 def ingest_log(spark: SparkSession, source: Paths, table: str, *, strict: bool = False) -> int:
     """Add the log files that the stored log does not hold yet, and return how many there were.
 
-    Each call publishes one folder, ``load=<n>``, with its rows by day, its bad lines and the names
-    of its files. Rows and names appear together, so a call can be repeated after any failure, and
-    a file that was loaded is not even opened again. ``file_date`` is the first run of eight digits
-    in the file's name, or ``''``. The result serves as the ``ad_log`` table of every other job.
+    Every 10,000 files become one folder, ``load=<n>``, with their rows by day, their bad lines and
+    their names. Rows and names appear together, so a call can be repeated after any failure, and a
+    file that was loaded is not even opened again. If its length has changed since, the call fails.
+    ``file_date`` is the first run of eight digits in the file's name, or ``''``. The result serves
+    as the ``ad_log`` table of every other job.
     """
     files = FileSystem(spark)
     refuse_overlap(files, table, source)
     files.make_folder(table)
-    loads = files.partition_values(table, "load")
-    new_files = list_files(spark, source).distinct()
-    if loads:
-        lists = visible_paths(spark, f"{table}/load=*/{LOADED_FILES}/*.parquet")
-        loaded = spark.read.schema(new_files.schema).parquet(*lists)
-        new_files = new_files.join(loaded, "uri", "left_anti")
-    new_files = materialize(new_files)
-    # No more names than Spark already holds to plan a scan of the source.
-    uris = [row.uri for row in new_files.collect()]
-    if not uris:
-        return 0
-
-    parsed = parse_lines(read_listed_files(spark, uris), LOG).withColumns(
-        {"file_date": F.regexp_extract("file_name", "[0-9]{8}", 0), "day": day_folder("log_date")}
+    number, count = max(map(int, files.partition_values(table, "load")), default=-1) + 1, 0
+    new_files = _unloaded_files(spark, source, table)
+    # No load is published before all are written, so a bad line in strict mode leaves none.
+    with ExitStack() as drafts:
+        while batch := new_files.orderBy("uri").limit(FILES_PER_LOAD).collect():
+            draft = drafts.enter_context(publishing(spark, f"{table}/load={number}"))
+            parsed = parse_lines(read_listed_files(spark, batch), LOG).withColumns(
+                {"file_date": F.regexp_extract("file_name", "[0-9]{8}", 0), "day": day_folder("log_date")}
+            )
+            write_screened(parsed, STORED_COLUMNS, draft, "day", strict)
+            in_batch = F.col("uri") <= batch[-1].uri
+            new_files.where(in_batch).write.parquet(f"{draft}/{LOADED_FILES}")
+            new_files, number, count = new_files.where(~in_batch), number + 1, count + len(batch)
+    return count
+
+
+def _unloaded_files(spark: SparkSession, source: Paths, table: str) -> DataFrame:
+    offered = list_files(spark, source).distinct()
+    if not FileSystem(spark).partition_values(table, "load"):
+        return materialize(offered)
+    lists = visible_paths(spark, f"{table}/load=*/{LOADED_FILES}/*.parquet")
+    loaded = spark.read.schema(offered.schema).parquet(*lists).select(
+        "uri", F.struct("length").alias("loaded")
     )
-    with publishing(spark, f"{table}/load={max(map(int, loads), default=-1) + 1}") as draft:
-        write_screened(parsed, STORED_COLUMNS, draft, "day", strict)
-        new_files.write.parquet(f"{draft}/{LOADED_FILES}")
-    return len(uris)
+    compared = offered.join(loaded, "uri", "left")
+    differing = materialize(compared.where(F.isnull("loaded") | (F.col("loaded.length") != F.col("length"))))
+    if changed := differing.where(F.isnotnull("loaded")).first():
+        raise ChangedInputError(
+            f"{changed.uri} was loaded with {changed.loaded.length} bytes and now has {changed.length};"
+            " deliver further lines in a file of their own"
+        )
+    return differing.drop("loaded")
 
 
 def read_ingested(spark: SparkSession, table: str, log_date: str | None = None) -> DataFrame:

@@ -2,19 +2,56 @@
 
 Rows keep their order: a sorted DataFrame gives files that, taken in name order, are sorted too.
 The path must be new; :func:`adtally.sinks.publish.publishing` supplies one and handles replacing.
+
+Readers drop a byte order mark at the start of a file. A file whose first line starts with that
+character therefore gets one more, so that the line is read back whole.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.fields import breaks_line, join_fields
+from adtally.operators.ordering import POSITION_MASK
+from adtally.sources.text import PIECE_FILE, PIECE_FOLDER
+
+BYTE_ORDER_MARK = "\ufeff"
+ONE_FILE_PER_TASK = {"maxRecordsPerFile": "0"}
+
+
+def write_lines(lines: DataFrame, path: str, file_prefix: str = "part") -> None:
+    """Write the ``raw_line`` column unchanged."""
+    line = F.col("raw_line")
+    opens_file = F.monotonically_increasing_id().bitwiseAND(POSITION_MASK) == 0
+    marked = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line))
+    writer = lines.select(marked.otherwise(line)).write.options(**ONE_FILE_PER_TASK)
+    writer.option("mapreduce.output.basename", file_prefix).text(path)
+
+
+def add_lines_by(lines: DataFrame, path: str, by: Sequence[str], compression: str = "none") -> None:
+    """Add the ``raw_line`` column to a folder for each value of ``by``, unchanged but in no order."""
 
+    def add(some: DataFrame) -> None:
+        some.write.mode("append").options(**ONE_FILE_PER_TASK).partitionBy(*by).text(path, compression)
 
-def write_lines(lines: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Write the ``raw_line`` column unchanged; with ``by``, in a folder per value and in no order."""
-    lines.select(*by, "raw_line").write.partitionBy(*by).text(path)
+    lines = lines.select(*by, "raw_line")
+    has_mark = F.col("raw_line").startswith(BYTE_ORDER_MARK)
+    add(lines.where(~has_mark))
+    if not (rare := lines.where(has_mark)).isEmpty():
+        flagged = rare.withColumn("is_first", F.lit(False))
+        in_order = flagged.mapInArrow(_mark_first_lines, flagged.schema)
+        add(in_order.sortWithinPartitions(*by, F.desc("is_first")).drop("is_first"))
+
+
+def add_files_in_pieces(lines: DataFrame, path: str, compression: str = "none") -> None:
+    """Store lines as text that is read back under their ``folder`` and ``file_name``, whatever those are.
+
+    Each task writes its own piece of a file, so nothing is shuffled and a huge file is not one task.
+    """
+    named = lines.withColumns({PIECE_FOLDER: F.hex("folder"), PIECE_FILE: F.hex("file_name")})
+    add_lines_by(named, path, [PIECE_FOLDER, PIECE_FILE], compression)
 
 
 def write_tsv(rows: DataFrame, path: str, null_as: str = "", file_prefix: str = "part") -> None:
@@ -26,8 +63,7 @@ def write_tsv(rows: DataFrame, path: str, null_as: str = "", file_prefix: str =
         null_as: The text that stands for a null.
         file_prefix: What the name of every file starts with.
     """
-    lines = rows.select(_line(rows, rows.columns, null_as))
-    lines.write.option("mapreduce.output.basename", file_prefix).text(path)
+    write_lines(rows.select(_line(rows, rows.columns, null_as)), path, file_prefix)
 
 
 def write_by_category(rows: DataFrame, path: str, column: str, null_as: str = "") -> None:
@@ -43,8 +79,21 @@ def write_by_category(rows: DataFrame, path: str, column: str, null_as: str = ""
     grouped.select(column, _line(rows, fields, null_as)).write.partitionBy(column).text(path)
 
 
+def _mark_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give a task's first line for each folder a further byte order mark, and set its ``is_first``."""
+    opened = set()
+    for batch in batches:
+        rows = batch.to_pylist()
+        for row in rows:
+            *folder, line, _ = row.values()
+            if tuple(folder) not in opened:
+                opened.add(tuple(folder))
+                row.update(raw_line=BYTE_ORDER_MARK + line, is_first=True)
+        yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+
 def _line(rows: DataFrame, fields: Sequence[str], null_as: str) -> Column:
     line = join_fields(fields, null_as)
     texts = [name for name, data_type in rows.dtypes if name in fields and data_type == "string"]
     failure = F.raise_error(F.concat(F.lit("a value holds a tab or a line end: "), line))
-    return F.when(breaks_line(texts), failure).otherwise(line).alias("value")
+    return F.when(breaks_line(texts), failure).otherwise(line).alias("raw_line")

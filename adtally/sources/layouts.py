@@ -49,6 +49,9 @@ TERMINAL_LOG = LOG.up_to("view_type")
 
 DAILY_REPORT = Layout.of("log_date string, pv bigint, click bigint, click_rate float")
 TERMINAL_REPORT = Layout.of("terminal_type string, pv bigint, click bigint")
+PERIOD_REPORT = Layout.of(
+    "advertiser_id string, pv bigint, click bigint, click_rate float, user_count bigint, day_count bigint"
+)
 WORD_COUNTS = Layout.of("word string, n bigint")
 
 AREA_TRAFFIC = Layout.of("log_date string, area_id string, pv bigint, click bigint")

@@ -10,20 +10,25 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.fields import TAB
+from adtally.functions.fields import TAB, split_fields
 from adtally.sources.tables import is_stored, read_stored, table_path
 from adtally.sources.text import VISIBLE_FILES, read_lines, visible_paths
 
 LINES_PER_BATCH = 50_000
 
 
-def read_lookup(spark: SparkSession, path: str, member: str | None = None) -> DataFrame:
-    """Read a ``member`` of a zip archive, a table whose path ends in ``.parquet``, or else text."""
+def read_lookup(
+    spark: SparkSession, path: str, member: str | None = None, empty_names: bool = False
+) -> DataFrame:
+    """Read a ``member`` of a zip archive, a table whose path ends in ``.parquet``, or else text.
+
+    A line with nothing but tabs after its id has no name. With ``empty_names``, its name is ``''``.
+    """
     if member is not None:
-        return read_zipped_lookup(spark, path, member)
+        return read_zipped_lookup(spark, path, member, empty_names)
     if is_stored(path):
         return _stored_entries(spark, path)
-    return _text_entries(read_lines(spark, path))
+    return _text_entries(read_lines(spark, path), empty_names)
 
 
 def load_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +36,7 @@ def load_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_entries(spark, table_path(data_dir, "area_info"))
 
 
-def read_zipped_lookup(spark: SparkSession, path: str, member: str) -> DataFrame:
+def read_zipped_lookup(spark: SparkSession, path: str, member: str, empty_names: bool = False) -> DataFrame:
     """Read the lookup from the member with exactly this name; an archive without it is an error.
 
     A zip member can only be inflated from its start, so each archive is one task. Ship a large
@@ -68,12 +73,13 @@ def read_zipped_lookup(spark: SparkSession, path: str, member: str) -> DataFrame
         .mapInArrow(inflate, "folder string, line_no bigint, raw_line string")
         .withColumns({"file_name": F.lit(member), "place": F.struct("folder", "line_no")})
     )
-    return _text_entries(lines)
+    return _text_entries(lines, empty_names)
 
 
-def _text_entries(lines: DataFrame) -> DataFrame:
-    fields = F.split("raw_line", TAB, 3)
-    return _checked(lines.withColumns({"area_id": F.get(fields, 0), "area_name": F.get(fields, 1)}))
+def _text_entries(lines: DataFrame, empty_names: bool) -> DataFrame:
+    fields = F.split("raw_line", TAB, 3) if empty_names else split_fields(F.col("raw_line"))
+    area_id = F.substring_index("raw_line", TAB, 1)
+    return _checked(lines.withColumns({"area_id": area_id, "area_name": F.get(fields, 1)}))
 
 
 def _stored_entries(spark: SparkSession, path: str) -> DataFrame:

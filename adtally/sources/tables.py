@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adtally.functions.dates import UNDATED
+from adtally.operators.filters import between_dates
 from adtally.sources.filesystem import HIDDEN_PREFIXES
 from adtally.sources.layouts import AREA_TRAFFIC, AREA_USERS, LOG, Layout
 
@@ -47,6 +49,24 @@ def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_stored(spark, table_path(data_dir, table), table)
 
 
+def read_log_days(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
+    """The stored log's rows whose ``log_date``, as text, lies from ``start`` to ``end``.
+
+    If the log is stored by day, no file of another day is opened. The undated rows are always
+    looked at, because a damaged date such as ``"20190103 "`` can be in range as text.
+    """
+    # In a log that has no day folders, the column is null.
+    rows = spark.read.schema(f"{SCHEMAS['ad_log']}, day string").parquet(path)
+    day = F.col("day")
+    opened = rows.where(day.isNull() | (day == UNDATED) | day.between(start, end))
+    return between_dates(_table_rows(opened, "ad_log"), start, end)
+
+
+def load_log_days(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
+    """:func:`read_log_days` for the log of a data folder."""
+    return read_log_days(spark, table_path(data_dir, "ad_log"), start, end)
+
+
 def load_area_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Read the traffic feed and the user-count feed of a data folder."""
     return load_table(spark, data_dir, "area_traffic"), load_table(spark, data_dir, "area_audience")

@@ -3,18 +3,21 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.operators.parsing import parse_area_feeds, parse_lines, require_sound
-from adtally.sources.filesystem import FileSystem, fixed_part, literal_pattern
+from adtally.sources.filesystem import HIDDEN_PREFIXES, FileSystem, fixed_part, literal_pattern
 from adtally.sources.layouts import USER_FILE_PREFIX, Layout
 from adtally.sources.tables import LINE_TABLE, arrival_options, finished_uploads, is_stored, no_rows
 
 Paths = str | Sequence[str]
 
 VISIBLE_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "[!_.]*"}
+# A file may be stored in pieces, as <folder_hex=…>/<file_hex=…>/*, with both names in hexadecimal.
+# Such a name need not be legal in the file system, and can't be taken for a format or compression.
+PIECE_FOLDER, PIECE_FILE = "folder_hex", "file_hex"
 
 
 def path_list(paths: Paths) -> list[str]:
@@ -33,13 +36,15 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read plain or compressed files, given as files, folders or patterns, one row per line.
 
     Files and folders whose name starts with ``_`` or ``.`` are unfinished uploads and are skipped.
-    Paths that end in ``.parquet`` are archives of such files: tables with one row for each line.
+    A path or pattern that is given with the ending ``.parquet`` stands for archives of such files:
+    tables with one row for each line. A file stored in pieces is read under its own name.
 
     Returns:
         ``folder`` (a URI), ``file_name``, ``raw_line`` and ``place``. Sorting by ``place`` gives
         the files in name order and their lines in file order, however the files were split.
     """
-    return _read_found(spark, visible_paths(spark, paths))
+    texts, archives = (visible_paths(spark, given) for given in _by_format(paths))
+    return _read_found(spark, texts, archives)
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -50,18 +55,28 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
         # Spark skips hidden folders that it finds by listing, but not those that a wildcard matches.
         depth = sum(name != "" for name in root.split("/"))
         text = text.where(~F.col("_metadata.file_path").rlike(rf"\A([^/]+/+){{{depth},}}[_.]"))
-    return text.select(*_line_columns())
+    return _visible_pieces(text).select(*_line_columns())
 
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The ``uri`` of every non-empty file that :func:`read_lines` would read. None is opened."""
+    """Every non-empty file that :func:`read_lines` would read: ``uri``, ``length`` and ``is_archive``."""
     reader = spark.read.format("binaryFile").options(**VISIBLE_FILES)
-    return reader.load(visible_paths(spark, paths)).select(F.col("_metadata.file_path").alias("uri"))
+    uri = F.col("_metadata.file_path").alias("uri")
+    texts, archives = (
+        _visible_pieces(reader.load(visible_paths(spark, given))).select(
+            uri, "length", F.lit(is_archive).alias("is_archive")
+        )
+        for is_archive, given in zip((False, True), _by_format(paths), strict=True)
+    )
+    return texts.union(archives)
 
 
-def read_listed_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """:func:`read_lines` for exactly the given files of :func:`list_files`."""
-    return _read_found(spark, [literal_pattern(unquote(uri)) for uri in uris])
+def read_listed_files(spark: SparkSession, listed: Sequence[Row]) -> DataFrame:
+    """:func:`read_lines` for exactly the given rows of :func:`list_files`."""
+    texts, archives = [], []
+    for file in listed:
+        (archives if file.is_archive else texts).append(literal_pattern(unquote(file.uri)))
+    return _read_found(spark, texts, archives)
 
 
 def read_tsv(
@@ -98,16 +113,34 @@ def unescaped(uri: Column) -> Column:
     return F.when(uri.contains("%"), decoded).otherwise(uri)
 
 
-def _read_found(spark: SparkSession, paths: list[str]) -> DataFrame:
-    lines = _read_text(spark, [path for path in paths if not is_stored(path)])
-    archives = [path for path in paths if is_stored(path)]
+def piece_name(uri: Column, level: str) -> Column:
+    """The name that a URI spells in a ``PIECE_FOLDER`` or ``PIECE_FILE`` folder; null if it has none."""
+    digits = F.substring_index(F.substring_index(uri, f"/{level}=", -1), "/", 1)
+    return F.when(uri.contains(f"/{level}="), F.unhex(digits).cast("string"))
+
+
+def _by_format(paths: Paths) -> tuple[list[str], list[str]]:
+    """The paths that stand for text, and those that stand for archives."""
+    given = path_list(paths)
+    return [path for path in given if not is_stored(path)], [path for path in given if is_stored(path)]
+
+
+def _visible_pieces(files: DataFrame) -> DataFrame:
+    for level in (PIECE_FOLDER, PIECE_FILE):
+        for prefix in HIDDEN_PREFIXES:
+            files = files.where(~F.col("_metadata.file_path").contains(f"/{level}={ord(prefix):X}"))
+    return files
+
+
+def _read_found(spark: SparkSession, texts: list[str], archives: list[str]) -> DataFrame:
+    lines = _read_text(spark, texts)
     return lines.unionByName(_read_archives(spark, archives)) if archives else lines
 
 
 def _read_text(spark: SparkSession, paths: list[str]) -> DataFrame:
     sequence = F.monotonically_increasing_id().alias("sequence")
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", sequence).alias("place")
-    return spark.read.options(**VISIBLE_FILES).text(paths).select(*_line_columns(), place)
+    return _visible_pieces(spark.read.options(**VISIBLE_FILES).text(paths)).select(*_line_columns(), place)
 
 
 def _read_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -126,6 +159,6 @@ def _line_columns() -> list[Column]:
     folder = F.substr(path.cast("binary"), F.lit(1), F.octet_length(path) - F.octet_length(name) - 1)
     return [
         folder.cast("string").alias("folder"),
-        unescaped(name).alias("file_name"),
+        F.coalesce(piece_name(path, PIECE_FILE), unescaped(name)).alias("file_name"),
         F.col("value").alias("raw_line"),
     ]

@@ -24,8 +24,8 @@ NAMES = ["广东", "Same", "Same", " padded ", "null", "", '"quoted"', "ａ", "
 MEASURES = [1, 0, 0, 2, 3, 25, -4, 2**24 + 1, 2**31, 2**40 + 1, None]
 VIEW_TYPE_TEXTS = ["01", "+1", "+2", "-0", "x", "1.0", " 1", "2 ", "2147483648", "-2147483648", "１", "+"]
 NUMBER_TEXTS = ["+4", "007", "-0", "1,204", "3.0", " 5", "", "9223372036854775808", "７"]
-WORDS = ["a", "A", "", "", " ", "a b", "é", "é", "词", "ａ", "😀", "\x85", " ", '"', "\\"]
-FOLDERS = ["edge_0", "edge 1", "edge+%2", "x=1", "sum_user_count_inbox"]
+WORDS = ["\ufeffa", "A", "a", "", " ", "a b", "é", "é", "词", "ａ", "😀", "\x85", " ", '"', "\\"]
+FOLDERS = ["edge_0", "edge: 1", "edge+%2", "x=1.parquet", "sum_user_count_inbox"]
 
 
 def write(folder, size=1500):
@@ -35,13 +35,13 @@ def write(folder, size=1500):
         "ad_log": draw.log(size),
         "ad_log_lines": draw.filed(
             [draw.damaged(row[:9], 6, VIEW_TYPE_TEXTS) for row in draw.log(size)],
-            ["ad_20190107.txt", "ad_20181231.txt", "ad [2]+%41.txt", "_ad_20190107.txt", ".ad.tmp"],
+            ["ad_20190107.txt", "ad_20181231.txt", "a:d [2]+%41.gz", "_ad_20190107.txt", ".ad.tmp"],
         ),
         "area_feed_lines": draw.filed(
             [draw.damaged(row, 2, NUMBER_TEXTS) for row in draw.feed(size // 3, 2)],
-            ["sum_user_count_1.txt", "part-r-00000", "Sum_User_Count", "old_sum_user_count", "_a=b"],
+            ["sum_user_count_1.txt", "part:0.gz", "Sum_User_Count", "old_sum_user_count", "_a=b"],
         ),
-        "word_lines": draw.filed([draw.text("\t") for _ in range(size)], ["w1", "w2.txt", "_w3"]),
+        "word_lines": draw.filed([draw.text("\t") for _ in range(size)], ["w1", "w:2.parquet", "_w3"]),
         "area_traffic": [row for row in draw.feed(size // 4, 2) if row[1] != "3"],
         "area_audience": [row for row in draw.feed(size // 5, 1) if row[1] != "9"],
         "area_info": [(7 * n, draw.choice(AREAS), draw.choice(NAMES)) for n in range(size // 75)],

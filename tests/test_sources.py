@@ -62,6 +62,11 @@ def test_file_and_folder_names_come_back_exactly(spark, tmp_path):
     assert rows_of(origin) == [(f"file:{tmp_path}/edge [1]+%", "a b+%41{x}.txt")]
 
 
+def test_a_wildcard_does_not_turn_text_into_an_archive(spark, tmp_path):
+    write_text(tmp_path / "x.parquet" / "ad.txt", ["text"])
+    assert texts(spark, f"{tmp_path}/*") == ["text"]
+
+
 def test_place_orders_the_lines_of_a_file_that_is_read_in_pieces(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     lines = [str(n * 7919 % 1000) for n in range(1000)]
@@ -109,14 +114,15 @@ def test_only_the_start_of_the_base_name_decides_a_feed_files_side(spark, tmp_pa
     assert read_tagged(spark, str(tmp_path), prefix="b").where("flag = '1'").first().file_name == "b"
 
 
-LOOKUP = ["12|old", "11|广东", "12| 北京 |ignored", "12", "", "012|null", "13|"]
-LOOKUP_NAMES = {"11": "广东", "12": " 北京 ", "012": "null", "13": ""}
+LOOKUP = ["12|old", "11|广东", "12| 北京 |ignored", "12", "", "012|null", "12|"]
+LOOKUP_NAMES = {"11": "广东", "12": " 北京 ", "012": "null"}
 
 
 def test_the_last_sound_lookup_line_wins(spark, tmp_path):
     entries = read_lookup(spark, write_text(tmp_path / "areas.txt", LOOKUP))
     assert names(entries) == LOOKUP_NAMES
-    assert rows_of(entries.where("problem = 'no_name'").select("raw_line")) == [("12",), ("",)]
+    assert rows_of(entries.where("problem = 'no_name'").select("raw_line")) == [("12",), ("",), ("12\t",)]
+    assert names(read_lookup(spark, f"{tmp_path}/areas.txt", empty_names=True)) == LOOKUP_NAMES | {"12": ""}
 
 
 def test_a_stored_lookup_goes_by_line_number_not_by_storage_order(spark, tmp_path):
