@@ -1,19 +1,19 @@
 """Keeping stored tables up to date from daily deliveries: the log rows of one ``file_date``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.errors import MissingInputError
+from adtally.errors import ChangedInputError, MissingInputError
 from adtally.functions.dates import day_folder, parse_day
 from adtally.functions.measures import event_counts, sums
-from adtally.operators.filters import between_dates, dated
+from adtally.operators.filters import between_dates, dated, with_view_type
 from adtally.operators.metrics import area_metrics, with_click_rate
-from adtally.session import materialize
 from adtally.sinks.rejects import write_rejected
-from adtally.sinks.versioned import PART, VersionedTable, parts_of
+from adtally.sinks.versioned import PART, MergeRule, VersionedTable
 from adtally.sources.layouts import LOG
+from adtally.sources.tables import read_log_days
 
-EVENT_PRECEDENCE = ("file_date", *LOG.names[1:])
+LAST_DELIVERY_WINS = MergeRule(["id"], ["file_date", *LOG.names[1:]], smallest=["first_file_date"])
 
 
 def upsert_events(deliveries: DataFrame, table: str) -> DataFrame:
@@ -23,34 +23,14 @@ def upsert_events(deliveries: DataFrame, table: str) -> DataFrame:
     is when the id was first delivered. Deliveries may come in any order, grouping or number of
     times. Rows without an id go to ``_rejected`` in the new version's folder.
 
-    An id stays for good in the part of the delivery that first stored it. A merge looks at the id
-    column of the whole table, but rewrites only the parts that gain or correct an event.
+    A merge writes only the delivered ids and does not look the stored ones up, so it costs about
+    what its deliveries cost.
     """
     stored = VersionedTable(deliveries.sparkSession, table)
     has_id = F.coalesce(F.col("id") != "", F.lit(False))
-    offered = deliveries.where(has_id).select(
-        *LOG.names,
-        "file_date",
-        F.col("file_date").alias("first_file_date"),
-        day_folder("file_date").alias(PART),
-    )
-    touched = []
-    if stored.exists():
-        offered_ids = offered.select("id").distinct()
-        corrected = stored.read_parts(offered.schema).join(offered_ids, "id", "left_semi")
-        touched = parts_of(corrected.select(PART).unionByName(offered.select(PART)))
-    known = stored.read_parts(offered.schema, touched).withColumnRenamed(PART, "home")
-    merged = (
-        known.unionByName(offered.drop(PART), allowMissingColumns=True)
-        .groupBy("id")
-        .agg(
-            F.max(F.struct(*EVENT_PRECEDENCE)).alias("current"),
-            F.min("first_file_date").alias("first_file_date"),
-            F.coalesce(F.max("home"), day_folder(F.min("first_file_date"))).alias(PART),
-        )
-        .select("*", "current.*")
-    )
-    with stored.updating(merged.select(*offered.columns)) as version:
+    first_file_date = F.col("file_date").alias("first_file_date")
+    offered = deliveries.where(has_id).select(*LOG.names, "file_date", first_file_date)
+    with stored.merging(offered, LAST_DELIVERY_WINS) as version:
         write_rejected(deliveries.where(~has_id), version)
     return stored.read()
 
@@ -58,15 +38,18 @@ def upsert_events(deliveries: DataFrame, table: str) -> DataFrame:
 def update_advertiser_report(deliveries: DataFrame, table: str) -> DataFrame:
     """Add new deliveries to the stored report per advertiser and day, and return that report.
 
-    Late events count under their own day. The report is stored together with the list of the
-    deliveries it covers; one that is offered again is skipped in the scan and not counted twice.
+    Late events count under their own day. The report is stored together with the number of events
+    in each delivery that it covers. One that is offered again is not counted twice, and if its
+    number has changed, the call fails rather than leave the report wrong.
     """
     stored = VersionedTable(deliveries.sparkSession, table)
-    keys = ["advertiser_id", "log_date"]
-    covered = stored.notes().get("deliveries", [])
-    new_rows = deliveries.where(~F.col("file_date").isin(covered) & F.isnotnull("view_type"))
-    counts = materialize(new_rows.groupBy(*keys, "file_date").agg(*event_counts()))
-    added = [row.file_date for row in counts.select("file_date").distinct().collect()]
+    keys, events = ["advertiser_id", "log_date"], with_view_type(deliveries)
+    covered = stored.notes().get("deliveries", {})
+    offered = dict(events.groupBy("file_date").count().collect())
+    if changed := sorted(day for day, size in offered.items() if covered.get(day, size) != size):
+        raise ChangedInputError(f"the deliveries {changed} were counted with other rows; rebuild the report")
+    added = sorted(offered.keys() - covered.keys())
+    counts = events.where(F.col("file_date").isin(added)).groupBy(*keys, "file_date").agg(*event_counts())
     if added or not stored.exists():
         additions = counts.withColumnRenamed("file_date", "last_file_date")
         totals = (
@@ -78,7 +61,7 @@ def update_advertiser_report(deliveries: DataFrame, table: str) -> DataFrame:
         report = with_click_rate(totals).select(
             *keys, "pv", "click", "click_rate", "last_file_date", F.lit("all").alias(PART)
         )
-        stored.update(report, notes={"deliveries": sorted(covered + added)})
+        stored.update(report, notes={"deliveries": covered | offered})
     return stored.read()
 
 
@@ -109,6 +92,11 @@ def backfill_area_metrics(log: DataFrame, table: str, *, start: str, end: str) -
     return stored.read()
 
 
+def backfill_from_stored_log(spark: SparkSession, log: str, table: str, *, start: str, end: str) -> DataFrame:
+    """Recount a range of days of the stored area report, opening only those days of the log."""
+    return backfill_area_metrics(read_log_days(spark, log, start, end), table, start=start, end=end)
+
+
 def _area_days(log: DataFrame, restated: bool) -> DataFrame:
     days = dated(area_metrics(log)).drop("day")
     return days.withColumns({"restated": F.lit(restated), PART: F.col("log_date")})

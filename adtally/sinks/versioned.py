@@ -1,10 +1,12 @@
 """A Parquet table that can be updated while it is being read."""
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.errors import MissingInputError
@@ -16,6 +18,28 @@ from adtally.sources.tables import no_rows
 PART = "part"
 CONTENTS = "_contents.json"
 READABLE_VERSIONS = 3
+# Each layer of a table is more than this many times as large as the next.
+LAYER_RATIO = 2
+
+
+@dataclass(frozen=True)
+class MergeRule:
+    """How the rows of a key become one, in whichever order and however often they come.
+
+    Attributes:
+        precedence: The columns that are taken from the row that is greatest by them.
+        smallest: The columns that keep their smallest value.
+    """
+
+    keys: Sequence[str]
+    precedence: Sequence[str]
+    smallest: Sequence[str] = ()
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        minima = [F.min(column).alias(column) for column in self.smallest]
+        merged = rows.groupBy(*self.keys).agg(F.max(F.struct(*self.precedence)).alias("current"), *minima)
+        return merged.select("*", "current.*").select(*rows.columns)
 
 
 class VersionedTable:
@@ -50,7 +74,9 @@ class VersionedTable:
         contents = self._contents()
         if not contents:
             raise MissingInputError(f"nothing has been stored at {self.path} yet")
-        return self.read_parts(StructType.fromJson(contents["schema"])).drop(PART)
+        rows = self.read_parts(StructType.fromJson(contents["schema"])).drop(PART)
+        notes = contents["notes"]
+        return MergeRule(**notes["rule"]).apply(rows) if len(notes.get("layers", ())) > 1 else rows
 
     def read_parts(self, schema: StructType, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows of some or all parts, in the given schema; none for a new table."""
@@ -90,6 +116,30 @@ class VersionedTable:
         self._written[version] = {version, *parts.values()}
         self._discard_own_outdated_versions()
 
+    def merge(self, changes: DataFrame, rule: MergeRule, notes: Mapping[str, Any] | None = None) -> None:
+        """Add changed rows at about the cost of writing them, however large the table is.
+
+        They become a part of their own, a layer, and :meth:`read` merges the layers by ``rule``.
+        Layers that are not much larger are folded into the new one, so a table has logarithmically
+        many and a row is rewritten logarithmically often. ``changes`` are read twice.
+        """
+        with self.merging(changes, rule, notes):
+            pass
+
+    @contextmanager
+    def merging(
+        self, changes: DataFrame, rule: MergeRule, notes: Mapping[str, Any] | None = None
+    ) -> Iterator[str]:
+        """:meth:`merge`, giving the block the new version's folder before it is published."""
+        sizes, size = self.notes().get("layers", []), changes.count()
+        while sizes and sizes[-1] <= LAYER_RATIO * size:
+            size += sizes.pop()
+        folded = set(self.parts()) - {f"layer-{number}" for number in range(len(sizes))}
+        rows = rule.apply(self.read_parts(changes.schema, folded).unionByName(changes))
+        own_notes = {**(notes or {}), "layers": [*sizes, size], "rule": asdict(rule)}
+        with self.updating(rows.withColumn(PART, F.lit(f"layer-{len(sizes)}")), own_notes, folded) as draft:
+            yield draft
+
     def outdated_folders(self) -> list[str]:
         """The part folders that later updates have superseded, which an operator may remove."""
         # Listed first, so that a version published meanwhile is not taken for an outdated one.

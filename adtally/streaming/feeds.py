@@ -11,7 +11,7 @@ from adtally.operators.filters import advertiser_lines, dated, having, impressio
 from adtally.operators.joins import join_lookup
 from adtally.operators.metrics import CONTACT
 from adtally.session import cached
-from adtally.sinks.versioned import PART
+from adtally.sinks.versioned import PART, parts_of
 from adtally.sources.layouts import LOG, Layout
 from adtally.sources.text import read_by_category
 from adtally.streaming.outputs import (
@@ -20,6 +20,7 @@ from adtally.streaming.outputs import (
     append_unseen,
     checkpoint_path,
     for_each_update,
+    read_batch_parts,
     read_batches,
 )
 from adtally.streaming.runtime import first_arrivals, is_new_group, start, with_arrival
@@ -88,14 +89,15 @@ def feed_confirmed_clicks(
 
     def confirm(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            append_batch(having(batch, "id"), click_folder, number)
+            new_clicks = having(batch, "id").withColumn(PART, day_text("day"))
+            append_batch(new_clicks, click_folder, number)
             click_day = F.explode(F.sequence("day", F.col("day") + lag_days)).alias("day")
             covered = batch.where(F.isnull("id")).select(*CONTACT, click_day)
-            days = [row.day for row in covered.select("day").distinct().collect()]
-            clicks = read_batches(spark, click_folder, batch.schema).where(F.col("day").isin(days))
+            days = parts_of(covered.withColumn(PART, day_text("day")))
+            clicks = read_batch_parts(spark, click_folder, new_clicks.schema, days)
             confirmed = (
                 join_lookup(clicks, covered.distinct(), covered.columns, "inner")
-                .withColumns({"log_date": day_text("day"), PART: day_text("day")})
+                .withColumn("log_date", F.col(PART))
                 .select(*CONFIRMED_CLICK.names, PART)
             )
             append_unseen(spark, confirmed, f"{output}/{ROWS}", number)

@@ -13,9 +13,11 @@ from pyspark.sql.types import StructType
 
 from adtally.operators.metrics import last_per_key
 from adtally.session import cached
+from adtally.sinks.parquet import write_partitioned
 from adtally.sinks.publish import publishing
-from adtally.sinks.versioned import PART, VersionedTable, parts_of
-from adtally.sources.filesystem import FileSystem
+from adtally.sinks.versioned import PART, MergeRule, VersionedTable, parts_of
+from adtally.sources.filesystem import FileSystem, literal_pattern
+from adtally.sources.tables import no_rows
 from adtally.streaming.runtime import start
 
 REPORT = "report"
@@ -76,20 +78,40 @@ def merge_into_report(
     return for_each_update(updates, apply, checkpoint_path(output, REPORT), every)
 
 
+def keep_layered_report(
+    updates: DataFrame, output: str, rule: MergeRule, every: str | None
+) -> StreamingQuery:
+    """Keep a report whose changes are scattered over all its keys, writing only the changed rows."""
+    table = VersionedTable(updates.sparkSession, f"{output}/{REPORT}")
+
+    def apply(batch: DataFrame, number: int) -> None:
+        # Merging a repeated batch again changes no row.
+        with cached(batch) as changes:
+            table.merge(changes, rule, notes={"batch": number})
+
+    return for_each_update(updates, apply, checkpoint_path(output, REPORT), every)
+
+
 def read_report(spark: SparkSession, output: str) -> DataFrame:
     """The current rows of the report that a stream keeps in ``output``."""
     return VersionedTable(spark, f"{output}/{REPORT}").read()
 
 
 def append_batch(rows: DataFrame, folder: str, number: int) -> None:
-    """Publish ``rows`` as ``folder/batch=<number>``, unless that has been done before."""
+    """Publish ``rows`` as ``folder/batch=<number>``, unless that has been done before.
+
+    Rows that have a ``part`` are stored in a folder for each.
+    """
     path = f"{folder}/batch={number}"
     if FileSystem(rows.sparkSession).exists(path):
         # Even a repeated batch must be computed, or Spark cannot commit its state.
         rows.write.format("noop").mode("append").save()
         return
     with publishing(rows.sparkSession, path) as draft:
-        rows.write.parquet(draft)
+        if PART in rows.columns:
+            write_partitioned(rows, draft, PART)
+        else:
+            rows.write.parquet(draft)
 
 
 def append_unseen(spark: SparkSession, rows: DataFrame, folder: str, number: int) -> None:
@@ -98,7 +120,7 @@ def append_unseen(spark: SparkSession, rows: DataFrame, folder: str, number: int
     Only the earlier rows with the same values of ``part`` are read to find that out.
     """
     with cached(rows):
-        earlier = read_batches(spark, folder, rows.schema).where(F.col(PART).isin(parts_of(rows)))
+        earlier = read_batch_parts(spark, folder, rows.schema, parts_of(rows))
         # Narrowed first, the earlier rows need no shuffle as long as the batch is small.
         repeats = earlier.join(rows, rows.columns, "left_semi").select(*rows.columns, "batch")
         unseen = repeats.join(rows, rows.columns, "right").where(F.isnull("batch"))
@@ -110,3 +132,14 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     FileSystem(spark).make_folder(folder)
     numbered = StructType(list(schema)).add("batch", "long")
     return spark.read.schema(numbered).parquet(folder).select(*schema.names, F.col("batch"))
+
+
+def read_batch_parts(spark: SparkSession, folder: str, schema: StructType, parts: Sequence[str]) -> DataFrame:
+    """:func:`read_batches` for some parts. The files of the others are neither opened nor listed."""
+    numbered = StructType(list(schema)).add("batch", "long")
+    pattern = f"{literal_pattern(folder)}/batch=*/{PART}={{{','.join(parts)}}}"
+    found = FileSystem(spark).matches(pattern, required=False)
+    if not found:
+        return no_rows(spark, numbered)
+    reader = spark.read.schema(numbered).option("basePath", folder)
+    return reader.parquet(*map(literal_pattern, found)).select(*numbered.names)

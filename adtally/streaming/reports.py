@@ -13,13 +13,12 @@ from adtally.operators.metrics import DAY_AND_AREA, daily_metrics
 from adtally.operators.parsing import bad_lines, parse_lines, sound_lines
 from adtally.operators.words import word_count
 from adtally.sinks.rejects import REJECTED
-from adtally.sinks.versioned import PART, VersionedTable
+from adtally.sinks.versioned import PART, MergeRule, VersionedTable
 from adtally.sources.layouts import LOG
-from adtally.streaming.outputs import append_files, keep_report, merge_into_report
+from adtally.streaming.outputs import append_files, keep_layered_report, keep_report, merge_into_report
 from adtally.streaming.runtime import is_new_group, with_arrival
 
 LATE = "late"
-WORD_PARTS = 8
 
 
 def keep_daily_report(
@@ -109,6 +108,7 @@ def keep_area_merge(
 def keep_word_counts(
     lines: DataFrame, output: str, *, separator: str = TAB, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep one stored count per word."""
-    part = F.concat(F.lit("words-"), F.pmod(F.xxhash64("word"), WORD_PARTS))
-    return [keep_report(word_count(lines, separator=separator), output, ["word"], part, every)]
+    """Keep one current count per word. A batch writes only the words that it holds."""
+    # Counts only grow, so a word's greatest one is its current one.
+    rule = MergeRule(keys=["word"], precedence=["n"])
+    return [keep_layered_report(word_count(lines, separator=separator), output, rule, every)]

@@ -8,9 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from adtally.errors import JobError, MissingInputError, OutputExistsError, OutputOverlapError
-from adtally.sinks.publish import publishing
-from adtally.sinks.text import write_by_category, write_tsv
-from adtally.sinks.versioned import VersionedTable
+from adtally.sinks.publish import publishing, refuse_overlap
+from adtally.sinks.text import add_files_in_pieces, write_by_category, write_tsv
+from adtally.sinks.versioned import MergeRule, VersionedTable
+from adtally.sources.filesystem import FileSystem
+from adtally.sources.text import read_lines
 from tests.support import data_files, frame, read_text, rows_of, write_text
 
 
@@ -63,6 +65,49 @@ def test_a_failed_job_leaves_the_earlier_output_and_no_draft(spark, tmp_path, ou
     assert read_text(output) == ["first"]
 
 
+def test_the_earlier_output_is_put_back_if_the_new_one_cannot_take_its_place(spark, output, monkeypatch):
+    publish(spark, output, "first")
+    rename = FileSystem.rename
+
+    def refuse_drafts(files, source, target):
+        if ".draft-" in source:
+            raise JobError("refused")
+        rename(files, source, target)
+
+    monkeypatch.setattr(FileSystem, "rename", refuse_drafts)
+    with pytest.raises(JobError, match="refused"):
+        publish(spark, output, "second", replace=True)
+    assert read_text(output) == ["first"]
+
+
+def test_the_overlap_check_does_not_call_the_jvm_for_every_file(spark, tmp_path, output, monkeypatch):
+    for n in range(3000):
+        write_text(tmp_path / "logs" / f"{n}.txt", [])
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(
+        client, "send_command", lambda text, *a, **b: calls.append(text) or send(text, *a, **b)
+    )
+    refuse_overlap(FileSystem(spark), output, f"{tmp_path}/logs/*")
+    assert 0 < sum(text.startswith("c") for text in calls) < 100
+
+
+def test_files_in_pieces_keep_any_name_and_any_first_character(spark, output):
+    names = ["a:b.txt", "ad.txt.gz", "x.parquet", "词 %41", "_unfinished"]
+    rows = [("edge:1", name, line) for name in names for line in ("\ufeffa", "\ufeffa", "b")]
+    add_files_in_pieces(frame(spark, rows, "folder string, file_name string, raw_line string"), output)
+    read = read_lines(spark, f"{output}/*").select("file_name", "raw_line")
+    assert sorted(rows_of(read)) == sorted(row[1:] for row in rows[:-3])
+
+
+def test_small_layers_are_folded_together_and_a_large_one_is_left_alone(spark, output):
+    table, rule = VersionedTable(spark, output), MergeRule(["id"], ["n"])
+    for n, size in enumerate([100, 2, 2, 2]):
+        table.merge(spark.range(size).withColumn("n", F.lit(n)), rule)
+    assert sorted(table.parts()) == ["layer-0", "layer-1"]
+    assert dict(table.read().groupBy("n").count().collect()) == {0: 98, 3: 2}
+
+
 def test_of_two_jobs_racing_for_one_output_the_second_fails(spark, output):
     with pytest.raises(JobError), publishing(spark, output) as draft:
         write_tsv(spark.range(1), draft)

@@ -9,12 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from adtally.errors import MissingInputError, OutputExistsError
+from adtally.errors import ChangedInputError, MissingInputError, OutputExistsError
 from adtally.jobs import deliveries, exports, log_reports
 from adtally.sinks.rejects import read_rejected
 from adtally.sinks.versioned import VersionedTable
 from adtally.sources.filesystem import FileSystem
-from tests.support import bag, data_files, event, log_frame, read_text, rows_of, store
+from tests.support import bag, data_files, event, log_frame, read_text, rows_of, store, unreadable
 
 
 @pytest.fixture
@@ -82,12 +82,15 @@ def test_the_event_table_ignores_the_order_and_grouping_of_deliveries(spark, out
     assert bag(table) == CURRENT_EVENTS
 
 
-def test_a_merge_rewrites_only_the_parts_it_changes_and_sets_idless_rows_aside(spark, output):
-    deliveries.upsert_events(log_frame(spark, DELIVERIES[0] + DELIVERIES[1]), output)
-    without_id = [event(id=None, file_date="20190103"), event(id="", file_date="20190103")]
-    deliveries.upsert_events(log_frame(spark, DELIVERIES[2] + without_id), output)
-    rewritten = {path.parent.name for path in data_files(f"{output}/version=1")}
-    assert rewritten == {"part=20190102"}
+def test_a_correction_neither_reads_nor_rewrites_the_stored_events(spark, output):
+    deliveries.upsert_events(log_frame(spark, [event(id=str(n)) for n in range(50)]), output)
+    correction = event(id="7", area_id="12", file_date="20190120")
+    without_id = [event(id=None, file_date="20190120"), event(id="", file_date="20190120")]
+    with unreadable(data_files(output)):
+        table = deliveries.upsert_events(log_frame(spark, [correction, *without_id]), output)
+    assert spark.read.parquet(f"{output}/version=1").count() == 1
+    assert table.count() == 50
+    assert rows_of(table.where("id = '7'")) == [(*correction, "20190107")]
     assert bag(read_rejected(spark, f"{output}/version=*")) == Counter(without_id)
 
 
@@ -125,6 +128,19 @@ def test_late_events_join_their_day_and_no_delivery_counts_twice(spark, output):
     }
 
 
+def test_a_delivery_that_has_grown_is_not_skipped_in_silence(spark, output):
+    deliveries.update_advertiser_report(log_frame(spark, [event()]), output)
+    with pytest.raises(ChangedInputError, match="20190107"):
+        deliveries.update_advertiser_report(log_frame(spark, [event()] * 6), output)
+
+
+def test_exported_lines_keep_a_leading_byte_order_mark(spark, stored, output):
+    events = [event(id="\ufeff1", file_date=day) for day in ("20190101", "20190102") * 2] + [event()]
+    exports.export_log_text(spark, stored(events), output)
+    ids = exports.read_log_text_export(spark, output).select(F.substring_index("raw_line", "\t", 1))
+    assert bag(ids) == {("\ufeff1",): 4, ("1",): 1}
+
+
 def test_a_backfill_replaces_its_days_and_touches_no_other(spark, output):
     events = [event(log_date=day, file_date=day) for day in ("20190101", "20190104")]
     for day in ("20190101", "20190102", "20190104"):

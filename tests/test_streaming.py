@@ -15,7 +15,7 @@ from adtally.sources.text import stream_lines
 from adtally.streaming import feeds, outputs, reports
 from adtally.streaming.outputs import read_report
 from adtally.streaming.runtime import STATE_SETTINGS, wait_for
-from tests.support import assert_matches_sql, bag, data_files, event, rows_of, store, write_text
+from tests.support import assert_matches_sql, bag, data_files, event, rows_of, store, unreadable, write_text
 
 STREAMED_TABLES = {
     "stream_advertiser_extract": ["ad_log_lines"],
@@ -99,6 +99,32 @@ def test_a_click_is_confirmed_by_whichever_side_arrives_last(spark, arrive, outp
     assert confirmed_after(click, event(log_date="20190101"), later_click) == ["early", "late"]
 
 
+@pytest.mark.parametrize(
+    ("feed", "layout"),
+    [(feeds.feed_frequency_alerts, feeds.ALERT), (feeds.feed_confirmed_clicks, feeds.CONFIRMED_CLICK)],
+)
+def test_a_batch_opens_no_file_of_an_unrelated_day(spark, arrive, output, feed, layout):
+    def deliver(day):
+        wait_for(
+            feed(arrive("ad_log", [event(log_date=day)] * 4 + [event(log_date=day, view_type=2)]), output)
+        )
+
+    deliver("20190101")
+    with unreadable(Path(output).rglob("part-*.parquet")):
+        deliver("20190120")
+    assert bag(
+        feeds.read_feed(spark, output, layout).select("log_date")
+    ) == {("20190101",): 1, ("20190120",): 1}
+
+
+def test_a_small_batch_of_words_does_not_rewrite_the_vocabulary(spark, arrive, output):
+    for size in (1000, 100):
+        lines = arrive("word_lines", [("in", "words", n, f"w{n}") for n in range(size)])
+        wait_for(reports.keep_word_counts(lines, output))
+    assert spark.read.parquet(f"{output}/report/version=1").count() == 100
+    assert bag(read_report(spark, output).select("n")) == {(1,): 900, (2,): 100}
+
+
 def test_a_merged_row_appears_with_its_first_side_and_a_zero_outranks_nothing(spark, arrive, output):
     def merged_after(traffic, users):
         sides = arrive("area_traffic", traffic), arrive("area_audience", users)
