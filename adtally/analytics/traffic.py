@@ -17,6 +17,7 @@ from adtally.operators.filters import (
 from adtally.operators.joins import with_group_values
 from adtally.operators.metrics import count_events, daily_metrics, merge_metrics
 from adtally.operators.ordering import order_by_pv, order_by_pv_click, with_row_number
+from adtally.session import materialize
 
 
 def daily_ranking(log: DataFrame, start: str, end: str) -> DataFrame:
@@ -46,8 +47,9 @@ def dashboard_cube(log: DataFrame) -> DataFrame:
     ``rolled_up`` adds 4, 2 and 1 for each of the three that a subtotal leaves out.
 
     A plain cube with a distinct count would shuffle every event eight times with all its measures.
-    Here the terminal types of a device travel as the bits of one number, which halves the groupings,
-    and the measures that can simply be added up are counted apart, on far fewer rows.
+    Here one scan first reduces the log to counts per device. Its terminal types then travel as the
+    bits of one number, which halves the groupings, and the measures that can simply be added up are
+    counted apart, on far fewer rows.
     """
     dimensions = ["log_date", "advertiser_id"]
     subsets = [dimensions, ["log_date"], ["advertiser_id"], []]
@@ -56,10 +58,10 @@ def dashboard_cube(log: DataFrame) -> DataFrame:
     def subtotals(rows: DataFrame, kept: str) -> GroupedData:
         return rows.groupingSets([[*subset, kept] for subset in subsets], *dimensions, kept)
 
-    events = with_view_type(log).withColumn("slots", slot_bit())
-    counts = subtotals(count_events(events, [*dimensions, "slots"]), "slots").agg(
-        level, *sums("pv", "click")
-    )
+    slotted = log.withColumn("slots", slot_bit())
+    events = materialize(count_events(slotted, [*dimensions, "device_id", "slots"]))
+    totals = events.groupBy(*dimensions, "slots").agg(*sums("pv", "click"))
+    counts = subtotals(totals, "slots").agg(level, *sums("pv", "click"))
     users = (
         subtotals(having(events, "device_id"), "device_id")
         .agg(level, F.bit_or("slots").alias("slots"))

@@ -23,7 +23,7 @@ from adtally.operators.ordering import (
 )
 from adtally.session import materialize
 from adtally.sinks.publish import publishing
-from adtally.sinks.rejects import screening
+from adtally.sinks.rejects import keeping_greatest, screening, write_rejected
 from adtally.sinks.text import write_by_category, write_tsv
 from adtally.sources.layouts import AREA_REPORT, MISSING_NAME, NAMED_REPORT, USER_FILE_PREFIX
 from adtally.sources.lookup import read_lookup
@@ -39,11 +39,12 @@ def write_area_traffic(
 ) -> DataFrame:
     """Write the traffic side of the area merge: impressions and clicks per day and area.
 
-    Like the user side, it writes a null date or area as an empty field.
+    Text can't tell null from ``''``, so like the user side it puts the rows with a null date or
+    area in ``_rejected``. All rows are returned.
     """
     with publishing(spark, output, log, replace) as draft:
         traffic = materialize(area_metrics(read_stored(spark, log, "ad_log")))
-        write_tsv(traffic, draft)
+        _write_side(traffic, draft, "part")
     return traffic
 
 
@@ -58,7 +59,7 @@ def write_area_users(
     """Write the user side of the area merge, in files that the merge knows by their name."""
     with publishing(spark, output, log, replace) as draft:
         users = materialize(area_users(read_stored(spark, log, "ad_log")))
-        write_tsv(users, draft, file_prefix=prefix)
+        _write_side(users, draft, prefix)
     return users
 
 
@@ -94,7 +95,8 @@ def merge_areas(
     See :func:`adtally.operators.areas.merge_tagged` for ``on`` and ``how``.
     """
     with publishing(spark, output, source, replace) as draft:
-        with screening(read_tagged(spark, source, prefix), TAGGED_COLUMNS, draft, strict) as tagged:
+        parsed = read_tagged(spark, source, prefix)
+        with keeping_greatest(parsed, TAGGED_COLUMNS, [*on, "flag"], draft, strict) as tagged:
             write_tsv(order_by_key(merge_tagged(tagged, on, how), on), draft)
 
 
@@ -120,6 +122,7 @@ def name_areas(
     lookup: str,
     *,
     member: str | None = None,
+    empty_names: bool = False,
     how: str = "left",
     strict: bool = False,
     replace: bool = False,
@@ -129,7 +132,8 @@ def name_areas(
     A damaged report line always fails the job; ``strict`` is about the hand-kept lookup.
     """
     with publishing(spark, output, [*path_list(source), lookup], replace) as draft:
-        with screening(read_lookup(spark, lookup, member), LOOKUP_COLUMNS, draft, strict) as entries:
+        lines = read_lookup(spark, lookup, member, empty_names)
+        with screening(lines, LOOKUP_COLUMNS, draft, strict) as entries:
             report = read_tsv(spark, source, AREA_REPORT)
             named = attach_area_names(report, entries, how).select(*NAMED_REPORT.names)
             write_tsv(named, draft, MISSING_NAME)
@@ -208,5 +212,10 @@ def rank_areas_by_day(
     return numbered.select("log_date", "row_no", "area_name", "pv", "click", "user_count")
 
 
+def _write_side(rows: DataFrame, output: str, file_prefix: str) -> None:
+    write_tsv(having(rows, *DAY_AND_AREA), output, file_prefix=file_prefix)
+    write_rejected(rows.where("log_date IS NULL OR area_id IS NULL"), output)
+
+
 def _named(report: DataFrame, entries: DataFrame) -> DataFrame:
     return attach_area_names(report, entries, balanced=True).select(*NAMED_REPORT.names)

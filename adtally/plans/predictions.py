@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.models.click_rate import predicted_click_rates
 from adtally.models.factors import rate_factors
-from adtally.models.forecast import weekly_forecast
+from adtally.models.forecast import forecast_period, weekly_forecast
 from adtally.models.invalid_traffic import device_risk
 from adtally.models.lookalikes import likely_clickers
 from adtally.models.nowcast import completed_impressions
 from adtally.models.segments import audience_segments
 from adtally.plans.settings import NEXT_WEEK_START, WEEK_END
-from adtally.sources.tables import load_table
+from adtally.sources.tables import load_log_days, load_table
+
+HISTORY_WEEKS = 3
 
 
 def click_rate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,8 @@ def click_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advertiser's daily impressions for the next week, forecast from the three before."""
-    return weekly_forecast(load_table(spark, data_dir, "ad_log"), NEXT_WEEK_START, history_weeks=3)
+    period = forecast_period(NEXT_WEEK_START, HISTORY_WEEKS)
+    return weekly_forecast(load_log_days(spark, data_dir, *period), NEXT_WEEK_START, HISTORY_WEEKS)
 
 
 def impression_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:

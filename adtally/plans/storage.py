@@ -83,7 +83,8 @@ def area_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area report as published from on-time rows, with the report week recounted in full."""
     log, table = load_table(spark, data_dir, "ad_log"), scratch_path(spark, "area-metrics")
     deliveries.publish_area_metrics(log, table)
-    return deliveries.backfill_area_metrics(log, table, start=WEEK_START, end=WEEK_END)
+    stored_log = table_path(data_dir, "ad_log")
+    return deliveries.backfill_from_stored_log(spark, stored_log, table, start=WEEK_START, end=WEEK_END)
 
 
 AREA_METRICS_BACKFILL_SQL = f"""

@@ -17,7 +17,7 @@ from adtally.plans.sql_parts import (
     slot_totals,
 )
 from adtally.sources.lookup import load_lookup
-from adtally.sources.tables import load_table
+from adtally.sources.tables import load_log_days, load_table
 
 
 def advertiser_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ TERMINAL_REPORT_SQL = slot_totals("ad_log")
 
 def week_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the report week with impressions, clicks and click rate, busiest first."""
-    return traffic.daily_ranking(load_table(spark, data_dir, "ad_log"), WEEK_START, WEEK_END)
+    return traffic.daily_ranking(load_log_days(spark, data_dir, WEEK_START, WEEK_END), WEEK_START, WEEK_END)
 
 
 WEEK_RANKING_SQL = f"""

@@ -1,9 +1,9 @@
 """Setting bad input aside, in the folder ``_rejected`` inside a job's output.
 
-Spark writes one result per pass, and caching parsed lines costs more than parsing them again. The raw
-log is too large for a second pass, so its bad lines ride along in the job's own aggregation
-(:func:`counting`) or write (:func:`write_screened`). Feeds and lookups are simply read twice
-(:func:`screening`). With ``strict``, each of the three fails on a bad line instead.
+Spark writes one result per pass, and caching parsed lines costs more than parsing them again. Logs
+and feeds are too large for a second pass, so their bad lines ride along in the job's own aggregation
+(:func:`counting`, :func:`keeping_greatest`) or write (:func:`write_screened`). Other input is simply
+read twice (:func:`screening`). With ``strict``, each of these fails on a bad line instead.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from adtally.functions.measures import event_counts
-from adtally.operators.metrics import count_events
+from adtally.operators.metrics import count_events, last_per_key
 from adtally.operators.parsing import BAD_LINE_COLUMNS, bad_lines, require_sound, sound_lines
 from adtally.session import materialize
 from adtally.sinks.parquet import write_partitioned
@@ -54,6 +54,21 @@ def counting(
     write_rejected(bad_lines(groups), output)
 
 
+@contextmanager
+def keeping_greatest(
+    parsed: DataFrame, columns: Sequence[str], keys: Sequence[str], output: str, strict: bool = False
+) -> Iterator[DataFrame]:
+    """Give the block each key's greatest sound line by ``columns``, then set the bad lines aside."""
+    if strict:
+        yield materialize(last_per_key(require_sound(parsed, columns), keys, []))
+        return
+    own_group = [*BAD_LINE_COLUMNS, "place"]
+    lines = parsed.select(*columns, *_if_bad(own_group, unless_in=columns))
+    greatest = materialize(last_per_key(lines, [*keys, *own_group], []))
+    yield sound_lines(greatest).select(*columns)
+    write_rejected(bad_lines(greatest), output)
+
+
 def write_screened(
     parsed: DataFrame, columns: Sequence[str], output: str, by: str, strict: bool = False
 ) -> None:
