@@ -6,10 +6,11 @@ from pyspark.sql.window import WindowSpec
 
 from adtally.analytics.quality import distinct_events
 from adtally.functions.dates import WEEK_DAYS
-from adtally.functions.measures import click_rate, is_click, is_impression
+from adtally.functions.measures import click_rate, event_counts, is_click, is_impression
 from adtally.functions.terminals import TERMINAL_CLASSES, TerminalClasses, terminal_slot
 from adtally.operators.filters import dated, having, impressions_and_clicks, with_view_type
 from adtally.operators.metrics import count_events, with_click_rate
+from adtally.sources.layouts import PERIOD_REPORT
 
 # The longest ad, in seconds, that still counts as short and as medium.
 SHORT_AD = 15
@@ -27,6 +28,16 @@ def terminal_pivot(log: DataFrame, classes: TerminalClasses = TERMINAL_CLASSES)
     return events.groupBy("advertiser_id", "log_date").agg(*counts)
 
 
+def advertiser_totals(log: DataFrame) -> DataFrame:
+    """Each advertiser's impressions, clicks, click rate, and distinct devices and dates."""
+    totals = with_view_type(log).groupBy("advertiser_id").agg(
+        *event_counts(),
+        F.count_distinct("device_id").alias("user_count"),
+        F.count_distinct("log_date").alias("day_count"),
+    )
+    return with_click_rate(totals).select(*PERIOD_REPORT.names)
+
+
 def placement_lift(log: DataFrame) -> DataFrame:
     """Click rates by page position and ad length; ``lift`` compares them with the advertiser's own."""
     seconds = F.when(F.col("duration").rlike(r"\A[0-9]{1,9}\z"), F.col("duration").try_cast("int"))

@@ -20,6 +20,7 @@ from adtally.jobs import (
     exports,
     ingest,
     log_reports,
+    lookup_check,
     suite,
     summaries,
     word_counts,
@@ -37,6 +38,7 @@ BATCH_COMMANDS = {
     "daily": log_reports.report_days,
     "daily-from-partials": log_reports.report_days_from_partials,
     "rank-days": log_reports.rank_days,
+    "period": log_reports.report_period,
     "terminals": log_reports.report_terminals,
     "area-traffic": area_reports.write_area_traffic,
     "area-users": area_reports.write_area_users,
@@ -47,6 +49,7 @@ BATCH_COMMANDS = {
     "rank-areas": area_reports.rank_areas_by_day,
     "load-feeds": area_reports.store_area_feeds,
     "load-lookup": area_reports.store_area_lookup,
+    "check-lookup": lookup_check.check_area_lookup,
     "words": word_counts.count_words,
     "suite": suite.run_report_suite,
     "scan": ingest.write_folder_scan,
@@ -58,7 +61,7 @@ BATCH_COMMANDS = {
     "upsert-events": deliveries.upsert_events,
     "update-advertisers": deliveries.update_advertiser_report,
     "publish-areas": deliveries.publish_area_metrics,
-    "backfill-areas": deliveries.backfill_area_metrics,
+    "backfill-areas": deliveries.backfill_from_stored_log,
     "area-sketches": summaries.store_area_sketches,
     "panel": summaries.store_device_panel,
     "query": catalog.run_plan,
@@ -108,6 +111,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "replace": {"action": "store_true", "help": "replace an existing output"},
     "strict": {"action": "store_true", "help": "fail on a bad line instead of setting it aside"},
     "member": {"help": "the name of the lookup inside its zip archive"},
+    "empty_names": {"action": "store_true", "help": "take an id followed by a tab for an empty name"},
     "prefix": {"help": "what the names of user-count files start with"},
     "on": {"nargs": "+", "choices": ["log_date", "area_id"], "help": "the columns to merge on"},
     "how": {"help": "'inner' drops the rows without a match"},

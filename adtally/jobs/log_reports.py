@@ -1,8 +1,9 @@
-"""Jobs that read raw log files: the advertiser extract, the daily report and the terminal report."""
+"""Text reports on the log: the advertiser extract and the daily, period and terminal reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.analytics.advertisers import advertiser_totals
 from adtally.functions.terminals import TERMINAL_CLASSES, TerminalClasses
 from adtally.operators.filters import advertiser_lines, classify_terminals
 from adtally.operators.metrics import merge_metrics, with_click_rate, with_every_slot
@@ -12,6 +13,7 @@ from adtally.sinks.publish import publishing
 from adtally.sinks.rejects import counting
 from adtally.sinks.text import write_by_category, write_lines, write_tsv
 from adtally.sources.layouts import DAILY_REPORT, LOG, MISSING_NAME, TERMINAL_LOG, TERMINAL_REPORT
+from adtally.sources.tables import read_log_days
 from adtally.sources.text import Paths, read_lines, read_tsv, visible_paths
 
 PARTIALS = "_partials"
@@ -68,6 +70,15 @@ def rank_days(spark: SparkSession, source: Paths, output: str, *, replace: bool
         write_tsv(order_by_pv(read_tsv(spark, source, DAILY_REPORT)), draft)
 
 
+def report_period(
+    spark: SparkSession, log: str, output: str, *, start: str, end: str, replace: bool = False
+) -> None:
+    """Total each advertiser's period from the stored log, opening only the days asked for."""
+    with publishing(spark, output, log, replace) as draft:
+        totals = advertiser_totals(read_log_days(spark, log, start, end))
+        write_tsv(order_by_key(totals, ["advertiser_id"]), draft)
+
+
 def report_terminals(
     spark: SparkSession,
     source: Paths,

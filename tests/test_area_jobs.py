@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from adtally.errors import OutputOverlapError
-from adtally.jobs import area_reports
+from adtally.jobs import area_reports, lookup_check
 from adtally.operators.areas import area_ranking
 from adtally.operators.metrics import DAY_AND_AREA
 from adtally.sinks.rejects import read_rejected
@@ -102,6 +102,18 @@ def test_a_bad_lookup_line_is_reported_or_fails_the_job(spark, tmp_path, output)
     assert rows_of(read_rejected(spark, output).select("raw_line")) == [("12",)]
 
 
+def test_the_lookup_check_reports_lost_lines_and_publishes_the_rest(spark, log, tmp_path, output):
+    lookup = write_text(tmp_path / "areas.txt", ["9|old", "9|new", "9|", "", "11|null"])
+    with pytest.raises(PySparkException, match="no_name"):
+        lookup_check.check_area_lookup(spark, lookup, log, output, strict=True)
+    assert sorted(rows_of(lookup_check.check_area_lookup(spark, lookup, log, output))) == [
+        (1, "9", "old", "replaced", "new", 2),
+        (3, "9", None, "refused", "new", 2),
+        (4, "", None, "refused", None, 0),
+    ]
+    assert sorted(read_text(f"{output}/lookup")) == ["11|null", "9|new"]
+
+
 def test_the_lookup_is_an_input_that_no_output_may_replace(spark, lookup, tmp_path):
     report = write_text(tmp_path / "merged", MERGED)
     with pytest.raises(OutputOverlapError):
@@ -158,6 +170,13 @@ def test_the_merge_reads_the_two_sides_as_they_are_written(spark, log, tmp_path,
     ]
 
 
+def test_a_null_area_is_set_aside_and_does_not_displace_the_empty_one(spark, tmp_path, output):
+    log = store(tmp_path / "log.parquet", "ad_log", [event(area_id=None)] * 3 + [event(area_id="")] * 2)
+    assert area_reports.write_area_traffic(spark, log, output).count() == 2
+    assert read_text(output) == ["20190107||2|0"]
+    assert rows_of(read_rejected(spark, output)) == [("20190107", None, 3, 0)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_chain_writes_each_day_in_rank_order(spark, log, lookup, output):
     area_reports.rank_areas_by_day(spark, log, lookup, output)

@@ -6,16 +6,26 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from adtally.errors import JobError, TotalsMismatchError
-from adtally.jobs import ingest, log_reports, suite, word_counts
+from adtally.errors import ChangedInputError, JobError, TotalsMismatchError
+from adtally.jobs import deliveries, ingest, log_reports, suite, word_counts
 from adtally.operators.metrics import merge_metrics
+from adtally.plans import predictions, storage, traffic
 from adtally.plans.streams import STREAM_DAILY_METRICS_SQL
 from adtally.plans.words import WORD_COUNT_SQL
 from adtally.sinks.rejects import read_rejected
 from adtally.sources.layouts import DAILY_REPORT, WORD_COUNTS
 from adtally.sources.tables import read_stored, table_path
 from adtally.sources.text import read_tsv
-from tests.support import assert_matches_sql, bag, data_files, read_text, rows_of, store, write_text
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    data_files,
+    read_text,
+    rows_of,
+    store,
+    unreadable,
+    write_text,
+)
 
 LOG = [
     "1|birch|30|2|11|1.2||d1|20190103",
@@ -179,6 +189,39 @@ def test_ingest_loads_each_file_once_and_loses_no_line(spark, logs, damaged, out
     assert bag(read_stored(spark, output, "ad_log")) == bag(stored.drop("file_name"))
 
 
+def test_ingest_works_in_bounded_loads_and_notices_a_file_that_has_grown(spark, logs, output, monkeypatch):
+    monkeypatch.setattr(ingest, "FILES_PER_LOAD", 2)
+    assert [ingest.ingest_log(spark, logs, output) for _ in range(2)] == [5, 0]
+    assert len(list(Path(output).glob("load=*"))) == 3
+    assert ingest.read_ingested(spark, output).count() == len(LOG)
+    write_text(Path(logs, "ad_20190103.txt"), LOG[:2])
+    with pytest.raises(ChangedInputError, match="ad_20190103.txt"):
+        ingest.ingest_log(spark, logs, output)
+
+
+def test_reports_on_a_range_of_dates_open_no_other_day(spark, logs, tmp_path, output):
+    write_text(
+        Path(logs, "ad_20190120.txt"), [f"1|late|1|1|1|1|1|d|{day}" for day in ("20190120", "20190103 ")]
+    )
+    data_dir, week = str(tmp_path / "data"), {"start": "20190101", "end": "20190107"}
+    log, areas = table_path(data_dir, "ad_log"), str(tmp_path / "areas")
+    ingest.ingest_log(spark, logs, log)
+    deliveries.publish_area_metrics(read_stored(spark, log, "ad_log"), areas)
+    with unreadable(data_files(f"{log}/load=0/day=20190120")):
+        assert sum(row.pv for row in traffic.week_ranking(spark, data_dir).collect()) == 5
+        assert storage.advertiser_week_export(spark, data_dir).count() == len(LOG) + 1
+        assert len(predictions.impression_forecast(spark, data_dir).collect()) == 21
+        assert deliveries.backfill_from_stored_log(spark, log, areas, **week).where("restated").count() == 7
+        log_reports.report_period(spark, log, output, **week)
+    assert read_text(output) == [
+        "Apple|1|0|0.0|1|1",
+        "apple|2|1|0.5|1|2",
+        "birch|1|3|3.0|4|4",
+        "cedar|0|1|0.0|1|1",
+        "late|1|0|0.0|1|1",
+    ]
+
+
 def test_an_archive_of_lines_can_be_scanned_and_ingested_too(spark, tmp_path, output):
     line = LOG[3].replace("|", "\t")
     archive = store(tmp_path / "lines.parquet", "ad_log_lines", [("edge%", "ad.txt", 1, line)])
