@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.plans import (
     areas,
     audience,
+    campaigns,
     estimates,
     predictions,
     quality,
@@ -21,7 +22,7 @@ from adtally.sinks.publish import publishing
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (areas, audience, estimates, predictions, quality, storage, streams, traffic, words)
+MODULES = (areas, audience, campaigns, estimates, predictions, quality, storage, streams, traffic, words)
 
 
 def plans() -> dict[str, Plan]:
