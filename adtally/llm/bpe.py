@@ -12,7 +12,6 @@ searches text.
 
 import base64
 import sys
-from array import array
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -26,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.batches import Memo, in_batches, list_offsets
+from adtally.llm.batches import MEMO_ENTRIES, Memo, in_batches, list_offsets
 from adtally.llm.columns import or_empty
 
 # The pieces that are encoded separately: contractions, words, numbers, punctuation and blanks.
@@ -84,6 +83,7 @@ class Encoder:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
+        self._packed_id = {token: np.int32(rank).tobytes() for token, rank in self._ranks.items()}
         self._longest_token = max(map(len, ranks))
         self._find_pieces = partial(regex.compile(pattern).findall, concurrent=False)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
@@ -92,7 +92,8 @@ class Encoder:
         self._automaton.make_automaton()
         self._packed_ids = Memo(self._encode_piece)
         self._tokens_starting = Memo(self._leading_tokens)
-        self._compatible = Memo(self._stay_apart)
+        self._may_follow = Memo(lambda left: Memo(partial(self._stay_apart, left)))
+        self._pairs_known = 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
@@ -105,34 +106,41 @@ class Encoder:
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
         tokens = [data] if data in self._ranks else self._backtrack(data)
-        return array("i", [self._ranks[token] for token in tokens]).tobytes()
+        return b"".join(map(self._packed_id.__getitem__, tokens))
 
     def _backtrack(self, data: str) -> list[str]:
-        compatible, longest_match = self._compatible, self._automaton.longest_prefix
-        # For each token chosen, and for the next, the shorter ones that are still to be tried there.
-        tokens, untried, at, size = [""], [], 0, len(data)
-        while at < size:
-            if len(untried) < len(tokens):
-                ahead = data[at : at + self._longest_token]
-                untried.append(iter(self._tokens_starting[ahead[: longest_match(ahead)]]))
-            for token in untried[-1]:
-                if compatible[tokens[-1], token]:
-                    tokens.append(token)
-                    at += len(token)
+        may_follow, tokens_starting = self._may_follow, self._tokens_starting
+        longest_match, reach = self._automaton.longest_prefix, self._longest_token
+        # Beside each token chosen, the shorter ones that are still to be tried in its place.
+        tokens, alternatives, at = [""], [], 0
+        untried = iter(tokens_starting[data[: longest_match(data[:reach])]])
+        while True:
+            fits = may_follow[tokens[-1]]
+            for token in untried:
+                if fits[token]:
                     break
             else:
-                untried.pop()
                 at -= len(tokens.pop())
-        return tokens[1:]
+                untried = alternatives.pop()
+                continue
+            tokens.append(token)
+            at += len(token)
+            if not (ahead := data[at : at + reach]):
+                return tokens[1:]
+            alternatives.append(untried)
+            untried = iter(tokens_starting[ahead[: longest_match(ahead)]])
 
     def _leading_tokens(self, match: str) -> tuple[str, ...]:
         """The tokens that a longest match starts with, from long to short."""
         lengths = [length for last, length in self._automaton.iter(match) if length == last + 1]
         return tuple(sys.intern(match[:length]) for length in reversed(lengths))
 
-    def _stay_apart(self, neighbours: tuple[str, str]) -> bool:
+    def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the bytes of two tokens by rank ends in just these. The first may be empty."""
-        parts, rank_of = list("".join(neighbours)), self._ranks.get
+        self._pairs_known += 1
+        if self._pairs_known % MEMO_ENTRIES == 0:
+            self._may_follow.clear()
+        parts, rank_of = list(left + right), self._ranks.get
         ranks = [rank_of(one + other, NO_RANK) for one, other in pairwise(parts)]
         while ranks and (best := min(ranks)) != NO_RANK:
             at = ranks.index(best)
@@ -142,7 +150,7 @@ class Encoder:
                 ranks[at - 1] = rank_of(parts[at - 1] + parts[at], NO_RANK)
             if at < len(ranks):
                 ranks[at] = rank_of(parts[at] + parts[at + 1], NO_RANK)
-        return parts == list(filter(None, neighbours))
+        return parts == ([left, right] if left else [right])
 
 
 class Decoder:

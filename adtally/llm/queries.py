@@ -49,7 +49,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_tokens(encoded, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _list_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -139,12 +139,13 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document come from the benchmark, and from which items."""
     docs, benchmark = (load_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    items = F.sort_array(F.col("item_ids").cast("array<string>"))
     return find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
         F.size("item_ids").cast("bigint").alias("n_items"),
-        _list_digest(F.sort_array(F.col("item_ids").cast("array<string>"))).alias("items_sha256"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         "contaminated",
     )
 
@@ -180,7 +181,3 @@ FROM docs LEFT JOIN found USING (doc_id)
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a training text for each of its participants, with the spans to learn."""
     return rotate_perspectives(load_corpus_table(spark, data_dir, "conversations")).drop("messages")
-
-
-def _list_digest(items: Column) -> Column:
-    return F.sha2(F.array_join(items, ","), 256)
