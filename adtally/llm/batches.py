@@ -5,9 +5,11 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
 SLICE_BYTES = 2**20
 MEMO_ENTRIES = 2**19
 
@@ -32,6 +34,16 @@ class Memo(dict):
         return result
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, send Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Long texts fill Spark's default of 64 MiB, and each task holds several copies of a batch outside
+    the heap. The setting must outlast the call, because results are computed later.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def in_batches(values: Column, prepare: Callable[[], ArrayFunction], result_type: str) -> Column:
     """Apply a function from Arrow array to Arrow array to a column, about a megabyte at a time.
 

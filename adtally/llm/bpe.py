@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.batches import MEMO_ENTRIES, Memo, in_batches, list_offsets
+from adtally.llm.batches import MEMO_ENTRIES, Memo, in_batches, list_offsets, use_small_batches
 from adtally.llm.columns import or_empty
 
 # The pieces that are encoded separately: contractions, words, numbers, punctuation and blanks.
@@ -63,6 +63,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     linear in the length of a text, even if it is one endless word. Nothing is shuffled, repeated
     rows stay repeated, and an input column ``token_ids`` is replaced.
     """
+    use_small_batches(docs.sparkSession)
     ranks, pattern = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks)), vocabulary.pattern
     ids = in_batches(or_empty("text"), lambda: Encoder(ranks.value, pattern).encode, "array<int>")
     return docs.withColumn("token_ids", ids)
@@ -73,6 +74,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No tokens give no bytes. A null list, or one with a null or unknown id, gives null.
     """
+    use_small_batches(encoded.sparkSession)
     ranks = encoded.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
     ids = F.col("token_ids").cast("array<int>")
     return encoded.withColumn("decoded", in_batches(ids, lambda: Decoder(ranks.value).decode, "binary"))

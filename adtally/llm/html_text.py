@@ -13,7 +13,7 @@ from itertools import pairwise
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from adtally.llm.batches import in_batches
+from adtally.llm.batches import in_batches, use_small_batches
 from adtally.llm.columns import or_empty
 from adtally.llm.html_blocks import CONTAINERS, HEADINGS, Page, PageReader, TagPath
 
@@ -38,6 +38,7 @@ def extract_main_text(pages: DataFrame, *, threshold: float = THRESHOLD) -> Data
     def extract(batch: pa.Array) -> pa.Array:
         return pa.array(map(partial(main_text, threshold=threshold), batch.to_pylist()), pa.string())
 
+    use_small_batches(pages.sparkSession)
     return pages.withColumn("text", in_batches(or_empty("html"), lambda: extract, "string"))
 
 

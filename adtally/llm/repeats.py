@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from adtally.llm.batches import in_batches
+from adtally.llm.batches import in_batches, use_small_batches
 from adtally.llm.columns import document_key, or_empty, with_lookup
 from adtally.llm.passages import Block, anchor_bytes, shared_passages
 from adtally.llm.suffix_array import Repeat, later_occurrences, maximal_repeats
@@ -95,6 +95,7 @@ def _search(docs: DataFrame, window: int, all_occurrences: bool) -> DataFrame:
     """The spans of all occurrences of shared repeats, or only of those that follow an earlier one."""
     if not 1 <= window <= LONGEST_MIN_BYTES:
         raise ValueError(f"the least length of a repeat must be 1 to {LONGEST_MIN_BYTES} bytes")
+    use_small_batches(docs.sparkSession)
     passages, spans = written_copy(shared_passages(docs, window), "passages"), []
     for next_gram in (anchor_bytes(window), window):
         index = partial(_index_block, window=window, next_gram=next_gram, all_occurrences=all_occurrences)

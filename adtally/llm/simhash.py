@@ -16,7 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.batches import ArrayFunction, in_batches, list_offsets, list_sums, small_slices
+from adtally.llm.batches import (
+    ArrayFunction,
+    in_batches,
+    list_offsets,
+    list_sums,
+    small_slices,
+    use_small_batches,
+)
 from adtally.llm.columns import (
     SPACED_WORD,
     ascii_lower,
@@ -76,6 +83,7 @@ def simhash(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
         whole = F.array(F.xxhash64(F.array_join(words, " ")))
         return F.when(F.size(words).between(1, shingle_words - 1), whole).otherwise(shingles)
 
+    use_small_batches(docs.sparkSession)
     hashes = let(matches(ascii_lower(or_empty("text")), SPACED_WORD), shingle_hashes)
     return docs.select(document_key().alias("document"), hashes.alias("hashes")).mapInArrow(
         _vote, "document struct<doc_id: bigint, text_hash: bigint>, fingerprint bigint"

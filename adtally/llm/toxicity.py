@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.batches import ArrayFunction, Memo, in_batches, list_offsets, list_sums
+from adtally.llm.batches import ArrayFunction, Memo, in_batches, list_offsets, list_sums, use_small_batches
 from adtally.llm.columns import matches, or_empty
 from adtally.llm.kneser_ney import CLASSES, ClassModels, Smoothing, fit_class_models
 from adtally.operators.joins import join_lookup
@@ -99,6 +99,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 
 def _with_log_ratio(docs: DataFrame, models: ClassModels) -> DataFrame:
     """Add the mean ``log_ratio`` of each text's words, which is null if it has none."""
+    use_small_batches(docs.sparkSession)
     tables = docs.sparkSession.sparkContext.broadcast((models.order, models.entries))
     ratio = in_batches(_words(), lambda: _mean_log_ratios(ClassModels(*tables.value)), "double")
     return docs.withColumn("log_ratio", ratio)

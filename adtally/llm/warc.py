@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from adtally.llm.batches import BATCH_BYTES, use_small_batches
 from adtally.llm.columns import or_empty, with_lookup
 from adtally.llm.warc_format import DamagedArchiveError, page_record, records_starting_in
 from adtally.session import task_count
@@ -29,7 +30,6 @@ from adtally.sources.filesystem import FileSystem
 SUFFIX = ".warc.gz"
 SPLIT_BYTES = 8 * 2**20
 BUFFER_BYTES = 2**20
-BATCH_BYTES = 4 * 2**20
 
 RECORDS = pa.schema(
     {
@@ -68,6 +68,7 @@ def write_warc(
         date: The capture time to record; now if not given.
     """
     spark = pages.sparkSession
+    use_small_batches(spark)
     payloads = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
     content, page = F.unhex(F.sha2("payload", 256)), F.struct("page_id", "url")
     eligible = payloads.where(F.octet_length("payload") >= min_revisit_bytes)
