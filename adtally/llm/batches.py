@@ -1,5 +1,6 @@
 """Running Python on columns of long texts with bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
@@ -23,12 +24,12 @@ class Memo(dict):
     A hit costs one dictionary lookup, about half of what keeping a cache in order of use costs.
     """
 
-    def __init__(self, function: Callable):
+    def __init__(self, function: Callable, limit: int = MEMO_ENTRIES):
         super().__init__()
-        self._function = function
+        self._function, self._limit = function, limit
 
     def __missing__(self, argument):
-        if len(self) >= MEMO_ENTRIES:
+        if len(self) >= self._limit:
             self.clear()
         result = self[argument] = self._function(argument)
         return result
@@ -52,6 +53,10 @@ def in_batches(values: Column, prepare: Callable[[], ArrayFunction], result_type
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(prepare(), small_slices(batches))
+        # The process lives on for later tasks, and should not hold this one's memory while it waits.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     # The mark keeps the optimizer from copying the call into every filter and column that uses it.
     return F.arrow_udf(run, result_type).asNondeterministic()(values)

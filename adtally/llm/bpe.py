@@ -25,8 +25,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.batches import MEMO_ENTRIES, Memo, in_batches, list_offsets, use_small_batches
+from adtally.llm.batches import MEMO_ENTRIES, ArrayFunction, Memo, in_batches, list_offsets, use_small_batches
 from adtally.llm.columns import or_empty
+from adtally.operators.joins import unused_name
 
 # The pieces that are encoded separately: contractions, words, numbers, punctuation and blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -80,6 +81,20 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", in_batches(ids, lambda: Decoder(ranks.value).decode, "binary"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_tokens`, with one Python process per task, not two."""
+    use_small_batches(docs.sparkSession)
+    ranks, pattern = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks)), vocabulary.pattern
+
+    def prepare() -> ArrayFunction:
+        return partial(_round_trip, Encoder(ranks.value, pattern), Decoder(ranks.value))
+
+    both = unused_name("round_trip", docs)
+    coded = in_batches(or_empty("text"), prepare, "struct<token_ids: array<int>, decoded: binary>")
+    results = {name: F.col(both)[name] for name in ("token_ids", "decoded")}
+    return docs.withColumn(both, coded).withColumns(results).drop(both)
+
+
 class Encoder:
     """One task's backtracking encoder, with bounded memos of pieces and of neighbouring tokens."""
 
@@ -167,3 +182,8 @@ class Decoder:
         tokens = self._tokens.take(pc.index_in(id_lists.flatten(), self._ids))
         token_lists = pa.ListArray.from_arrays(list_offsets(id_lists), tokens, mask=id_lists.is_null())
         return pc.binary_join(token_lists, pa.scalar(b"", pa.binary()))
+
+
+def _round_trip(encoder: Encoder, decoder: Decoder, texts: pa.Array) -> pa.StructArray:
+    ids = encoder.encode(texts)
+    return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["token_ids", "decoded"])

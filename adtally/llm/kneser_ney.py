@@ -28,6 +28,7 @@ from adtally.session import materialize
 CLASSES = ("ordinary", "toxic")
 # Pads the start of a word and marks its end.
 BOUNDARY = " "
+MEMO_ENTRIES = 2**17
 UNSEEN_LETTER = 1 / 0x110000
 
 
@@ -67,7 +68,7 @@ class ClassModels:
             self._backoff[table][context] = self._backoff[table].get(context, 1.0) - share
         self._telling_words = {word for name in CLASSES for word in self._own[f"{name} words"]}
         self._telling_contexts = {start for name in CLASSES for start in self._backoff[f"{name} letters"]}
-        self._letters = Memo(self.letter_probabilities)
+        self._letters = Memo(self.letter_probabilities, MEMO_ENTRIES)
 
     def letter_probabilities(self, gram: str) -> tuple[float, ...]:
         """For each class, the probability of an n-gram's last letter after the others."""

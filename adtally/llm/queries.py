@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.boilerplate import MAX_RATIO, MIN_PAGES, drop_boilerplate_lines
-from adtally.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from adtally.llm.bpe import Vocabulary, encode_and_decode
 from adtally.llm.chat import rotate_perspectives
 from adtally.llm.columns import or_empty
 from adtally.llm.decontamination import WINDOW_WORDS, WORD, find_contamination
@@ -44,9 +44,8 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again: its tokens, and digests of the ids and the bytes."""
-    vocabulary = multilingual_vocabulary()
-    encoded = encode_texts(load_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return decode_tokens(encoded, vocabulary).select(
+    docs = load_corpus_table(spark, data_dir, "documents")
+    return encode_and_decode(docs, multilingual_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),

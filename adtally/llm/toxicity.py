@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.batches import ArrayFunction, Memo, in_batches, list_offsets, list_sums, use_small_batches
 from adtally.llm.columns import matches, or_empty
-from adtally.llm.kneser_ney import CLASSES, ClassModels, Smoothing, fit_class_models
+from adtally.llm.kneser_ney import CLASSES, MEMO_ENTRIES, ClassModels, Smoothing, fit_class_models
 from adtally.operators.joins import join_lookup
 from adtally.session import written_copy
 
@@ -106,7 +106,7 @@ def _with_log_ratio(docs: DataFrame, models: ClassModels) -> DataFrame:
 
 
 def _mean_log_ratios(models: ClassModels) -> ArrayFunction:
-    log_ratio = Memo(models.word_log_ratio).__getitem__
+    log_ratio = Memo(models.word_log_ratio, MEMO_ENTRIES).__getitem__
 
     def means(texts: pa.ListArray) -> pa.Array:
         words = texts.flatten().dictionary_encode()

@@ -14,8 +14,7 @@ def test_long_texts_reach_python_in_small_batches(spark):
     assert max(texts.mapInArrow(sizes, "size bigint").collect()).size < 2 * batches.BATCH_BYTES
 
 
-def test_a_full_memo_starts_afresh(monkeypatch):
-    monkeypatch.setattr(batches, "MEMO_ENTRIES", 3)
-    texts = batches.Memo(str)
+def test_a_full_memo_starts_afresh():
+    texts = batches.Memo(str, limit=3)
     assert [texts[n % 5] for n in range(7)] == list("0123401")
     assert len(texts) <= 3

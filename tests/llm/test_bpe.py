@@ -1,14 +1,23 @@
 """The backtracking encoder against a library that merges pair by pair."""
 
+import hashlib
+
 import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adtally.llm.bpe import Encoder, Vocabulary, decode_tokens, encode_texts
-from adtally.llm.queries import multilingual_vocabulary
-from tests.llm.support import ODD_TEXTS, assert_own_columns_survive, documents, prose, with_clashes
+from adtally.llm.bpe import Encoder, Vocabulary, decode_tokens, encode_and_decode, encode_texts
+from adtally.llm.queries import bpe_round_trip, multilingual_vocabulary
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_own_columns_survive,
+    documents,
+    prose,
+    with_clashes,
+    write_tables,
+)
 from tests.support import physical_plan
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -65,6 +74,14 @@ def test_odd_and_repeated_rows_make_the_round_trip(spark, vocabulary, encoders):
     assert [row.token_ids for row in found] == [encoders[1](text or "") for _, text in rows]
     assert [row.decoded for row in found] == [(text or "").encode() for _, text in rows]
     assert_own_columns_survive(found)
+    assert encode_and_decode(docs, vocabulary).collect() == found
+
+
+def test_the_query_digests_decimal_ids_joined_by_commas(spark, tmp_path, encoders):
+    folder = write_tables(tmp_path, documents=[(n, text, None, None, 0) for n, text in enumerate(ODD_TEXTS)])
+    ids = [",".join(map(str, encoders[1](text or ""))) for text in ODD_TEXTS]
+    found = sorted(bpe_round_trip(spark, folder).collect())
+    assert [row.ids_sha256 for row in found] == [hashlib.sha256(text.encode()).hexdigest() for text in ids]
 
 
 def test_ids_that_stand_for_nothing_decode_to_null(spark):
