@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.boilerplate import drop_boilerplate_lines
-from adtally.llm.bpe import decode_tokens, encode_texts
+from adtally.llm.bpe import encode_and_decode
 from adtally.llm.columns import or_empty
 from adtally.llm.decontamination import find_contamination
 from adtally.llm.queries import multilingual_vocabulary, toxicity_model
@@ -49,8 +49,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's token ids, none for a null text, and whether they decode to its bytes."""
-    vocabulary = multilingual_vocabulary()
-    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).select(
+    return encode_and_decode(docs, multilingual_vocabulary()).select(
         *DOCUMENT_COLUMNS,
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
