@@ -21,6 +21,7 @@ from adtally.jobs import (
     ingest,
     log_reports,
     lookup_check,
+    retention,
     suite,
     summaries,
     word_counts,
@@ -54,6 +55,9 @@ BATCH_COMMANDS = {
     "suite": suite.run_report_suite,
     "scan": ingest.write_folder_scan,
     "ingest": ingest.ingest_log,
+    "retain": retention.retain_deliveries,
+    "archive": retention.archive_log,
+    "erase-devices": retention.erase_devices,
     "export-text": exports.export_log_text,
     "export-terminals": exports.split_log_by_terminal,
     "export-advertisers": exports.export_by_advertiser,
@@ -103,6 +107,8 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "entries": {"metavar": "lookup", "help": "the area lookup: text or a .parquet table"},
     "output": {"help": "the folder to write"},
     "table": {"help": "the folder of a table that is kept up to date"},
+    "archive": {"help": "the folder of the archived totals"},
+    "cutoff": {"help": "the first day whose rows are kept, as yyyyMMdd"},
     "plan": {"choices": sorted(catalog.plans()), "metavar": "plan", "help": "one of: %(choices)s"},
     "data_dir": {"help": "the folder that holds the stored tables"},
     "advertiser": {"help": "the advertiser's exact id"},

@@ -23,3 +23,7 @@ class TotalsMismatchError(JobError):
 
 class ChangedInputError(JobError):
     """A file or delivery that was taken in before has come again with other contents."""
+
+
+class ErasureIncompleteError(JobError):
+    """Erased rows are still in superseded files, which only an operator may remove."""

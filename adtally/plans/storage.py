@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.jobs import deliveries, exports
+from adtally.jobs import deliveries, exports, retention
 from adtally.plans.settings import WEEK_END, WEEK_START
-from adtally.plans.sql_parts import COUNTS, DATED_LOG, LOG_FIELDS, SLOT, TERMINAL_TYPE, rate
+from adtally.plans.sql_parts import COUNTS, DATED_LOG, LOG_FIELDS, SLOT, TERMINAL_TYPE, rate, real_date
 from adtally.session import scratch_path
 from adtally.sources.tables import load_table, table_path
 
@@ -93,6 +93,24 @@ FROM {DATED_LOG} WHERE view_type IS NOT NULL AND (restated OR file_date = log_da
 """
 
 
+def log_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's totals, with the days before the report week archived, and again after later deliveries."""
+    log = retention.RetainedLog(spark, scratch_path(spark, "retained-log"))
+    archive = scratch_path(spark, "archive")
+    for delivered in _deliveries_around_week_end(spark, data_dir):
+        log.add(delivered)
+        log.archive(archive, cutoff=WEEK_START)
+    return log.totals(archive)
+
+
+LOG_ARCHIVE_JOB_SQL = f"""
+SELECT log_date, advertiser_id, area_id,
+    {real_date('log_date')} IS NOT NULL AND log_date < '{WEEK_START}' AS archived,
+    count(*) AS row_count, {COUNTS}
+FROM ad_log GROUP BY ALL
+"""
+
+
 def _deliveries_around_week_end(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     log = load_table(spark, data_dir, "ad_log")
     return log.where(F.col("file_date") <= WEEK_END), log.where(F.col("file_date") > WEEK_END)

@@ -81,7 +81,7 @@ class VersionedTable:
     def read_parts(self, schema: StructType, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows of some or all parts, in the given schema; none for a new table."""
         folders = [
-            self._part_folder(version, part)
+            self.part_folder(version, part)
             for part, version in self._contents().get("parts", {}).items()
             if parts is None or part in parts
         ]
@@ -143,10 +143,25 @@ class VersionedTable:
     def outdated_folders(self) -> list[str]:
         """The part folders that later updates have superseded, which an operator may remove."""
         # Listed first, so that a version published meanwhile is not taken for an outdated one.
-        versions = self._versions()
+        return self._outdated_folders(self._versions())
+
+    def abandoned_drafts(self) -> list[str]:
+        """The folders left by updates that were killed; only meaningful while no update is running."""
+        return [f"{self.path}/{name}" for name in self._files.children(self.path) if ".draft-" in name]
+
+    def discard_own_outdated_parts(self) -> None:
+        """Remove the superseded parts that this object wrote, without waiting for their readers."""
+        for folder in self._outdated_folders(self._written):
+            self._files.discard(folder)
+
+    def part_folder(self, version: int, part: str) -> str:
+        """Where a version keeps a part that it wrote."""
+        return f"{self._folder(version)}/{PART}={part}"
+
+    def _outdated_folders(self, versions: Collection[int]) -> list[str]:
         current = self._contents().get("parts", {})
         return [
-            self._part_folder(version, part)
+            self.part_folder(version, part)
             for version in versions
             for part in self._files.partition_values(self._folder(version), PART)
             if current.get(part) != version
@@ -169,9 +184,6 @@ class VersionedTable:
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
-    def _part_folder(self, version: int, part: str) -> str:
-        return f"{self._folder(version)}/{PART}={part}"
-
 
 def parts_of(rows: DataFrame) -> list[str]:
     """The part names that occur in ``rows``: one short string for each folder they belong in."""
