@@ -97,6 +97,7 @@ def read_warc(spark: SparkSession, path: str, *, split_bytes: int = SPLIT_BYTES)
     header, as stored; its size and base32 SHA-1 are computed from it. A revisit has no payload but
     states both, and ``refers_to`` the ``page_id`` that has it. Fields that a record lacks are null.
     Empty files and folders give no rows. A damaged file fails the job, with its name and the place.
+    An archive that was captured as a payload stays that record's payload.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup="true")
     files = listing.load(path).select("path", "length").where(F.col("length") > 0)

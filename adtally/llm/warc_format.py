@@ -16,6 +16,8 @@ COMPRESSION_LEVEL = 4
 READ_BYTES = 2**13
 # A record's first lines come out of far fewer compressed bytes than this.
 PROBE_BYTES = 2**17
+# Deflate copies what it can't compress, but breaks the copy with a block header at least this often.
+STORED_BLOCK_BYTES = 2**16 - 1
 RECORD_START = re.compile(rb"WARC/\d+\.\d+\r\n[\w-]+:")
 BLANK_LINE = b"\r\n\r\n"
 
@@ -68,31 +70,53 @@ def page_record(
 def records_starting_in(file: BinaryIO, begin: int, end: int, size: int) -> Iterator[dict]:
     """The records of a file of ``size`` bytes whose members start from ``begin`` up to ``end``.
 
-    The last one is read to its own end, wherever that is, and must be followed by another record or
-    by the end of the file. So no damage can hide between two ranges.
+    The last one is read to its own end, wherever that is, and must be followed by the end of the file
+    or by a start that the next range accepts. So no damage can hide between two ranges.
     """
-    at = _first_member(file, begin, end) if begin else 0
+    at = _first_member(file, begin, end, size) if begin else 0
     while at is not None and at < size:
         if at >= end:
-            if not _starts_record(file, at):
-                raise DamagedArchiveError(f"no record starts at byte {at}")
+            if _broken_run(file, at, size):
+                raise DamagedArchiveError(f"the records from byte {at} on are not whole")
             return
         record, length = _inflate_member(file, at)
         yield _parse_record(record, at) | {"offset": at, "length": length}
         at += length
 
 
-def _first_member(file: BinaryIO, begin: int, end: int) -> int | None:
-    """The gzip magic also occurs by chance, so a candidate counts only if it decodes to a header."""
+def _first_member(file: BinaryIO, begin: int, end: int, size: int) -> int | None:
+    """The gzip magic also occurs by chance and in payloads, so each candidate is put to the test."""
+    refuted = set()
     for first in range(begin, end, PROBE_BYTES):
         file.seek(first)
         data = file.read(min(PROBE_BYTES, end - first) + len(GZIP_MAGIC) - 1)
         for candidate in re.finditer(re.escape(GZIP_MAGIC), data):
-            if _starts_record(file, first + candidate.start()):
-                return first + candidate.start()
+            at = first + candidate.start()
+            if at not in refuted:
+                if not (run := _broken_run(file, at, size)):
+                    return at
+                refuted.update(run)
     return None
 
 
+def _broken_run(file: BinaryIO, first: int, size: int) -> list[int]:
+    """The starts of the records from ``first`` on, if they break off within a stored block; else none.
+
+    A payload that is itself an archive shows headers that decode. But its records can neither run on
+    for longer than one stored block nor reach the end of the file, and real ones always do either.
+    """
+    starts, at = [], first
+    while at < size and at - first <= STORED_BLOCK_BYTES:
+        starts.append(at)
+        if not _starts_record(file, at):
+            return starts
+        try:
+            at += _inflate_member(file, at)[1]
+        except DamagedArchiveError:
+            return starts
+    return []
+
+
 def _starts_record(file: BinaryIO, at: int) -> bool:
     file.seek(at)
     try:

@@ -37,6 +37,15 @@ def test_each_record_belongs_to_the_range_it_starts_in(step):
     assert [row["payload"] for row in read_in_ranges(archive, step)] == payloads
 
 
+@pytest.mark.parametrize("inner_records, step", [(3, 50), (400, 997), (400, 70_000)])
+def test_an_archive_inside_a_payload_is_not_taken_for_records(inner_records, step):
+    inner = b"".join(page_record(n, "inner", prose(n, 20).encode(), None, DATE) for n in range(inner_records))
+    payloads = [b"first", inner, b"between", inner]
+    records = [gzip.decompress(page_record(1, "u", payload, None, DATE)) for payload in payloads]
+    archive = b"".join(gzip.compress(record, 0) for record in records)
+    assert [row["payload"] for row in read_in_ranges(archive, step)] == payloads
+
+
 @pytest.mark.parametrize("step", [50, 10**6])
 @pytest.mark.parametrize("damage", ["cut short", "broken magic", "flipped byte", "one member"])
 def test_damage_is_never_passed_over(step, damage):
