@@ -31,7 +31,7 @@ IMPLIED_ENDS = {
 }
 
 # How pages mark what surrounds an article: by tag, by role, and by the words of a class or id.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
@@ -41,6 +41,8 @@ FURNITURE_WORDS = frozenset(
     pagination popup promo related replies reply share sharing sidebar social sponsor sponsored
     subscribe toolbar widget""".split()
 )
+# A form is furniture too, unless it holds one of these: some sites wrap the whole page in a form.
+PAGE_LANDMARKS = frozenset("article main nav".split())
 # Class names that start with these words describe a layout or a topic, as in "has-sidebar".
 QUALIFIERS = frozenset("category has no tag with without".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -57,6 +59,8 @@ class TagPath:
     tag: str
     is_furniture: bool = False
     in_article: bool = False
+    form: "TagPath | None" = None
+    wraps_page: bool = False
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -136,11 +140,14 @@ class PageReader(HTMLParser):
         step = (parent, tag, words, is_furniture)
         if step not in self._known_paths:
             is_main = tag == "main" or attributes.get("role") == "main"
-            # Some sites wrap everything in a form, or in a layout named after its menu.
+            # Some sites wrap everything in a layout named after its menu.
             is_furniture = (is_furniture or parent.is_furniture) and not is_main
             in_article = parent.in_article or is_main or tag == "article"
-            self._known_paths[step] = TagPath(parent, tag, is_furniture, in_article)
-            self._page.paths.append(self._known_paths[step])
+            path = self._known_paths[step] = TagPath(parent, tag, is_furniture, in_article)
+            path.form = path if tag == "form" else parent.form
+            if path.form and (is_main or tag in PAGE_LANDMARKS):
+                path.form.wraps_page = True
+            self._page.paths.append(path)
         self._push(tag, self._known_paths[step], _is_invisible(attributes))
 
     def _start_inline(self, tag: str, attributes: dict) -> None:

@@ -52,7 +52,8 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
 
 def _can_be_content(path: TagPath) -> bool:
     is_link_list = path.link_chars > MAX_LINK_SHARE * path.chars and path.tag != "h1"
-    return path.blocks > 0 and not path.is_furniture and not is_link_list
+    in_form = path.form is not None and not path.form.wraps_page
+    return path.blocks > 0 and not (path.is_furniture or in_form or is_link_list)
 
 
 def _fused_ratios(page: Page) -> dict[TagPath, float]:

@@ -26,6 +26,10 @@ LAYOUTS = {
         <td class=m><h2>Flood</h2>{STORY}</table>Imprint""",
     "wrapped": f"""<form><div class='page has-sidebar'><main><h1>Flood</h1>{STORY}</main>
         <p>Log in</div></form>""",
+    "article in a form": f"""<form><article><h1>Flood</h1>{STORY}</article><footer>{CHATTER}</footer></form>
+        <form id=ask><p>{CHATTER}</form>""",
+    "divisions in a form": f"""<form id=page><nav><ul>{LINKS}</ul></nav><div class=c><h1>Flood</h1>{STORY}
+        </div><div class=comments><p>{CHATTER}</div></form>""",
     "unclosed": f"""<title>T</title><script>var t='</p><p>x';</script>
         <article><h1>Flood</h1><p><b>{FIRST}<br><p>{SECOND}<a hr""",
 }
