@@ -97,10 +97,13 @@ def read_tagged(spark: SparkSession, paths: Paths, prefix: str = USER_FILE_PREFI
     return parse_area_feeds(read_lines(spark, paths), prefix)
 
 
-def read_by_category(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """Read text filed in ``<column>=<value>`` folders, as that column and ``raw_line``."""
+def read_by_category(spark: SparkSession, path: str, column: str, within: str | None = None) -> DataFrame:
+    """Read text filed in ``<column>=<value>`` folders, as that column and ``raw_line``.
+
+    ``within`` names a level of folders above those, if there is one.
+    """
     schema = StructType().add(column, "string").add("raw_line", "string")
-    if not FileSystem(spark).partition_values(path, column):
+    if not FileSystem(spark).partition_values(path, within or column):
         return no_rows(spark, schema)
     # Spark files the empty text under the same folder name as null.
     return spark.read.schema(schema).text(path).fillna("", column).select(*schema.names)

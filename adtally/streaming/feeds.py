@@ -11,7 +11,10 @@ from adtally.operators.filters import advertiser_lines, dated, having, impressio
 from adtally.operators.joins import join_lookup
 from adtally.operators.metrics import CONTACT
 from adtally.session import cached
+from adtally.sinks.publish import publishing
+from adtally.sinks.text import add_lines_by
 from adtally.sinks.versioned import PART, parts_of
+from adtally.sources.filesystem import FileSystem
 from adtally.sources.layouts import LOG, Layout
 from adtally.sources.text import read_by_category
 from adtally.streaming.outputs import (
@@ -23,7 +26,7 @@ from adtally.streaming.outputs import (
     read_batch_parts,
     read_batches,
 )
-from adtally.streaming.runtime import first_arrivals, is_new_group, start, with_arrival
+from adtally.streaming.runtime import first_arrivals, is_new_group, with_arrival
 
 ALERT = Layout.of("advertiser_id string, device_id string, log_date string")
 CONFIRMED_CLICK = Layout.of(f"id string, {ALERT.ddl}")
@@ -32,15 +35,22 @@ CONFIRMED_CLICK = Layout.of(f"id string, {ALERT.ddl}")
 def feed_advertiser(
     lines: DataFrame, output: str, advertiser: str, *, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Pass on one advertiser's log lines, unchanged, as text in a folder for each file name."""
+    """Pass on one advertiser's log lines, unchanged, as text in a folder for each batch and file name."""
+
+    def append(batch: DataFrame, number: int) -> None:
+        path = f"{output}/{ROWS}/batch={number}"
+        with cached(batch):
+            if not (FileSystem(batch.sparkSession).exists(path) or batch.isEmpty()):
+                with publishing(batch.sparkSession, path) as draft:
+                    add_lines_by(batch, draft, ["file_name"])
+
     kept = advertiser_lines(lines, advertiser).select("raw_line", "file_name")
-    writer = kept.writeStream.format("text").partitionBy("file_name").option("path", f"{output}/{ROWS}")
-    return [start(lines.sparkSession, writer, checkpoint_path(output, ROWS), every)]
+    return [for_each_update(kept, append, checkpoint_path(output, ROWS), every)]
 
 
 def read_advertiser_feed(spark: SparkSession, output: str) -> DataFrame:
     """The lines that :func:`feed_advertiser` has passed on, with the name of their file."""
-    return read_by_category(spark, f"{output}/{ROWS}", "file_name")
+    return read_by_category(spark, f"{output}/{ROWS}", "file_name", within="batch")
 
 
 def feed_distinct_events(

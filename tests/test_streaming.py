@@ -177,3 +177,14 @@ def test_a_running_stream_picks_up_text_files_and_survives_bad_lines(spark, tmp_
     rejected = read_rejected(spark, output).select("file_name", "problem")
     assert bag(rejected) == {("ad_1.txt", "bad_view_type"): 1, ("ad_2.txt", "short"): 1}
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_fed_lines_keep_a_leading_byte_order_mark_and_come_once(spark, tmp_path, output):
+    line = "\ufeff1\tapple\t15\t1\t11\t1.1\t1\td\t20190107"
+    write_text(tmp_path / "inbox" / "ad.txt", ["cut", line, line])
+    for _ in range(2):
+        wait_for(feeds.feed_advertiser(stream_lines(spark, f"{tmp_path}/inbox"), output, "apple"))
+        assert rows_of(feeds.read_advertiser_feed(spark, output)) == [("ad.txt", line)] * 2
+        # Without its commit, the batch runs again, as after a crash.
+        for commit in list(Path(output).glob("**/commits/*")):
+            commit.unlink()
