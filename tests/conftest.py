@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import awkward_tables, support
 
@@ -58,3 +59,23 @@ def as_if_large(settings):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The physical plans of all that is checkpointed or written during the test."""
+    plans = []
+
+    def record(owner, method, rows_of):
+        original = getattr(owner, method)
+
+        def recording(self, *arguments, **options):
+            plans.append(support.physical_plan(rows_of(self)))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    for method in ("parquet", "text"):
+        record(DataFrameWriter, method, lambda writer: writer._df)
+    return plans

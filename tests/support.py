@@ -1,7 +1,6 @@
 """Helpers for building inputs and comparing results."""
 
 import contextlib
-import io
 import math
 import os
 from collections import Counter
@@ -119,9 +118,8 @@ def bag(result):
 
 
 def physical_plan(result, mode="formatted"):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain(mode)
-    return printed.getvalue()
+    """What ``explain`` prints. Streams ask from threads of their own, so the output is not redirected."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
 
 
 def run_sql(data_dir, sql):

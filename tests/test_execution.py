@@ -9,7 +9,7 @@ from adtally.errors import JobError
 from adtally.operators.filters import advertiser_lines
 from adtally.operators.metrics import daily_metrics
 from adtally.operators.parsing import parse_lines, sound_lines
-from adtally.plans import areas, audience, traffic
+from adtally.plans import areas, audience, predictions, traffic
 from adtally.session import default_settings, materialize, scratch_path, shared_folder
 from adtally.sources.layouts import LOG
 from adtally.sources.tables import load_table
@@ -59,6 +59,12 @@ def test_naming_leaves_the_log_in_place_while_the_lookup_is_small(spark, sample_
     assert re.search(r"hashpartitioning\(area_id#\d+, split#", plan)
 
 
+@pytest.mark.parametrize("query", [traffic.metrics_cube, predictions.invalid_traffic_model])
+def test_many_measures_come_from_one_scan_of_the_log(spark, sample_dir, stored_plans, query):
+    last = physical_plan(query(spark, sample_dir))
+    assert len(re.findall(r"\(\d+\) Scan parquet", "".join([*stored_plans, last]))) == 1
+
+
 def test_ranking_all_devices_needs_no_window(spark, sample_dir):
     assert "Window" not in physical_plan(audience.device_secondary_sort(spark, sample_dir))
 

@@ -18,9 +18,10 @@ SPECIFICATIONS = {
 
 
 @pytest.mark.parametrize("name", SPECIFICATIONS)
-def test_matches_on_the_sample_data_with_a_plan_that_scales(spark, sample_dir, name):
+def test_matches_on_the_sample_data_with_a_plan_that_scales(spark, sample_dir, stored_plans, name):
     result = PLANS[name](spark, sample_dir)
-    assert not re.findall(STEPS_THAT_DO_NOT_SCALE, physical_plan(result))
+    for plan in [*stored_plans, physical_plan(result)]:
+        assert not re.findall(STEPS_THAT_DO_NOT_SCALE, plan)
     assert_matches_sql(result, sample_dir, SPECIFICATIONS[name])
 
 
