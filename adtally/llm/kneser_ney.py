@@ -1,4 +1,4 @@
-"""A pair of Kneser-Ney language models, one for toxic and one for ordinary text.
+"""Estimating a pair of Kneser-Ney language models, one for toxic and one for ordinary text.
 
 Each class predicts a word from its own word counts and backs off to spelling the word, letter by
 letter, from its own n-gram counts. Below that both classes share the lower orders, estimated from
@@ -8,28 +8,22 @@ A class's discount grows with what the other class's counts would lead one to ex
 expressions that set a class apart keep counts of their own. Rare ones, and those that both classes
 use, are left to the shared backoff, where they cancel out of a likelihood ratio and don't drown it
 in sampling noise.
+
+The models are tables in the shared folder. They grow with the training text and are never cut to a
+size; :mod:`adtally.llm.likelihood` applies them.
 """
 
-import math
-import sys
-from collections import defaultdict
-from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.llm.batches import Memo
 from adtally.llm.columns import let
-from adtally.operators.joins import join_lookup
-from adtally.session import materialize
+from adtally.session import written_copy
 
 CLASSES = ("ordinary", "toxic")
 # Pads the start of a word and marks its end.
 BOUNDARY = " "
-MEMO_ENTRIES = 2**17
-UNSEEN_LETTER = 1 / 0x110000
 
 
 @dataclass(frozen=True)
@@ -41,123 +35,102 @@ class Smoothing:
         discount: What every count gives up to the order below.
         contrast: How many times its expected count an expression gives up besides.
         pseudo_count: Added to the other class's count first, since its zero may be chance.
-        max_entries: No discount is less than a table's total divided by this. A table therefore
-            keeps fewer entries than that, however much text is counted, and can be broadcast.
     """
 
     order: int = 6
     discount: float = 0.75
     contrast: float = 10.0
     pseudo_count: float = 2.0
-    max_entries: int = 200_000
+
+    def __post_init__(self):
+        if self.order < 2 or self.discount <= 0:
+            raise ValueError("backing off needs an order of at least 2 and a positive discount")
 
 
+@dataclass(frozen=True)
 class ClassModels:
-    """The fitted models, as five tables: words and letters for each class, and the shared orders.
+    """The fitted models. In both tables, ``ordinary`` and ``toxic`` are an entry's discounted count as
+    a share of its context's total. What a context's entries leave over goes to the order below.
 
     Attributes:
-        entries: Rows of table, context, symbol, and the symbol's discounted count as a share of its
-            context's total. What a context's entries leave over goes to the order below.
+        words: One entry per ``word``. All words have the same, empty context.
+        letters: One entry per ``context`` and ``letter``. Below the top order, both shares are equal.
     """
 
-    def __init__(self, order: int, entries: Iterable[tuple[str, str, str, float]] = ()):
-        self.order, self.entries = order, sorted(map(tuple, entries))
-        self._own, self._backoff = defaultdict(dict), defaultdict(dict)
-        for table, context, symbol, share in self.entries:
-            self._own[table][context + symbol] = share
-            self._backoff[table][context] = self._backoff[table].get(context, 1.0) - share
-        self._telling_words = {word for name in CLASSES for word in self._own[f"{name} words"]}
-        self._telling_contexts = {start for name in CLASSES for start in self._backoff[f"{name} letters"]}
-        self._letters = Memo(self.letter_probabilities, MEMO_ENTRIES)
-
-    def letter_probabilities(self, gram: str) -> tuple[float, ...]:
-        """For each class, the probability of an n-gram's last letter after the others."""
-        shared = UNSEEN_LETTER
-        for start in reversed(range(1, self.order)):
-            shared = self._interpolate("shared", gram[start:-1], gram[-1], shared)
-        return tuple(self._interpolate(f"{name} letters", gram[:-1], gram[-1], shared) for name in CLASSES)
-
-    def word_log_ratio(self, word: str) -> float:
-        """A word's toxic minus its ordinary log-likelihood."""
-        before = self.order - 1
-        padded, is_telling = BOUNDARY * before + word + BOUNDARY, word in self._telling_words
-        ordinary = toxic = 1.0
-        for at in range(len(word) + 1):
-            # Where both classes merely spell a word, the letters that they predict alike cancel out.
-            if is_telling or padded[at : at + before] in self._telling_contexts:
-                in_ordinary, in_toxic = self._letters[padded[at : at + self.order]]
-                ordinary, toxic = ordinary * in_ordinary, toxic * in_toxic
-        toxic = self._interpolate("toxic words", "", word, toxic)
-        ordinary = self._interpolate("ordinary words", "", word, ordinary)
-        return math.log(max(toxic, sys.float_info.min) / max(ordinary, sys.float_info.min))
-
-    def _interpolate(self, table: str, context: str, symbol: str, lower: float) -> float:
-        return self._own[table].get(context + symbol, 0.0) + self._backoff[table].get(context, 1.0) * lower
+    order: int
+    words: DataFrame
+    letters: DataFrame
 
 
 def fit_class_models(word_counts: DataFrame, smoothing: Smoothing) -> ClassModels:
     """Estimate the models from one row per ``word`` with its ``ordinary`` and ``toxic`` count.
 
-    If either class has no word, the tables stay empty and both classes predict alike.
+    If either class has no word, neither keeps counts of its own and both predict alike.
     """
-    words = word_counts.select(F.lit("").alias("context"), F.col("word").alias("symbol"), *CLASSES)
-    word_totals = _totals(words)
-    if not all(word_totals.values()):
-        return ClassModels(smoothing.order)
-    spelled = word_counts.select(F.explode(_letter_grams(smoothing.order)).alias("gram"), *CLASSES)
-    grams = materialize(spelled.groupBy("gram").agg(*[F.sum(name).alias(name) for name in CLASSES]))
-    letters = grams.select(*_context_and_symbol(F.col("gram")), *CLASSES)
-    tables = [
-        *_class_tables(words, word_totals, "words", smoothing),
-        *_class_tables(letters, _totals(letters), "letters", smoothing),
-        _shared_table(grams, smoothing),
-    ]
-    counts = reduce(DataFrame.unionByName, tables)
-    remainder = F.col("count") - F.col("discount")
-    contexts = counts.groupBy("table", "context").agg(
-        F.sum("count").alias("total"), F.max(remainder).alias("largest")
+    word_totals = _totals(word_counts)
+    totals = {name: F.lit(total) for name, total in word_totals.items()}
+    words = _shares(_contrasted(word_counts, word_totals, smoothing), ["word"], totals)
+
+    spelled = word_counts.select(F.explode(letter_grams(smoothing.order)).alias("gram"), *CLASSES)
+    sums = [F.sum(name).alias(name) for name in CLASSES]
+    grams = written_copy(spelled.groupBy("gram").agg(*sums), "letter-counts")
+    all_orders = _contrasted(grams, _totals(grams), smoothing).unionByName(_shared_orders(grams, smoothing))
+    # A context has one row per letter at most, so the alphabet bounds this window.
+    totals = {name: F.sum(name).over(Window.partitionBy("context")) for name in CLASSES}
+    letters = _shares(all_orders.withColumns(context_and_letter("gram")), ["context", "letter"], totals)
+    return ClassModels(
+        smoothing.order, written_copy(words, "word-model"), written_copy(letters, "letter-model")
     )
-    in_use = contexts.where(F.col("largest") > 0)
-    kept = join_lookup(counts.where(remainder > 0), in_use, ["table", "context"], "inner", balanced=True)
-    entries = kept.select("table", "context", "symbol", remainder / F.col("total"))
-    return ClassModels(smoothing.order, entries.collect())
 
 
-def _letter_grams(order: int) -> Column:
+def letter_grams(order: int) -> Column:
+    """The n-grams that spell a ``word``: one for each letter and one for its end."""
     padded = F.concat(F.lit(BOUNDARY * (order - 1)), F.col("word"), F.lit(BOUNDARY))
     starts = F.sequence(F.lit(1), F.length("word") + 1)
     return let(padded, lambda word: F.transform(starts, lambda at: word.substr(at, F.lit(order))))
 
 
-def _context_and_symbol(gram: Column) -> tuple[Column, Column]:
-    return F.left(gram, F.length(gram) - 1).alias("context"), F.right(gram, F.lit(1)).alias("symbol")
+def context_and_letter(gram: str) -> dict[str, Column]:
+    """A column of n-grams as the last ``letter`` and the ``context`` before it."""
+    return {"context": F.left(gram, F.length(gram) - 1), "letter": F.right(gram, F.lit(1))}
+
+
+def endings(column: str, lengths: range) -> Column:
+    """One row for the end of a text in each of the ``lengths``."""
+    return F.explode(F.array(*[F.right(column, F.lit(length)) for length in lengths]))
 
 
 def _totals(counts: DataFrame) -> dict[str, int]:
-    return counts.agg(*[F.sum(name).alias(name) for name in CLASSES]).first().asDict()
+    return counts.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in CLASSES]).first().asDict()
+
 
+def _contrasted(counts: DataFrame, totals: dict[str, int], smoothing: Smoothing) -> DataFrame:
+    """Add each class's ``discount``, which takes a whole count if there is nothing to compare it with."""
 
-def _class_tables(
-    counts: DataFrame, totals: dict[str, int], kind: str, smoothing: Smoothing
-) -> Iterable[DataFrame]:
-    for name, other in (CLASSES, CLASSES[::-1]):
+    def discount(name: str, other: str) -> Column:
+        if not totals[other]:
+            return F.col(name).cast("double")
         expected = (F.col(other) + smoothing.pseudo_count) * (totals[name] / totals[other])
-        discount = smoothing.discount + smoothing.contrast * expected
-        least = F.lit(totals[name] / smoothing.max_entries)
-        yield _table(counts, f"{name} {kind}", F.col(name), F.greatest(discount, least))
+        return smoothing.discount + smoothing.contrast * expected
 
+    discounts = [discount(name, other).alias(name) for name, other in (CLASSES, CLASSES[::-1])]
+    return counts.withColumn("discount", F.struct(*discounts))
 
-def _shared_table(grams: DataFrame, smoothing: Smoothing) -> DataFrame:
+
+def _shared_orders(grams: DataFrame, smoothing: Smoothing) -> DataFrame:
     """Every shorter n-gram, counted by how many different letters it follows in either class."""
-    lengths = range(2, smoothing.order + 1)
-    endings = F.explode(F.array(*[F.right("gram", F.lit(length)) for length in lengths]))
-    extended = grams.select(endings.alias("gram")).distinct()
-    counts = materialize(extended.groupBy(*_context_and_symbol(F.substr("gram", F.lit(2)))).count())
-    (total,) = counts.agg(F.sum("count")).first()
-    discount = max(smoothing.discount, total / smoothing.max_entries)
-    return _table(counts, "shared", F.col("count"), F.lit(discount))
-
-
-def _table(counts: DataFrame, name: str, count: Column, discount: Column) -> DataFrame:
-    table = F.lit(name).alias("table")
-    return counts.select(table, "context", "symbol", count.alias("count"), discount.alias("discount"))
+    extended = grams.select(endings("gram", range(2, smoothing.order + 1)).alias("gram")).distinct()
+    counts = extended.groupBy(F.substr("gram", F.lit(2)).alias("gram")).count()
+    discount = F.struct(*[F.lit(float(smoothing.discount)).alias(name) for name in CLASSES])
+    both = [F.col("count").alias(name) for name in CLASSES]
+    return counts.select("gram", *both, discount.alias("discount"))
+
+
+def _shares(counts: DataFrame, keys: list[str], totals: dict[str, Column]) -> DataFrame:
+    """The entries whose count exceeds its ``discount`` in some class."""
+
+    def share(name: str) -> Column:
+        remainder = F.col(name) - F.col("discount")[name]
+        return F.when(remainder > 0, remainder / totals[name]).otherwise(0.0).alias(name)
+
+    return counts.select(*keys, *map(share, CLASSES)).where(F.greatest(*CLASSES) > 0)

@@ -7,13 +7,12 @@ Labelled texts that a first fit has not seen show how that evidence turns into a
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.batches import ArrayFunction, Memo, in_batches, list_offsets, list_sums, use_small_batches
 from adtally.llm.columns import matches, or_empty
-from adtally.llm.kneser_ney import CLASSES, MEMO_ENTRIES, ClassModels, Smoothing, fit_class_models
+from adtally.llm.kneser_ney import CLASSES, ClassModels, Smoothing, fit_class_models
+from adtally.llm.likelihood import BROADCAST_ENTRIES, with_log_ratio
 from adtally.operators.joins import join_lookup
 from adtally.session import written_copy
 
@@ -53,21 +52,26 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Sm
 
     counts = written_copy(_word_counts(examples), "toxicity-words")
     trial = fit_class_models(counts.select("word", "trial.*").where("ordinary + toxic > 0"), smoothing)
-    slope, intercept = _calibrate(_with_log_ratio(examples.where("set_aside"), trial))
+    slope, intercept = _calibrate(with_log_ratio(examples.where("set_aside"), _words(), trial))
     return ToxicityModel(fit_class_models(counts.select("word", "final.*"), smoothing), slope, intercept)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, *, broadcast_entries: int = BROADCAST_ENTRIES
+) -> DataFrame:
     """Add ``log_ratio``, the evidence in nats per word, ``score`` from 0 to 1, and ``predicted``.
 
     Only the ``text`` is looked at, and all of it. A score of exactly 0.5 predicts 1. A null text,
-    or one without words, has a ratio and a score of 0. Nothing is shuffled, repeated rows stay
-    repeated, and input columns with the names of the results are replaced.
+    or one without words, has a ratio and a score of 0. Repeated rows stay repeated, an empty table
+    stays empty, and input columns with the names of the results are replaced.
+
+    Nothing is shuffled while the classes differ in at most ``broadcast_entries`` of the model's
+    entries. A larger model gives the same scores by joins.
     """
     log_odds = model.slope * _evidence() + model.intercept
     has_words = F.col("log_ratio").isNotNull()
     score = F.when(has_words, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
-    return _with_log_ratio(docs, model.language).withColumns(
+    return with_log_ratio(docs, _words(), model.language, broadcast_entries).withColumns(
         {
             "log_ratio": F.coalesce("log_ratio", F.lit(0.0)),
             "score": score,
@@ -97,27 +101,6 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     )
 
 
-def _with_log_ratio(docs: DataFrame, models: ClassModels) -> DataFrame:
-    """Add the mean ``log_ratio`` of each text's words, which is null if it has none."""
-    use_small_batches(docs.sparkSession)
-    tables = docs.sparkSession.sparkContext.broadcast((models.order, models.entries))
-    ratio = in_batches(_words(), lambda: _mean_log_ratios(ClassModels(*tables.value)), "double")
-    return docs.withColumn("log_ratio", ratio)
-
-
-def _mean_log_ratios(models: ClassModels) -> ArrayFunction:
-    log_ratio = Memo(models.word_log_ratio, MEMO_ENTRIES).__getitem__
-
-    def means(texts: pa.ListArray) -> pa.Array:
-        words = texts.flatten().dictionary_encode()
-        ratios = np.fromiter(map(log_ratio, words.dictionary.to_numpy(zero_copy_only=False)), float)
-        offsets = list_offsets(texts)
-        sums, lengths = list_sums(ratios[words.indices.to_numpy()], offsets), np.diff(offsets)
-        return pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
-
-    return means
-
-
 def _calibrate(scored: DataFrame) -> tuple[float, float]:
     """Logistic regression of the label on the evidence, from a histogram of a few thousand bins."""
     bins = scored.groupBy(F.round(_evidence(), 2).alias("evidence"), "toxic").count().dropna()

@@ -1,14 +1,14 @@
 """The language models as distributions, and the classifier on labels that it has not seen."""
 
 import math
-from collections import Counter
 
 import pytest
 
 from adtally.llm.kneser_ney import Smoothing, fit_class_models
+from adtally.llm.likelihood import TaskModels
 from adtally.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.support import ODD_TEXTS, assert_own_columns_survive, documents, prose, with_clashes
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 # Insults made up for the test.
 INSULTS = ["grobwix", "grobwal", "grobwen"]
@@ -35,7 +35,8 @@ def model(spark):
 
 def test_letter_probabilities_follow_kneser_ney_and_add_up_to_one(spark):
     textbook = Smoothing(order=2, discount=0.5, contrast=0)
-    models = fit_class_models(word_counts(spark, [("ab", 3, 0), ("b", 1, 2)]), textbook)
+    fitted = fit_class_models(word_counts(spark, [("ab", 3, 0), ("b", 1, 2)]), textbook)
+    models = TaskModels(fitted.order, fitted.words.collect(), fitted.letters.collect())
     # Of the bigrams " a", "ab", " b" and "b ", two end in b; a space is followed by a thrice, by b once.
     shared_b = (2 - 0.5) / 4
     expected = ((1 - 0.5) / 4 + 2 * 0.5 / 4 * shared_b, (2 - 0.5) / 2 + 0.5 / 2 * shared_b)
@@ -46,13 +47,26 @@ def test_letter_probabilities_follow_kneser_ney_and_add_up_to_one(spark):
             assert math.fsum(own) + (0x110000 - 3) * unseen == pytest.approx(1)
 
 
+def test_a_rare_word_keeps_its_counts_however_much_other_text_there_is(spark):
+    rows = [("the", 10**12, 10**12), ("grobwix", 0, 30)]
+    models = fit_class_models(word_counts(spark, rows), Smoothing())
+    (entry,) = models.words.collect()
+    assert (entry.word, entry.ordinary) == ("grobwix", 0)
+    assert entry.toxic * 10**12 == pytest.approx(30 - 0.75 - 10 * 2)
+    assert models.letters.where("letter = 'x'").count() == 6
+
+
 @pytest.mark.usefixtures("as_if_large")
-def test_no_table_outgrows_its_bound(spark):
-    words = sorted(set(prose(1, 600).split()))
-    rows = [(word, 1 + 900 // (n + 1), 1 + 900 // (len(words) - n)) for n, word in enumerate(words)]
-    models = fit_class_models(word_counts(spark, rows), Smoothing(contrast=0, max_entries=50))
-    sizes = Counter(table for table, *_ in models.entries)
-    assert sizes and all(size < 50 for size in sizes.values())
+def test_a_model_too_large_to_broadcast_gives_the_same_scores_by_joins(spark, model):
+    texts = [*ODD_TEXTS, "grobwuz", "汉" * 45, *map(text_of, range(1000, 1020)), *[text_of(0)] * 20]
+    docs = with_clashes(documents(spark, enumerate(texts)).coalesce(2), "digest", "word", "log_ratio")
+    expected = {row.doc_id: row.log_ratio for row in score_toxicity(docs, model).collect()}
+    joined = score_toxicity(docs, model, broadcast_entries=0)
+    assert "Python" not in physical_plan(joined)
+    found = joined.collect()
+    assert len(found) == len(texts)
+    assert {row.doc_id: row.log_ratio for row in found} == pytest.approx(expected, abs=1e-9)
+    assert_own_columns_survive(found)
 
 
 def test_unseen_texts_are_classified_and_unseen_forms_of_an_insult_count_against_a_text(spark, model):
