@@ -121,9 +121,8 @@ def _fingerprint_hits(
 
     of_windows = windows.select(F.size("window").alias("own_length"), fingerprints(F.col("window")))
     wanted = of_windows.where(F.col("length") == F.col("own_length")).select("length", "hash").distinct()
-    offered = texts.select(
-        document_key().alias("document"), "text"
-    ).select("document", fingerprints(_words()))
+    keyed = texts.select(document_key().alias("document"), "text")
+    offered = keyed.select("document", fingerprints(_words()))
     hits = join_lookup(offered, wanted, ["length", "hash"], "inner")
     return hits.groupBy("document").agg(F.collect_set(F.struct("length", "at")))
 
@@ -134,8 +133,13 @@ def _windows_around(texts: DataFrame, hits: DataFrame, gram_words: int) -> DataF
     def spans_around(hit: Column) -> Column:
         length, at = hit["length"], hit["at"]
         earliest = F.greatest(at - F.greatest(length - gram_words, F.lit(0)), F.lit(0))
-        starts = F.sequence(earliest, at)
-        return F.transform(starts, lambda start: F.struct(start.alias("start"), length.alias("length")))
+        # Spans travel as numbers, whose repeats Spark finds by hashing; structs it compares in pairs.
+        tag = length.cast("bigint") * (POSITION_BITS + 1)
+        return F.sequence(tag + earliest, tag + at)
+
+    def describe(span: Column) -> Column:
+        start, length = span.bitwiseAND(POSITION_BITS), F.shiftright(span, POSITION_BITS.bit_length())
+        return F.struct(start.cast("int").alias("start"), length.cast("int").alias("length"))
 
     def cut_out(words: Column) -> Column:
         def window(span: Column) -> Column:
@@ -148,10 +152,8 @@ def _windows_around(texts: DataFrame, hits: DataFrame, gram_words: int) -> DataF
         return F.transform(inside, window)
 
     def spans(own_hits: Column) -> dict[str, Column]:
-        return {
-            "document": document_key(),
-            "spans": F.array_distinct(F.flatten(F.transform(own_hits, spans_around))),
-        }
+        distinct = F.array_distinct(F.flatten(F.transform(own_hits, spans_around)))
+        return {"document": document_key(), "spans": F.transform(distinct, describe)}
 
     suspects = with_lookup(texts, document_key(), hits, spans, "inner")
     return suspects.select("document", F.inline(let(_words(), cut_out)))

@@ -25,9 +25,8 @@ def plain_findings(text, items):
         for at in (at for at in range(len(words)) if words[at : at + size] in windows):
             positions.update(range(at, at + size))
             found.add(item_id)
-    return len(words), tuple(sorted(positions)), len(positions), tuple(
-        sorted(found - {None})
-    ), bool(positions)
+    listed = tuple(sorted(found - {None}))
+    return len(words), tuple(sorted(positions)), len(positions), listed, bool(positions)
 
 
 def assert_findings_are_exact(spark, rows, items, **options):
@@ -64,6 +63,11 @@ def test_no_window_is_missed_where_k_grams_tie_all_the_time(spark, gram_words):
     assert_findings_are_exact(spark, rows, items, gram_words=gram_words)
 
 
+def test_a_long_document_that_quotes_all_the_way_is_marked_whole(spark):
+    item = prose(1, 200)
+    assert_findings_are_exact(spark, [(1, " ".join([item] * 750))], [(1, item)])
+
+
 def test_an_empty_benchmark_leaves_everything_clean(spark):
     assert_findings_are_exact(spark, [(1, prose(1, 30))], [])
 
