@@ -40,9 +40,7 @@ def add_lines_by(lines: DataFrame, path: str, by: Sequence[str], compression: st
     has_mark = F.col("raw_line").startswith(BYTE_ORDER_MARK)
     add(lines.where(~has_mark))
     if not (rare := lines.where(has_mark)).isEmpty():
-        flagged = rare.withColumn("is_first", F.lit(False))
-        in_order = flagged.mapInArrow(_mark_first_lines, flagged.schema)
-        add(in_order.sortWithinPartitions(*by, F.desc("is_first")).drop("is_first"))
+        add(_grouped_in_order(rare.mapInArrow(_mark_first_lines, rare.schema), by))
 
 
 def add_files_in_pieces(lines: DataFrame, path: str, compression: str = "none") -> None:
@@ -72,23 +70,28 @@ def write_by_category(rows: DataFrame, path: str, column: str, null_as: str = ""
     Every task writes its own share of each category, so a large category is not one large task.
     """
     fields = [name for name in rows.columns if name != column]
-    # The writer needs each task's rows grouped by folder; its own sort would not keep their order.
-    grouped = rows.withColumn("arrival", F.monotonically_increasing_id()).sortWithinPartitions(
-        column, "arrival"
-    )
-    grouped.select(column, _line(rows, fields, null_as)).write.partitionBy(column).text(path)
+    lines = rows.select(column, _line(rows, fields, null_as))
+    if not rows.where(join_fields(fields[:1], null_as).startswith(BYTE_ORDER_MARK)).isEmpty():
+        lines = lines.mapInArrow(_mark_first_lines, lines.schema)
+    _grouped_in_order(lines, [column]).write.options(**ONE_FILE_PER_TASK).partitionBy(column).text(path)
+
+
+def _grouped_in_order(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The writer needs each task's rows grouped by folder; its own sort would not keep their order."""
+    numbered = lines.withColumn("arrival", F.monotonically_increasing_id())
+    return numbered.sortWithinPartitions(*by, "arrival").drop("arrival")
 
 
 def _mark_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give a task's first line for each folder a further byte order mark, and set its ``is_first``."""
+    """Double the byte order mark that a task's first line for a folder may start with."""
     opened = set()
     for batch in batches:
         rows = batch.to_pylist()
         for row in rows:
-            *folder, line, _ = row.values()
-            if tuple(folder) not in opened:
-                opened.add(tuple(folder))
-                row.update(raw_line=BYTE_ORDER_MARK + line, is_first=True)
+            *folder, line = row.values()
+            if tuple(folder) not in opened and line.startswith(BYTE_ORDER_MARK):
+                row["raw_line"] = BYTE_ORDER_MARK + line
+            opened.add(tuple(folder))
         yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
 

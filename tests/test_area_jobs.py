@@ -1,5 +1,6 @@
 """The area jobs, from text to text. The figures and the damaged lines are made up."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -65,6 +66,13 @@ def test_merging_naming_and_sorting_pass_their_files_along(spark, feeds, lookup,
     assert read_text(plain) == NAMED
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_the_merge_reads_its_files_once(spark, feeds, output, stored_plans, strict):
+    area_reports.merge_areas(spark, feeds, output, strict=strict)
+    assert len(re.findall(r"\(\d+\) Scan text", "".join(stored_plans))) == 1
+    assert read_text(output) == MERGED
+
+
 def test_the_ranking_is_the_same_without_files_in_between(spark, feeds, lookup):
     traffic, users = read_tsv(spark, feeds[0], AREA_TRAFFIC), read_tsv(spark, feeds[1], AREA_USERS)
     ranking = area_ranking(traffic, users, read_lookup(spark, lookup), wide=True)

@@ -47,6 +47,14 @@ def test_sorted_rows_stay_sorted_across_files_and_in_each_category(spark, tmp_pa
     assert read_text(tmp_path / "filed/kind=1") == [str(n) for n in range(2999, 0, -2)]
 
 
+def test_a_byte_order_mark_survives_anywhere_in_a_categorys_file(spark, output):
+    rows = [("a", "\ufeffx"), ("b", "y"), ("a", "\ufeffz"), ("b", "\ufeff"), ("c", "\ufeff\ufeff")]
+    write_by_category(frame(spark, rows, "kind string, text string").coalesce(1), output, "kind")
+    for kind in "abc":
+        lines = read_lines(spark, f"{output}/kind={kind}").orderBy("place").collect()
+        assert [line.raw_line for line in lines] == [text for own, text in rows if own == kind]
+
+
 def test_an_output_is_replaced_only_on_request_and_the_old_one_is_kept(spark, tmp_path, output):
     publish(spark, output, "first")
     with pytest.raises(OutputExistsError):
