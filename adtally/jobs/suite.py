@@ -78,7 +78,7 @@ def run_report_suite(
     step("area", lambda draft: write_tsv(order_by_key(area_metrics(log), DAY_AND_AREA), draft))
     step(
         "terminal",
-        lambda draft: write_by_category(terminal_report(log), draft, "slot", MISSING_NAME),
+        lambda draft: write_by_category(materialize(terminal_report(log)), draft, "slot", MISSING_NAME),
     )
 
     totals = materialize(_written_totals(spark, output))

@@ -68,6 +68,7 @@ def write_by_category(rows: DataFrame, path: str, column: str, null_as: str = ""
     """Write one folder ``<column>=<value>`` per value, holding the other columns as lines.
 
     Every task writes its own share of each category, so a large category is not one large task.
+    ``rows`` are first searched for byte order marks, so materialize them if they are costly.
     """
     fields = [name for name in rows.columns if name != column]
     lines = rows.select(column, _line(rows, fields, null_as))
