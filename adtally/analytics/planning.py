@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.operators.filters import impressions
-from adtally.operators.joins import join_lookup, with_group_values
+from adtally.operators.joins import fits_broadcast, join_lookup, with_group_values
 from adtally.operators.metrics import CONTACT
 from adtally.session import materialize, written_copy
 
@@ -20,10 +20,16 @@ def greedy_reach_plan(log: DataFrame, target_percent: int = 80) -> DataFrame:
     together, and each pass makes one pick for every advertiser that is still short of its target.
     """
     unreached, picks = _audiences(log), []
+    # Every pass picks among these, so one measurement bounds the broadcasts of all passes.
+    candidates = unreached.select("advertiser_id", F.explode("placements"), "reach").distinct()
+    picks_are_small = fits_broadcast(candidates)
     while True:
         picks.append(materialize(_best_placements(unreached)))
         progress = picks[-1].select("advertiser_id", "placement", "reach")
-        joined = join_lookup(unreached.drop("reach"), progress, ["advertiser_id"], "inner")
+        if picks_are_small:
+            joined = unreached.drop("reach").join(F.broadcast(progress), "advertiser_id")
+        else:
+            joined = join_lookup(unreached.drop("reach"), progress, ["advertiser_id"], "inner")
         is_short = 100 * F.col("reach") < target_percent * F.col("audience")
         missed = joined.where(is_short & ~F.array_contains("placements", F.col("placement")))
         unreached = written_copy(missed.drop("placement"), "unreached")

@@ -185,7 +185,9 @@ def test_tied_areas_share_a_rank_and_a_gap_in_the_feed_is_listed(spark):
     assert rows_of(audit) == [("a", "20190101", 0, 0)]
 
 
-def test_a_plan_picks_by_added_devices_and_stops_exactly_at_the_target(check):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_plan_picks_by_added_devices_and_stops_exactly_at_the_target(check, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     reached = {"1": "abcdef", "2": "abcde", "9": "gh", "10": "ij"}
     events = [shown(device=device, ad_position=place) for place, seen in reached.items() for device in seen]
     expected = [("apple", 1, "1", 6, 0.6), ("apple", 2, "10", 2, 0.8), ("birch", 1, "1", 1, 1.0)]
