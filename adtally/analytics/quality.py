@@ -8,6 +8,7 @@ from adtally.functions.measures import CLICK, IMPRESSION, event_counts, is_click
 from adtally.functions.terminals import TERMINAL_CLASSES, TerminalClasses, terminal_slot
 from adtally.operators.areas import tagged_union
 from adtally.operators.filters import complete_rows, dated, having
+from adtally.operators.grouping import tasks_for, value_counts
 from adtally.operators.joins import join_lookup
 from adtally.operators.parsing import line_problem, with_fields
 from adtally.sources.layouts import EXACT_LOG, LOG, TERMINAL_LOG, TRAFFIC_FLAG, USER_FLAG
@@ -125,13 +126,11 @@ def unmapped_codes(
 
 
 def column_profile(log: DataFrame) -> DataFrame:
-    """Per delivery and field: missing, empty and distinct values, the longest and the commonest."""
-    text = [F.col(name).cast("string").alias(name) for name in LOG.names]
-    frequencies = (
-        log.unpivot("file_date", text, "column_name", "value")
-        .groupBy("file_date", "column_name", "value")
-        .count()
-    )
+    """Per delivery and field: missing, empty and distinct values, the longest and the commonest.
+
+    The log is counted first to size the tasks, so materialize it if it is costly to compute.
+    """
+    frequencies = value_counts(log, "file_date", LOG.names, tasks_for(log))
     value, count = F.col("value"), F.col("count")
     top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value)))
     return frequencies.groupBy("file_date", "column_name").agg(
