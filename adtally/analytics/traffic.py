@@ -14,6 +14,7 @@ from adtally.operators.filters import (
     having,
     with_view_type,
 )
+from adtally.operators.grouping import sum_by, tasks_for
 from adtally.operators.joins import with_group_values
 from adtally.operators.metrics import count_events, daily_metrics, merge_metrics
 from adtally.operators.ordering import order_by_pv, order_by_pv_click, with_row_number
@@ -49,22 +50,30 @@ def dashboard_cube(log: DataFrame) -> DataFrame:
     A plain cube with a distinct count would shuffle every event eight times with all its measures.
     Here one scan first reduces the log to counts per device. Its terminal types then travel as the
     bits of one number, which halves the groupings, and the measures that can simply be added up are
-    counted apart, on far fewer rows.
+    counted apart, on far fewer rows. A device's counts meet in one task before they are copied for
+    the subtotals, so those copies are never shuffled.
+
+    The log is counted first to size the tasks, so materialize it if it is costly to compute.
     """
     dimensions = ["log_date", "advertiser_id"]
-    subsets = [dimensions, ["log_date"], ["advertiser_id"], []]
-    level = F.grouping_id().cast("int").alias("level")
+    tasks = tasks_for(log)
 
     def subtotals(rows: DataFrame, kept: str) -> GroupedData:
-        return rows.groupingSets([[*subset, kept] for subset in subsets], *dimensions, kept)
+        # Grouping sets would make Spark forget how the rows are partitioned and shuffle them again.
+        copies = rows.withColumn("level", F.explode(F.lit([0, 2, 4, 6])))
+        shown = {
+            name: F.when(F.col("level").bitwiseAND(left_out) == 0, F.col(name))
+            for name, left_out in zip(dimensions, (4, 2), strict=True)
+        }
+        return copies.withColumns(shown).groupBy("level", *dimensions, kept)
 
     slotted = log.withColumn("slots", slot_bit())
-    events = materialize(count_events(slotted, [*dimensions, "device_id", "slots"]))
+    events = materialize(count_events(slotted, [*dimensions, "device_id", "slots"], tasks))
     totals = events.groupBy(*dimensions, "slots").agg(*sums("pv", "click"))
-    counts = subtotals(totals, "slots").agg(level, *sums("pv", "click"))
+    counts = subtotals(totals, "slots").agg(*sums("pv", "click"))
     users = (
-        subtotals(having(events, "device_id"), "device_id")
-        .agg(level, F.bit_or("slots").alias("slots"))
+        subtotals(having(events, "device_id").repartition(tasks, "device_id"), "device_id")
+        .agg(F.bit_or("slots").alias("slots"))
         .groupBy("level", *dimensions, "slots")
         .agg(F.count("*").alias("user_count"))
     )

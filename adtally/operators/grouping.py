@@ -42,6 +42,18 @@ def value_counts(rows: DataFrame, key: str, columns: Sequence[str], tasks: int)
     return _add_up(_combine_runs(texts, count, schema.add("count", "long")), keys, ["count"], tasks)
 
 
+def sum_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], tasks: int) -> DataFrame:
+    """One row per group of ``keys``, with the sums of the integer ``measures``."""
+
+    def add(run: pa.Table) -> pa.Table:
+        totals = run.group_by(list(keys), use_threads=False).aggregate([(name, "sum") for name in measures])
+        ordered = totals.select([*keys, *[f"{name}_sum" for name in measures]])
+        return ordered.rename_columns([*keys, *measures])
+
+    narrow = rows.select(*keys, *[rows[name].cast("bigint").alias(name) for name in measures])
+    return _add_up(_combine_runs(narrow, add, narrow.schema), keys, measures, tasks)
+
+
 def _combine_runs(rows: DataFrame, combine: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
     """Replace each run of about ``RUN_BYTES`` of a task's rows by what ``combine`` makes of it."""
 

@@ -11,16 +11,24 @@ from pyspark.sql import functions as F
 
 from adtally.functions.measures import click_rate, event_counts, sums
 from adtally.functions.terminals import TERMINAL_CLASSES, TerminalClasses, slot_label, terminal_slot
-from adtally.operators.filters import with_view_type
+from adtally.operators.filters import event_flags, with_view_type
+from adtally.operators.grouping import sum_by
 
 DAY_AND_AREA = ("log_date", "area_id")
 # A sort is fastest when its first column tells most rows apart, so the device comes first.
 CONTACT = ("device_id", "advertiser_id")
 
 
-def count_events(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``pv`` and ``click`` per group of the rows that have a view type."""
-    return with_view_type(log).groupBy(*keys).agg(*event_counts())
+def count_events(log: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """``pv`` and ``click`` per group of the rows that have a view type.
+
+    Where groups are nearly as many as rows, give the number of ``tasks`` to spread them over; see
+    :mod:`adtally.operators.grouping`.
+    """
+    events = with_view_type(log)
+    if tasks is None:
+        return events.groupBy(*keys).agg(*event_counts())
+    return sum_by(event_flags(events), keys, ["pv", "click"], tasks)
 
 
 def with_click_rate(counts: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from adtally.operators import grouping
-from adtally.plans import quality
+from adtally.plans import quality, traffic
 from tests.support import assert_matches_sql, event, physical_plan, rows_of, store
 
 
@@ -46,3 +46,15 @@ def test_a_larger_log_is_profiled_in_more_tasks(spark, tmp_path, growth):
     assert f", {tasks}), REPARTITION_BY_NUM" in scanning
     assert "Aggregate" not in scanning
     assert_matches_sql(profile, folder, quality.LOG_COLUMN_PROFILE_SQL)
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+@pytest.mark.parametrize("growth", [1, 2])
+def test_the_cube_of_a_larger_log_groups_devices_in_more_tasks(spark, tmp_path, stored_plans, growth):
+    tasks = growth * (spark.sparkContext.defaultParallelism + 1)
+    folder = log_for(tasks, tmp_path)
+    cube = traffic.metrics_cube(spark, folder)
+    steps = "\n".join([*stored_plans, physical_plan(cube)]).splitlines()
+    by_device = [step for step in steps if "Arguments: hashpartitioning" in step and "device_id" in step]
+    assert [f", {tasks}), REPARTITION_BY_NUM" in step for step in by_device] == [True, True]
+    assert_matches_sql(cube, folder, traffic.METRICS_CUBE_SQL)
