@@ -7,7 +7,7 @@ from adtally.functions.fields import breaks_line, join_fields
 from adtally.functions.measures import event_counts
 from adtally.functions.terminals import TERMINAL_CLASSES, TerminalClasses, slot_label, terminal_slot
 from adtally.operators.filters import having
-from adtally.sinks.parquet import publish_table, write_partitioned
+from adtally.sinks.parquet import publish_table, write_few_folders, write_partitioned
 from adtally.sinks.publish import publishing
 from adtally.sinks.rejects import write_rejected
 from adtally.sinks.text import add_lines_by
@@ -47,12 +47,12 @@ def split_log_by_terminal(
 ) -> DataFrame:
     """File every log row, unchanged, in the ``slot=<n>`` folder of its terminal class.
 
-    Nothing is shuffled: each task writes its own rows. Returns what the written folders hold, as
-    row, impression and click counts per slot and terminal id.
+    Nothing is shuffled or sorted: each task writes its own rows as it reads them. Returns what the
+    written folders hold, as row, impression and click counts per slot and terminal id.
     """
     with publishing(spark, output, log, replace) as draft:
         slotted = read_stored(spark, log, "ad_log").withColumn("slot", terminal_slot(classes))
-        slotted.write.partitionBy("slot").parquet(draft)
+        write_few_folders(slotted, draft, "slot", len(classes) + 1)
     written = spark.read.schema(f"{SCHEMAS['ad_log']}, slot int").parquet(output)
     return written.groupBy("slot", "terminal_id").agg(
         slot_label(F.col("slot"), classes).alias("terminal_type"),

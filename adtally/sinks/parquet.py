@@ -20,6 +20,18 @@ def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
         rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
 
 
+def write_few_folders(rows: DataFrame, path: str, column: str, folders: int) -> None:
+    """Write one folder per value of a ``column`` that has at most ``folders`` values.
+
+    Each task keeps a file open in every folder and passes its rows straight on. Left to itself,
+    Spark would hold all the rows of a task in memory to sort them by folder.
+    """
+    # Spark goes back to sorting as soon as the limit is reached, so it must be one higher.
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(folders + 1)}
+    with default_settings(rows.sparkSession, open_files):
+        rows.write.partitionBy(column).parquet(path)
+
+
 def publish_table(
     rows: DataFrame, output: str, inputs: Paths = (), replace: bool = False
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from adtally.errors import ChangedInputError, MissingInputError, OutputExistsError
@@ -46,6 +47,27 @@ def test_the_split_files_every_row_whole(spark, stored, output):
     assert bag(spark.read.parquet(output).drop("slot")) == Counter(events)
 
 
+def test_the_split_writes_rows_without_sorting_them(spark, stored, output, monkeypatch):
+    write, seen = DataFrameWriter.parquet, []
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def explaining(writer, path):
+        write(writer, path)
+        tables = {"filed": spark.read.parquet(path), "rows": writer._df}
+        (plan,) = spark.sql("EXPLAIN INSERT INTO {filed} SELECT * FROM {rows}", **tables).first()
+        seen.append((plan, int(spark.conf.get(open_files))))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    events = [event(terminal_id=terminal) for terminal in ("1.1", "3.1", "5.1", None)] * 2
+    exports.split_log_by_terminal(spark, stored(events), output)
+    ((plan, sorts_from),) = seen
+    assert "WriteFiles" in plan
+    assert "Sort [" not in plan
+    assert sorts_from > len(data_files(output)) == 4
+    assert bag(spark.read.parquet(output).drop("slot")) == Counter(events)
+    assert spark.conf.get(open_files, None) is None
+
+
 def test_no_two_advertisers_share_a_folder(spark, stored, output):
     ids = ["apple", "Apple", "apple ", "", "a/b=%", "..", "é", "é", "x" * 500, "007", "7"]
     ids += ["__HIVE_DEFAULT_PARTITION__"]
